@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dueboard.functions.columns import all_known
 from dueboard.functions.deadlines import sla_cutoff
-from dueboard.functions.times import hours_between
+from dueboard.functions.times import day_of, hours_between
 from dueboard.layout import BACKLOG_MATRIX, GROUP_OUTAGES, SNAPSHOT
 from dueboard.operators.filters import is_active, is_level3, is_overdue, with_deadline
 from dueboard.operators.snapshots import (
@@ -60,30 +60,28 @@ def backlog_cube(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFram
     """The active rows of all desks per day, over every subset of region, queue and category.
 
     ``rolled_up`` adds 4, 2 and 1 for the dimensions totalled over, which tells their nulls from
-    nulls in the data. The cube is taken over counts per desk, not over tickets.
+    nulls in the data. Counting desks needs a cube per desk first. ``cube`` would shuffle all of
+    those; here they are built where a snapshot's counts already lie.
     """
-    dimensions = ["region", "queue", "category"]
+    bits = {"region": 4, "queue": 2, "category": 1}
     cells = (
         with_deadline(rows.where(is_active(rules)))
-        .groupBy(*SNAPSHOT, *dimensions)
+        .groupBy(*SNAPSHOT, *bits)
         .agg(F.count("*").alias("open_rows"), F.count_if(is_overdue()).alias("overdue_rows"))
     )
-    subsets = [
-        ["report_date", *(name for name, kept in zip(dimensions, choice) if kept)]
-        for choice in product([True, False], repeat=len(dimensions))
-    ]
+    kept = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
+    sums = [F.sum(name).alias(name) for name in ("open_rows", "overdue_rows")]
     return (
-        keep_daily(cells, superseded_snapshots(rows))
-        .groupingSets(subsets, "report_date", *dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("open_rows").alias("open_rows"),
-            F.sum("overdue_rows").alias("overdue_rows"),
-            F.count_distinct("mailbox_id").alias("mailbox_count"),
-        )
-        .select(
-            "report_date", "rolled_up", *dimensions, "open_rows", "overdue_rows", "mailbox_count"
-        )
+        keep_daily(cells.repartition(*SNAPSHOT), superseded_snapshots(rows))
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(kept)
+        .groupBy(*SNAPSHOT, "rolled_up", *bits)
+        .agg(*sums)
+        .groupBy(day_of("as_of").alias("report_date"), "rolled_up", *bits)
+        .agg(*sums, F.count("*").alias("mailbox_count"))
     )
 
 

@@ -38,6 +38,7 @@ EXPORT_HEADERS = {name: header for name, header in EXPORT_LAYOUT if header}
 TICKET_COLUMNS = tuple(name for name in EXPORT_HEADERS if name != "classification")
 
 BUCKETS = ("breached", "due_soon", "on_track")
+MEASURES = (*BUCKETS, "total")
 
 # Values of the row_kind column, and the labels that the totals rows show.
 DETAIL, SUBTOTAL, GRAND = "detail", "subtotal", "grand"
@@ -92,7 +93,7 @@ class ReportTable:
     @property
     def measures(self) -> tuple[str, ...]:
         """The count columns. Tables that have any also have totals rows."""
-        return tuple(name for name in self.columns if name in (*BUCKETS, "total"))
+        return tuple(name for name in self.columns if name in MEASURES)
 
     @property
     def labels(self) -> tuple[str, ...]:

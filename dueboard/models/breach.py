@@ -74,6 +74,5 @@ def predict_deadline_breach(
     scored, probability = cases.where(F.col("report_date") >= predict_from), F.lit(0.5)
     if model:
         scored, probability = model.transform(scored), 1 - vector_to_array(F.col("probability"))[0]
-    return scored.select(
-        "mailbox_id", "report_date", "ticket_id", "breached", probability.alias("breach_probability")
-    )
+    case = ["mailbox_id", "report_date", "ticket_id"]
+    return scored.select(*case, "breached", probability.alias("breach_probability"))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from dueboard.functions.times import wall_clock
 from dueboard.layout import TICKET
-from dueboard.models.features import HASHED_FEATURES
 from dueboard.operators.snapshots import earliest_sighting, per_ticket
 from dueboard.session import cached, materialize
 
+_HASHED_TERMS = 2**14
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -46,7 +47,7 @@ def fit_classifier(tickets: DataFrame, max_classes: int = 200) -> Classifier | N
         .agg(F.count("*").alias("weight"))
     )
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
         NaiveBayes(weightCol="weight", smoothing=0.01),
     ]
     with cached(examples) as training:

@@ -1,5 +1,6 @@
 """Categorical features and the fitting step that the linear models share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -12,7 +13,8 @@ from dueboard.functions.times import hours_between, parse_day_first
 from dueboard.session import cached
 
 # Values are hashed into this many weights. That bounds a model and accepts unseen values.
-HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**10
+_EXAMPLES_PER_TASK = 200_000
 
 
 def age_band(as_of: ColumnOrName) -> Column:
@@ -32,8 +34,9 @@ def fit_on_categories(
     hasher = FeatureHasher(
         inputCols=list(features),
         categoricalCols=list(features),
-        numFeatures=HASHED_FEATURES,
+        numFeatures=_HASHED_FEATURES,
         outputCol="features",
     )
     with cached(examples) as training:
-        return None if training.isEmpty() else Pipeline(stages=[hasher, estimator]).fit(training)
+        tasks = math.ceil(training.count() / _EXAMPLES_PER_TASK)
+        return Pipeline(stages=[hasher, estimator]).fit(training.coalesce(tasks)) if tasks else None

@@ -4,6 +4,8 @@ The ``is_*`` conditions expect a parsed ``deadline`` column; the table filters p
 themselves. Text compares exactly: 'ssod' and 'SSOD ' are other queues than 'SSOD'.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,12 @@ UNKNOWN_LINE = "0000000"
 
 def with_deadline(rows: DataFrame) -> DataFrame:
     """The rows with ``deadline`` as a timestamp, whether it was text or already parsed."""
-    return rows.withColumn("deadline", parse_day_first("deadline"))
+    return rows.withColumn("deadline", _parsed_deadline())
+
+
+@cache
+def _parsed_deadline() -> Column:
+    return parse_day_first("deadline")
 
 
 def known_line() -> Column:
@@ -34,6 +41,7 @@ def is_active_in(queue: str, rules: ReportRules = REPORT_RULES) -> Column:
     return F.col("queue").eqNullSafe(queue) & is_active(rules)
 
 
+@cache
 def is_level3(rules: ReportRules = REPORT_RULES) -> Column:
     """The row belongs to the Level 3 backlog. Never null."""
     return is_active_in(rules.level3_queue, rules)

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def project_by_position(
@@ -32,14 +32,13 @@ def conform_columns(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Give ``df`` exactly the columns of ``schema``: absent ones are null, others are dropped."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     present = set(df.columns)
-    return df.select(
-        *(
-            (F.col(f"`{field.name}`") if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in fields
-        )
-    )
+
+    def conformed(field: StructField) -> str:
+        name = "`{}`".format(field.name.replace("`", "``"))
+        value = name if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {name}"
+
+    return df.selectExpr(*map(conformed, fields))
 
 
 def append_rows(frames: Iterable[DataFrame]) -> DataFrame:

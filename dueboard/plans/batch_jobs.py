@@ -8,7 +8,7 @@ from dueboard.intake.exports import StoredMail
 from dueboard.jobs import handouts
 from dueboard.jobs.archive import TicketArchive
 from dueboard.jobs.assignments import AssignmentHistory
-from dueboard.jobs.backfill import backfill_reports
+from dueboard.jobs.backfill import backfill_reports, rebuild_days
 from dueboard.jobs.bundles import build_report_bundles
 from dueboard.jobs.cycle import DailyCycle
 from dueboard.jobs.fetch import fetch_daily_exports
@@ -55,7 +55,9 @@ def build_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily reports of the whole archive; their sizes and totals."""
-    return _daily_reports(spark, data_dir).overview()
+    store = ReportStore(spark, scratch_folder(spark, "reports"))
+    backfill_reports(read_archive(spark, data_dir), store)
+    return store.overview()
 
 
 def read_report_table(
@@ -133,5 +135,5 @@ def _daily_reports(
     spark: SparkSession, data_dir: str, tables: tuple[ReportTable, ...] = REPORT_TABLES
 ) -> ReportStore:
     store = ReportStore(spark, scratch_folder(spark, "reports"), tables=tables)
-    backfill_reports(read_archive(spark, data_dir), store)
+    rebuild_days(read_archive(spark, data_dir), store)
     return store

@@ -13,6 +13,10 @@ def stated_queries() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement, with every ``${other}`` replaced by that one as a subquery."""
-    text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda included: f"(\n{statement(included[1])})", text)
+    """One statement, self-contained, over the input tables as views of their names."""
+    return expand(_FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Replace every ``${name}`` by that statement as a subquery."""
+    return _INCLUDE.sub(lambda included: f"(\n{statement(included[1])})", sql)

@@ -7,6 +7,7 @@ together, where they are totalled and numbered.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from dueboard.layout import (
     GRAND,
     GRAND_LABEL,
     GROUP_OUTAGES,
+    MEASURES,
     OVERDUE_TODAY,
     QUEUE_BREAKDOWN,
     REGION_TABLES,
@@ -40,6 +42,7 @@ from dueboard.operators.totals import report_order, with_grand_total, with_subto
 from dueboard.rules import REPORT_RULES, ReportRules
 
 
+@cache
 def counts_in(table: ReportTable, rules: ReportRules = REPORT_RULES) -> Column:
     """Whether a count table counts a row. None counts a row that lacks one of its labels."""
     if table == BACKLOG_MATRIX:
@@ -56,6 +59,7 @@ def counts_in(table: ReportTable, rules: ReportRules = REPORT_RULES) -> Column:
     return qualifies & all_known(*table.labels)
 
 
+@cache
 def counts_in_bucket(bucket: str, rules: ReportRules = REPORT_RULES) -> Column:
     """Whether one column of the backlog matrix counts a row."""
     in_bucket = deadline_bucket("deadline", "as_of", rules) == bucket
@@ -103,7 +107,7 @@ def stacked_report_rows(
 
     name, kind = F.col("table_name"), F.col("row_kind")
     has_subtotals = name.isin([table.name for table in REGION_TABLES])
-    lines = with_subtotals(cells, "region", "detail", [*BUCKETS, "total"], sheet)
+    lines = with_subtotals(cells, "region", "detail", MEASURES, sheet)
     lines = report_order(
         lines.where(has_subtotals | (kind != SUBTOTAL)), "region", "detail", by=sheet
     )
@@ -112,7 +116,7 @@ def stacked_report_rows(
     values = {
         "region": F.col("region"),
         **{table.labels[-1]: detail for table in COUNT_TABLES},
-        **{measure: F.col(measure) for measure in (*BUCKETS, "total")},
+        **{measure: F.col(measure) for measure in MEASURES},
     }
 
     def shown(column: str) -> Column:
@@ -152,8 +156,7 @@ def _count_cells(
     """
     flags = {table.name: counts_in(table, rules) for table in tables}
     if BACKLOG_MATRIX in tables:
-        bucket = deadline_bucket("deadline", "as_of", rules)
-        flags |= {name: flags[BACKLOG_MATRIX.name] & (bucket == name) for name in BUCKETS}
+        flags |= {name: counts_in_bucket(name, rules) for name in BUCKETS}
 
     def label_if_counted(label: str) -> Column:
         counted = any_of(F.col(table.name) for table in tables if label in table.labels)
@@ -169,6 +172,7 @@ def _count_cells(
     return cells.repartition(*by) if by else cells
 
 
+@cache
 def _share_of_cell(table: ReportTable) -> Column:
     """What a cell adds to one table, under column names that all tables have in common."""
     return F.struct(

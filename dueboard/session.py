@@ -25,6 +25,8 @@ _SESSION_SETTINGS = {
     # Split the join partitions of a very large desk even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Workbooks are many and small; at the default cost of 4 MB a task would open only 32.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

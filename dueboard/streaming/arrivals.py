@@ -55,8 +55,8 @@ class ExportArrivals:
             .select(*MESSAGE, "page_id", "fetched_utc", first_name)
             .dropDuplicates(["page_id"])
         )
-        received = F.col("received_utc")
-        in_time = F.col("fetched_utc").between(received, received + hours(24 * self.rules.days_back))
+        received, look_back = F.col("received_utc"), hours(24 * self.rules.days_back)
+        in_time = F.col("fetched_utc").between(received, received + look_back)
         delay = F.floor(seconds_between(received, "fetched_utc")).cast("long")
         pairs = announcements.join(listings, list(MESSAGE)).where(in_time)
         arrivals = pairs.withColumn("delay_seconds", delay).drop("fetched_utc")

@@ -12,9 +12,12 @@ from dueboard.operators.filters import level3_breaches, with_deadline
 from dueboard.operators.ordered import first_rows
 from dueboard.report.counts import counts_in, counts_in_bucket
 from dueboard.rules import REPORT_RULES, ReportRules
+from dueboard.session import materialized
 from dueboard.sinks.tables import StoredTable, desk_bucket
 from dueboard.streaming.runner import for_each_batch
 
+_BOARD_LINE = (*SNAPSHOT, "region", "bucket")
+
 
 @dataclass(frozen=True)
 class BreachAlerts:
@@ -46,11 +49,13 @@ class BreachAlerts:
         return self._table.read().drop("row_no", "bucket")
 
     def _merge(self, breaches: DataFrame, _batch_no: int) -> None:
-        def earliest(stored: DataFrame) -> DataFrame:
+        def earliest(alerts: DataFrame) -> DataFrame:
             order = [F.asc("first_as_of"), F.asc("row_no")]
-            return first_rows(stored.unionByName(breaches), ["deadline", *TICKET], order)
+            return first_rows(alerts, ["deadline", *TICKET], order)
 
-        self._table.update(self._table.partitions_of(breaches), earliest)
+        with materialized(breaches, self.spark) as new:
+            buckets = self._table.partitions_of(new)
+            self._table.update(buckets, lambda stored: earliest(stored.unionByName(new)))
 
     @property
     def _table(self) -> StoredTable:
@@ -90,25 +95,11 @@ class BacklogBoard:
         return regions.select("mailbox_id", "region", "as_of", *BUCKETS)
 
     def _merge(self, placed: DataFrame, batch_no: int) -> None:
-        line = [*SNAPSHOT, "region", "bucket"]
-        pieces = placed.groupBy(*line).agg(
-            *(F.count_if(name).alias(name) for name in BUCKETS), F.lit(batch_no).alias("batch_no")
-        )
-
-        def newest(stored: DataFrame) -> DataFrame:
-            unapplied = pieces.join(stored, ["mailbox_id", "batch_no"], "left_anti")
-            return (
-                stored.unionByName(unapplied)
-                .groupBy(*line)
-                .agg(
-                    *(F.sum(name).alias(name) for name in BUCKETS),
-                    F.max("batch_no").alias("batch_no"),
-                )
-                .withColumn("newest", F.max("as_of").over(Window.partitionBy("mailbox_id")))
-                .where(F.col("as_of") == F.col("newest"))
-            )
-
-        self._table.update(self._table.partitions_of(placed), newest)
+        counts = (F.count_if(name).alias(name) for name in BUCKETS)
+        counted = placed.groupBy(*_BOARD_LINE).agg(*counts, F.lit(batch_no).alias("batch_no"))
+        with materialized(counted, self.spark) as pieces:
+            buckets = self._table.partitions_of(pieces)
+            self._table.update(buckets, lambda stored: _add_pieces(stored, pieces))
 
     @property
     def _table(self) -> StoredTable:
@@ -154,7 +145,8 @@ class FaultArrivals:
         return self._table.read().drop("bucket")
 
     def _store(self, changed: DataFrame, _batch_no: int) -> None:
-        self._table.upsert(changed, ["mailbox_id", "window_start"])
+        with materialized(changed, self.spark) as counts:
+            self._table.upsert(counts, ["mailbox_id", "window_start"])
 
     @property
     def _table(self) -> StoredTable:
@@ -163,3 +155,15 @@ class FaultArrivals:
             "faults bigint, bucket int"
         )
         return StoredTable(self.spark, f"{self.path}/faults", schema, "bucket")
+
+
+def _add_pieces(board: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add one batch's counts, unless a desk already has them, and drop superseded snapshots."""
+    unapplied = pieces.join(board, ["mailbox_id", "batch_no"], "left_anti")
+    return (
+        board.unionByName(unapplied)
+        .groupBy(*_BOARD_LINE)
+        .agg(*(F.sum(name).alias(name) for name in BUCKETS), F.max("batch_no").alias("batch_no"))
+        .withColumn("newest", F.max("as_of").over(Window.partitionBy("mailbox_id")))
+        .where(F.col("as_of") == F.col("newest"))
+    )

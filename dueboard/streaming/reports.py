@@ -22,7 +22,8 @@ def incremental_reports(
     batch. Rows are first filed by date and batch, and a touched date is then rebuilt from all its
     rows. The result equals that of ``backfill_reports``, in whatever order the rows came.
     """
-    needed = rows.select(*SNAPSHOT, "row_no", *EXPORT_HEADERS, day_of("as_of").alias("snapshot_date"))
+    day = day_of("as_of").alias("snapshot_date")
+    needed = rows.select(*SNAPSHOT, "row_no", *EXPORT_HEADERS, day)
     received = StoredTable.like(
         needed.withColumn("batch_no", F.lit(0).cast("long")),
         f"{store.path}/received_rows",
@@ -32,7 +33,7 @@ def incremental_reports(
 
     def rebuild(batch: DataFrame, batch_no: int) -> None:
         received.overwrite(batch.withColumn("batch_no", F.lit(batch_no)))
-        if days := received.partitions_of(batch):
+        if days := received.partitions_of(received.read().where(F.col("batch_no") == batch_no)):
             rebuild_days(received.read(days), store, days, rules)
 
     return for_each_batch(needed, rebuild, f"{store.path}/checkpoint", every)

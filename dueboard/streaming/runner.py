@@ -6,8 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dueboard.session import materialized
-
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -39,18 +37,11 @@ def for_each_batch(
     """Pass each batch of new or updated rows, and its number, to ``handle``.
 
     A batch is repeated if the stream stops before it is committed, so ``handle`` must be safe to
-    call twice. It gets a written copy of the batch, which it may read several times without
-    running the stream's operators again. The copy belongs to the caller's session, where adaptive
-    execution is not turned off as it is in the stream's own.
+    call twice. Every action on a batch runs the stream's operators again, so a handler that needs
+    it more than once takes a ``materialized`` copy.
     """
-    spark = stream.sparkSession
-
-    def handle_copy(batch: DataFrame, batch_no: int) -> None:
-        with materialized(batch, reader=spark) as copy:
-            handle(copy, batch_no)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_copy)
-    return start_stream(spark, writer, checkpoint, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return start_stream(stream.sparkSession, writer, checkpoint, every)
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from dueboard.jobs.findings import quarantine_files
 from dueboard.layout import SNAPSHOT, TICKET_COLUMNS
 from dueboard.operators.filters import is_level3, is_overdue
 from dueboard.rules import REPORT_RULES, ReportRules
+from dueboard.session import materialized
 from dueboard.sinks.report_store import report_schema
 from dueboard.sinks.tables import StoredTable
 from dueboard.sources.workbooks import UNUSABLE, decode_sheets, read_workbooks, validate_workbooks
@@ -56,13 +57,14 @@ class WorkbookIngest:
         files = self.files.read().select(*_FILE, "status")
         return files.join(loaded, "file_id", "left").fillna(0, list(counts))
 
-    def _append(self, decoded: DataFrame, batch_no: int) -> None:
+    def _append(self, batch: DataFrame, batch_no: int) -> None:
         folder = {"report_date": day_of("as_of"), "batch_no": F.lit(batch_no)}
-        verdicts = validate_workbooks(decoded)
         status = F.when(F.col("status").isin(*UNUSABLE), F.col("status")).otherwise("loaded")
-        self.tickets.overwrite(read_workbooks(decoded, _FILE).withColumns(folder))
-        quarantine_files(verdicts, self.path)
-        self.files.overwrite(verdicts.withColumns({**folder, "status": status}))
+        with materialized(batch, self.spark) as decoded:
+            verdicts = validate_workbooks(decoded)
+            self.tickets.overwrite(read_workbooks(decoded, _FILE).withColumns(folder))
+            quarantine_files(verdicts, self.path)
+            self.files.overwrite(verdicts.withColumns({**folder, "status": status}))
 
     def _table(self, name: str, columns: tuple[str, ...]) -> StoredTable:
         schema = f"{report_schema(_FILE, columns)}, batch_no bigint"
