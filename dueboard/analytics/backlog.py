@@ -11,7 +11,13 @@ from dueboard.functions.columns import all_known
 from dueboard.functions.deadlines import sla_cutoff
 from dueboard.functions.times import day_of, hours_between
 from dueboard.layout import BACKLOG_MATRIX, GROUP_OUTAGES, SNAPSHOT
-from dueboard.operators.filters import is_active, is_level3, is_overdue, with_deadline
+from dueboard.operators.filters import (
+    is_active,
+    is_level3,
+    is_overdue,
+    with_deadline,
+    with_valid_time,
+)
 from dueboard.operators.snapshots import (
     daily_calendar,
     day_timeline,
@@ -124,9 +130,9 @@ def overdue_ageing(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFr
     The median is exact. It is read off running counts per distinct deadline, so a region's
     tickets are never gathered, however many they are.
     """
-    backlog = with_deadline(rows.where(is_level3(rules) & F.col("region").isNotNull()))
     per_deadline = (
-        backlog.where(F.col("deadline") < F.col("as_of"))
+        with_valid_time(rows.where(is_level3(rules) & F.col("region").isNotNull()), "deadline")
+        .where(F.col("deadline") < F.col("as_of"))
         .groupBy(*SNAPSHOT, "region", "deadline")
         .count()
     )

@@ -7,10 +7,9 @@ tickets to moments or periods first, and their windows run over those, which the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dueboard.functions.columns import all_known
-from dueboard.functions.times import MICROS_PER_HOUR, epoch_micros, hours_between, parse_day_first
+from dueboard.functions.times import MICROS_PER_HOUR, epoch_micros, hours_between
 from dueboard.layout import TICKET
-from dueboard.operators.filters import known_line
+from dueboard.operators.filters import known_line, with_valid_time
 from dueboard.operators.ordered import sum_in_range
 from dueboard.operators.runs import run_number
 from dueboard.operators.snapshots import earliest_sighting, per_ticket, sightings
@@ -19,11 +18,9 @@ from dueboard.operators.snapshots import earliest_sighting, per_ticket, sighting
 def repeat_faults(rows: DataFrame, within_hours: int = 720) -> DataFrame:
     """Tickets on a line that had a fault shortly before, a sign of a repair that did not hold."""
     line = ["line_id", "mailbox_id"]
-    faults = (
-        per_ticket(rows, earliest_sighting("line_id", "reported_at").alias("first"))
-        .select(*TICKET, "first.line_id", parse_day_first("first.reported_at").alias("reported_at"))
-        .where(known_line().isNotNull() & F.col("reported_at").isNotNull())
-    )
+    first = earliest_sighting("line_id", "reported_at").alias("first")
+    tickets = per_ticket(rows, first).select(*TICKET, "first.*")
+    faults = with_valid_time(tickets.where(known_line().isNotNull()), "reported_at")
     timeline = Window.partitionBy(*line).orderBy("micros")
     priors = (
         faults.groupBy(*line, "reported_at")
@@ -92,10 +89,10 @@ def _never_linked(rows: DataFrame) -> DataFrame:
     """Region, line and time of each placed and dated ticket that no sighting links to an outage."""
     details = ("region", "line_id", "reported_at")
     seen = sightings(rows, "row_no", "group_id", *details)
-    return (
-        per_ticket(seen, earliest_sighting(*details).alias("first"), F.count("group_id").alias("n"))
-        .where(F.col("n") == 0)
+    links = F.count("group_id").alias("links")
+    tickets = (
+        per_ticket(seen, earliest_sighting(*details).alias("first"), links)
+        .where((F.col("links") == 0) & F.col("first.region").isNotNull())
         .select("mailbox_id", "first.*")
-        .withColumn("reported_at", parse_day_first("reported_at"))
-        .where(all_known("region", "reported_at"))
     )
+    return with_valid_time(tickets, "reported_at")

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dueboard.functions.times import parse_day_first
 from dueboard.layout import SNAPSHOT
 from dueboard.operators.components import connected_components
 from dueboard.operators.filters import (
@@ -12,6 +11,7 @@ from dueboard.operators.filters import (
     is_standalone,
     known_line,
     with_deadline,
+    with_valid_time,
 )
 from dueboard.operators.intervals import covering_intervals
 from dueboard.rules import REPORT_RULES, ReportRules
@@ -58,27 +58,27 @@ def outage_link_candidates(rows: DataFrame, rules: ReportRules = REPORT_RULES) -
     outages during which the ticket was reported, the largest is suggested.
     """
     area = [*SNAPSHOT, "region"]
-    relevant = rows.where(F.col("region").isNotNull() & (~is_standalone() | is_active(rules)))
-    dated = relevant.withColumn("at", parse_day_first("reported_at"))
-    outages = (
-        dated.where(~is_standalone())
+    placed = rows.where(F.col("region").isNotNull())
+    periods = (
+        with_valid_time(placed.where(~is_standalone()), "reported_at")
         .groupBy(*area, "group_id")
         .agg(
-            F.min("at").alias("start"),
-            F.max("at").alias("end"),
-            F.struct((-F.count("at")).alias("minus_size"), "group_id").alias("preference"),
+            F.min("reported_at").alias("start"),
+            F.max("reported_at").alias("end"),
+            F.struct((-F.count("*")).alias("minus_size"), "group_id").alias("preference"),
         )
-        .where(F.col("start").isNotNull())
     )
-    outages = materialize(outages, "outage-periods")
+    outages = materialize(periods, "outage-periods")
+
+    # Most tickets lie outside all outages of their area, which a plain join settles.
     troubled = outages.groupBy(*area).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    tickets = materialize(
-        dated.where(is_standalone())
-        .join(troubled, area)
-        .where(F.col("at").between(F.col("start"), F.col("end")))
-        .select(*area, "at", "row_no", "ticket_id"),
-        "outage-suspects",
+    nearby = placed.where(is_standalone() & is_active(rules)).join(troubled, area)
+    suspects = (
+        with_valid_time(nearby, "reported_at")
+        .where(F.col("reported_at").between(F.col("start"), F.col("end")))
+        .select(*area, F.col("reported_at").alias("at"), "row_no", "ticket_id")
     )
+    tickets = materialize(suspects, "outage-suspects")
     covered = covering_intervals(tickets.select(*area, "at").distinct(), outages, area)
     return tickets.join(covered, [*area, "at"]).select(
         *SNAPSHOT,

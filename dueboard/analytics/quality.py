@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dueboard.functions.columns import any_of, first_that_applies, names_that_apply, row_hash
+from dueboard.functions.columns import (
+    all_known,
+    any_of,
+    first_that_applies,
+    names_that_apply,
+    row_hash,
+)
 from dueboard.functions.text import normalize_label
 from dueboard.functions.times import day_of, parse_day_first, seconds_between
 from dueboard.layout import EXPORT_COLUMNS, SNAPSHOT
@@ -143,7 +149,7 @@ def missing_report_days(rows: DataFrame, mailboxes: DataFrame) -> DataFrame:
 
 def late_landing_audit(rows: DataFrame) -> DataFrame:
     """How late each snapshot landed, and how many of its rows came after a newer snapshot's."""
-    pieces = rows.groupBy(*SNAPSHOT, "landed_at").count()
+    pieces = rows.where(all_known(*SNAPSHOT)).groupBy(*SNAPSHOT, "landed_at").count()
     newer = (
         Window.partitionBy("mailbox_id")
         .orderBy(F.desc("as_of"))

@@ -24,12 +24,15 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The entries of the folder; none if it does not exist."""
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        return file_system.exists(path)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries of the folder that match a glob pattern; none if it does not exist."""
+        file_system, path = (self / pattern)._resolve()
+        return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
@@ -54,5 +57,5 @@ class Folder:
             file_system.delete(path, True)
 
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,15 +1,30 @@
 """Small helpers for combining columns."""
 
 import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse a large expression, since each of its nodes costs several calls into the JVM."""
+
+    @lru_cache
+    def in_context(_context: SparkContext, *args: object, **kwargs: object) -> Column:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def reused(*args: object, **kwargs: object) -> Column:
+        return in_context(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return reused
+
+
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column

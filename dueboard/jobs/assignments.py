@@ -1,26 +1,28 @@
 """A versioned table of who held each ticket and when."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dueboard.functions.columns import row_hash
+from dueboard.functions.numbers import row_total
 from dueboard.layout import SNAPSHOT, TICKET
 from dueboard.operators.runs import run_number
 from dueboard.operators.shaping import append_rows
 from dueboard.operators.snapshots import desk_timeline, sightings
 from dueboard.session import materialized
-from dueboard.sinks.tables import StoredTable, desk_bucket
+from dueboard.sinks.tables import StoredTable, filing_week
 
 ASSIGNMENT = ("queue", "region", "technician", "order_status")
 
 _VERSIONS_SCHEMA = (
     "mailbox_id bigint, ticket_id string, version_no int, queue string, region string, "
     "technician string, order_status string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
-    "sightings bigint, snapshot_no int, bucket int"
+    "sightings bigint, snapshot_no int, week date"
 )
-_MERGED_SCHEMA = "mailbox_id bigint, as_of timestamp_ntz, merged_hash bigint, bucket int"
+_MERGED_SCHEMA = "mailbox_id bigint, as_of timestamp_ntz, merged_hash bigint, week date"
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,8 @@ class AssignmentHistory:
     """Versions of each ticket: runs of consecutive snapshots with the same assignment.
 
     A version is valid from its first snapshot up to the desk's next snapshot after the run. It
-    ends when a value changes or the ticket is absent.
+    ends when a value changes or the ticket is absent. Versions are filed by the week in which they
+    ended, so a daily merge rewrites only the current ones and those of the running week.
     """
 
     spark: SparkSession
@@ -43,20 +46,31 @@ class AssignmentHistory:
         """
         self._merged.finish_interrupted()
         with materialized(self._snapshots_to_merge(rows)) as due:
-            if not due.where(F.col("hash").isNull()).isEmpty():
+            first_week, lacking = due.agg(F.min("week"), F.count_if(F.isnull("hash"))).first()
+            if lacking:
                 raise ValueError("A late snapshot can only be merged along with all later ones")
-            buckets = self._versions.partitions_of(due)
-            if not buckets:
-                return
-            new = _single_sightings(rows, due)
-            self._versions.update(
-                buckets, lambda stored: _join_runs(append_rows([_cut_back(stored, due), new]))
-            )
-            self._merged.upsert(due.withColumn("merged_hash", F.col("hash")), SNAPSHOT)
+            if first_week:
+                self._rewrite_from(first_week, rows, due)
+                self._merged.upsert(due.withColumn("merged_hash", F.col("hash")), SNAPSHOT)
 
     def read(self) -> DataFrame:
         """One row per version; ``valid_to`` is null for a current one."""
-        return self._versions.read().drop("snapshot_no", "bucket")
+        return self._versions.read().drop("snapshot_no", "week")
+
+    def _rewrite_from(self, first_week: date, rows: DataFrame, due: DataFrame) -> None:
+        """Versions that ended before ``first_week`` stay; later ones are numbered on from them."""
+        self._versions.finish_interrupted()
+        weeks = self._versions.partitions()
+        settled = self._versions.read([week for week in weeks if week < first_week])
+        numbers = settled.groupBy(*TICKET).agg(F.max("version_no").alias("settled"))
+
+        def continued(stored: DataFrame) -> DataFrame:
+            pieces = append_rows([_cut_back(stored, due), _single_sightings(rows, due)])
+            versions = _join_runs(pieces).join(numbers, list(TICKET), "left")
+            numbered = versions.withColumn("version_no", row_total(["settled", "run"]))
+            return numbered.select("*", filing_week("valid_to"))
+
+        self._versions.update([week for week in weeks if week >= first_week], continued)
 
     def _snapshots_to_merge(self, rows: DataFrame) -> DataFrame:
         """Each desk's calendar ``since`` its first snapshot that is not merged as it is now."""
@@ -72,18 +86,18 @@ class AssignmentHistory:
                 F.row_number().over(timeline).alias("snapshot_no"),
                 F.lead("as_of").over(timeline).alias("next_as_of"),
                 F.min(F.when(is_new, F.col("as_of"))).over(timeline).alias("since"),
-                desk_bucket(),
+                filing_week("as_of"),
             )
             .where(F.col("since").isNotNull())
         )
 
     @property
     def _versions(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/assignments", _VERSIONS_SCHEMA, "bucket")
+        return StoredTable(self.spark, f"{self.path}/assignments", _VERSIONS_SCHEMA, "week")
 
     @property
     def _merged(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/assignments_merged", _MERGED_SCHEMA, "bucket")
+        return StoredTable(self.spark, f"{self.path}/assignments_merged", _MERGED_SCHEMA, "week")
 
 
 def _single_sightings(rows: DataFrame, due: DataFrame) -> DataFrame:
@@ -110,17 +124,16 @@ def _cut_back(versions: DataFrame, due: DataFrame) -> DataFrame:
 
 def _join_runs(pieces: DataFrame) -> DataFrame:
     """Join the pieces of a ticket that follow each other without a gap or a change."""
-    timeline = Window.partitionBy("ticket_id", "mailbox_id").orderBy("valid_from")
+    timeline = Window.partitionBy(*TICKET).orderBy("valid_from")
     previous_end = F.lag(F.struct(F.col("valid_to").alias("at"), *ASSIGNMENT)).over(timeline)
     continues = previous_end == F.struct(F.col("valid_from").alias("at"), *ASSIGNMENT)
     return (
-        pieces.withColumn("version_no", run_number(continues, timeline))
-        .groupBy(*TICKET, "version_no", *ASSIGNMENT)
+        pieces.withColumn("run", run_number(continues, timeline))
+        .groupBy(*TICKET, "run", *ASSIGNMENT)
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max_by("valid_to", "valid_from").alias("valid_to"),
             F.sum("sightings").alias("sightings"),
             F.min("snapshot_no").alias("snapshot_no"),
-            desk_bucket(),
         )
     )

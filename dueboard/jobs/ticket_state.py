@@ -11,15 +11,15 @@ from dueboard.layout import SNAPSHOT, TICKET
 from dueboard.operators.filters import with_deadline
 from dueboard.operators.shaping import append_rows
 from dueboard.operators.snapshots import latest_sighting, per_ticket
-from dueboard.session import run_together
+from dueboard.session import materialized, run_together
 from dueboard.sinks.progress import Progress, fingerprint_days, in_steps
-from dueboard.sinks.tables import StoredTable, desk_bucket
+from dueboard.sinks.tables import StoredTable, desk_bucket, filing_week
 
 _CURRENT = ("queue", "order_status", "region", "technician", "group_id", "deadline")
 _TICKETS_SCHEMA = (
     "mailbox_id bigint, ticket_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
     "row_no bigint, queue string, order_status string, region string, technician string, "
-    "group_id string, deadline timestamp_ntz, bucket int"
+    "group_id string, deadline timestamp_ntz, week date"
 )
 _DESKS_SCHEMA = "mailbox_id bigint, as_of timestamp_ntz, bucket int"
 
@@ -29,8 +29,9 @@ class TicketState:
     """The stored state of all tickets ever listed.
 
     Applying rows only takes minima and maxima, so their order, their division into batches and
-    their repetition make no difference. Whether a ticket is open follows from its desk's newest
-    snapshot, which is kept in a small table of its own.
+    their repetition make no difference. Tickets are filed by the week they were last seen in, so a
+    batch does not rewrite those that cleared long ago. For the same reason ``is_open`` is not
+    stored but follows from each desk's newest snapshot, which a small second table keeps.
     """
 
     spark: SparkSession
@@ -48,22 +49,8 @@ class TicketState:
 
     def apply(self, rows: DataFrame) -> None:
         """Upsert one batch of archive rows."""
-
-        def merge_tickets(stored: DataFrame) -> DataFrame:
-            landed = with_deadline(rows).withColumn("first_seen", F.col("as_of"))
-            both = append_rows([stored.withColumnRenamed("last_seen", "as_of"), landed])
-            last = latest_sighting("row_no", *_CURRENT).alias("last")
-            merged = per_ticket(both, F.min("first_seen").alias("first_seen"), last)
-            current = merged.select(*TICKET, "first_seen", "last.*", desk_bucket())
-            return current.withColumnRenamed("as_of", "last_seen")
-
-        def merge_desks(stored: DataFrame) -> DataFrame:
-            newest = append_rows([stored, rows]).groupBy("mailbox_id").agg(F.max("as_of"))
-            return newest.toDF(*SNAPSHOT).select("*", desk_bucket())
-
-        buckets = self._desks.partitions_of(rows.select(desk_bucket()))
-        merges = {self._tickets: merge_tickets, self._desks: merge_desks}
-        run_together(self.spark, lambda table: table.update(buckets, merges[table]), merges)
+        merges = [self._merge_tickets, self._merge_desks]
+        run_together(self.spark, lambda merge: merge(rows), merges)
 
     def read(self) -> DataFrame:
         """One row per ticket, with the values of its last sighting and ``is_open``."""
@@ -71,10 +58,34 @@ class TicketState:
         tickets = self._tickets.read().join(self._desks.read(), "mailbox_id")
         return tickets.select(*TICKET, "first_seen", "last_seen", *_CURRENT, is_open)
 
+    def _merge_tickets(self, rows: DataFrame) -> None:
+        seen = rows.withColumns({"first_seen": F.col("as_of"), "last_seen": F.col("as_of")})
+        self._tickets.finish_interrupted()
+        with materialized(with_deadline(_condense(seen))) as landed:
+            known = self._tickets.read().join(landed, list(TICKET), "left_semi")
+            weeks = self._tickets.partitions_of(append_rows([known, landed]))
+            self._tickets.update(weeks, lambda stored: _condense(append_rows([stored, landed])))
+
+    def _merge_desks(self, rows: DataFrame) -> None:
+        def newest(desks: DataFrame) -> DataFrame:
+            return desks.groupBy("mailbox_id").agg(F.max("as_of").alias("as_of"), desk_bucket())
+
+        with materialized(newest(rows)) as landed:
+            buckets = self._desks.partitions_of(landed)
+            self._desks.update(buckets, lambda stored: newest(stored.unionByName(landed)))
+
     @property
     def _tickets(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/ticket_state", _TICKETS_SCHEMA, "bucket")
+        return StoredTable(self.spark, f"{self.path}/ticket_state", _TICKETS_SCHEMA, "week")
 
     @property
     def _desks(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/ticket_state_desks", _DESKS_SCHEMA, "bucket")
+
+
+def _condense(records: DataFrame) -> DataFrame:
+    """One record per ticket: its earliest ``first_seen`` and the values of its last sighting."""
+    first_seen = F.min("first_seen").alias("first_seen")
+    last = latest_sighting("last_seen", "row_no", *_CURRENT).alias("last")
+    merged = per_ticket(records.withColumn("as_of", F.col("last_seen")), first_seen, last)
+    return merged.select(*TICKET, "first_seen", "last.*", filing_week("last.last_seen"))

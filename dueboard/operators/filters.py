@@ -4,11 +4,10 @@ The ``is_*`` conditions expect a parsed ``deadline`` column; the table filters p
 themselves. Text compares exactly: 'ssod' and 'SSOD ' are other queues than 'SSOD'.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dueboard.functions.columns import built_once
 from dueboard.functions.deadlines import sla_cutoff
 from dueboard.functions.times import day_of, parse_day_first
 from dueboard.rules import REPORT_RULES, ReportRules
@@ -18,12 +17,17 @@ UNKNOWN_LINE = "0000000"
 
 def with_deadline(rows: DataFrame) -> DataFrame:
     """The rows with ``deadline`` as a timestamp, whether it was text or already parsed."""
-    return rows.withColumn("deadline", _parsed_deadline())
+    return rows.withColumn("deadline", _parsed("deadline"))
+
 
+def with_valid_time(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose column ``name`` holds a valid time, with that column as a timestamp.
 
-@cache
-def _parsed_deadline() -> Column:
-    return parse_day_first("deadline")
+    The optimizer copies a computed column into every filter on it, which would parse each text
+    several times. It does not do so with a generated column.
+    """
+    parsed = rows.withColumn(name, F.explode(F.array(_parsed(name))))
+    return parsed.where(F.col(name).isNotNull())
 
 
 def known_line() -> Column:
@@ -41,7 +45,7 @@ def is_active_in(queue: str, rules: ReportRules = REPORT_RULES) -> Column:
     return F.col("queue").eqNullSafe(queue) & is_active(rules)
 
 
-@cache
+@built_once
 def is_level3(rules: ReportRules = REPORT_RULES) -> Column:
     """The row belongs to the Level 3 backlog. Never null."""
     return is_active_in(rules.level3_queue, rules)
@@ -81,20 +85,25 @@ def standalone_in_queue(
 
 def standalone_with_deadline(rows: DataFrame) -> DataFrame:
     """The rows without a group outage whose deadline is known."""
-    return with_deadline(rows.where(is_standalone())).where(F.col("deadline").isNotNull())
+    return with_valid_time(rows.where(is_standalone()), "deadline")
 
 
 def due_by_today(rows: DataFrame) -> DataFrame:
     """The rows due on or before the day of their snapshot."""
-    return with_deadline(rows).where(is_due_by_today())
+    return with_valid_time(rows, "deadline").where(is_due_by_today())
 
 
 def group_linked_due(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
     """The rows of any team and status that are linked to an outage and due by the cutoff."""
-    return with_deadline(rows).where(is_linked_and_due(rules))
+    return with_valid_time(rows, "deadline").where(is_linked_and_due(rules))
 
 
 def level3_breaches(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
     """The overdue Level 3 rows that have a ticket number."""
     backlog = rows.where(is_level3(rules) & F.col("ticket_id").isNotNull())
-    return with_deadline(backlog).where(is_overdue())
+    return with_valid_time(backlog, "deadline").where(is_overdue())
+
+
+@built_once
+def _parsed(name: str) -> Column:
+    return parse_day_first(name)

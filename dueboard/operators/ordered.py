@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def first_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
 ) -> DataFrame:
     """The first ``count`` rows of each group.
 

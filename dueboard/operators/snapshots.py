@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dueboard.functions.columns import all_known
 from dueboard.functions.times import day_of, wall_clock
 from dueboard.layout import SNAPSHOT, TICKET
 from dueboard.operators.ordered import first_rows
@@ -47,6 +48,12 @@ def ticket_timeline() -> WindowSpec:
     return Window.partitionBy(*TICKET).orderBy("as_of")
 
 
+def snapshots(rows: DataFrame) -> DataFrame:
+    """The distinct snapshots of ``rows``."""
+    # Joins add this filter to some uses only. With it all are alike, and Spark scans just once.
+    return rows.where(all_known(*SNAPSHOT)).select(*SNAPSHOT).distinct()
+
+
 def snapshot_calendar(rows: DataFrame) -> DataFrame:
     """One row per snapshot, with ``snapshot_no``, ``previous_as_of`` and ``next_as_of``."""
     timeline = desk_timeline()
@@ -55,14 +62,14 @@ def snapshot_calendar(rows: DataFrame) -> DataFrame:
         "previous_as_of": F.lag("as_of").over(timeline),
         "next_as_of": F.lead("as_of").over(timeline),
     }
-    return rows.select(*SNAPSHOT).distinct().withColumns(neighbours)
+    return snapshots(rows).withColumns(neighbours)
 
 
 def daily_calendar(rows: DataFrame) -> DataFrame:
     """One row per daily snapshot; ``next_as_of`` is that of the very next date, if it has one."""
     following = F.lead("as_of").over(desk_timeline())
     is_next_day = F.datediff(day_of(following), "report_date") == 1
-    daily = latest_of_day(rows.select(*SNAPSHOT).distinct())
+    daily = latest_of_day(snapshots(rows))
     return daily.withColumn("next_as_of", F.when(is_next_day, following))
 
 

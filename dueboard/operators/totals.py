@@ -63,13 +63,10 @@ def _sum_into_lines(
         df = append_rows([df, df.sparkSession.range(1).select()])
     line = {kind: F.struct(F.lit(kind).alias("row_kind"), *shown) for kind, shown in lines.items()}
     labelled = all_known(*labels)
+    own_lines = F.when(labelled, F.array(*line.values())).otherwise(F.array(line[GRAND]))
+    counted = (F.when(labelled, F.col(name)).otherwise(0).alias(name) for name in measures)
     return (
-        df.select(
-            *by,
-            *(F.when(labelled, F.col(name)).otherwise(0).alias(name) for name in measures),
-            F.when(labelled, F.array(*line.values())).otherwise(F.array(line[GRAND])).alias("_in"),
-        )
-        .select(*by, F.inline("_in"), *measures)
+        df.select(*by, F.inline(own_lines), *counted)
         .groupBy(*by, "row_kind", *labels)
         .agg(*(F.sum(name).alias(name) for name in measures))
     )

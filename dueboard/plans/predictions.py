@@ -4,7 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dueboard.models import breach, classification, clearance_chain, clearance_time, forecast
+from dueboard.models import (
+    breach,
+    classification,
+    clearance_chain,
+    clearance_time,
+    forecast,
+    profiles,
+)
 from dueboard.sources.tables import read_archive
 
 # The first dates that are predicted unless others are given. Nothing is learnt from them on.
@@ -43,3 +50,8 @@ def forecast_open_backlog(
 def expected_days_to_clear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that a ticket has left, given its desk, team and whether it is overdue."""
     return clearance_chain.expected_days_to_clear(read_archive(spark, data_dir))
+
+
+def cluster_technician_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technicians in four groups with a similar make-up of their backlog."""
+    return profiles.cluster_technician_profiles(read_archive(spark, data_dir))

@@ -7,12 +7,11 @@ together, where they are totalled and numbered.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dueboard.functions.columns import all_known, any_of
+from dueboard.functions.columns import all_known, any_of, built_once
 from dueboard.functions.deadlines import deadline_bucket
 from dueboard.layout import (
     BACKLOG_MATRIX,
@@ -42,7 +41,7 @@ from dueboard.operators.totals import report_order, with_grand_total, with_subto
 from dueboard.rules import REPORT_RULES, ReportRules
 
 
-@cache
+@built_once
 def counts_in(table: ReportTable, rules: ReportRules = REPORT_RULES) -> Column:
     """Whether a count table counts a row. None counts a row that lacks one of its labels."""
     if table == BACKLOG_MATRIX:
@@ -59,7 +58,7 @@ def counts_in(table: ReportTable, rules: ReportRules = REPORT_RULES) -> Column:
     return qualifies & all_known(*table.labels)
 
 
-@cache
+@built_once
 def counts_in_bucket(bucket: str, rules: ReportRules = REPORT_RULES) -> Column:
     """Whether one column of the backlog matrix counts a row."""
     in_bucket = deadline_bucket("deadline", "as_of", rules) == bucket
@@ -172,7 +171,7 @@ def _count_cells(
     return cells.repartition(*by) if by else cells
 
 
-@cache
+@built_once
 def _share_of_cell(table: ReportTable) -> Column:
     """What a cell adds to one table, under column names that all tables have in common."""
     return F.struct(

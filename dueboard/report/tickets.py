@@ -12,6 +12,7 @@ from dueboard.layout import SNAPSHOT, TICKET_COLUMNS
 from dueboard.operators.filters import active_in_queue, standalone_with_deadline, with_deadline
 from dueboard.operators.ordered import rank_in_blocks
 from dueboard.rules import REPORT_RULES, ReportRules
+from dueboard.session import materialize
 
 
 def all_tickets(
@@ -30,23 +31,29 @@ def active_tickets(
 
 
 def technician_worklists(
-    rows: DataFrame, rules: ReportRules = REPORT_RULES, rows_per_task: int = 1_000_000
+    rows: DataFrame, rules: ReportRules = REPORT_RULES, rows_per_task: int = 100_000
 ) -> DataFrame:
     """The standalone Level 3 tickets of each technician, ranked most urgent first.
 
-    A plain window does the ranking as long as no snapshot exceeds ``rows_per_task``. Beyond
-    that a list could be too long for one task, and lists are ranked in blocks.
+    A plain window ranks the snapshots of up to ``rows_per_task`` rows. In a larger one a list
+    could be too long for one task, so its lists are ranked in blocks.
     """
     owner = [*SNAPSHOT, "region", "technician"]
     urgency = ["deadline", "row_no"]
     assigned = active_in_queue(rows, rules.level3_queue, rules).where(all_known(*owner))
-    listed = standalone_with_deadline(assigned).select(*owner, *urgency, "ticket_id")
-    if rows.groupBy(*SNAPSHOT).count().where(F.col("count") > rows_per_task).isEmpty():
-        rank = F.row_number().over(Window.partitionBy(*owner).orderBy(*urgency))
-        ranked = listed.withColumn("list_rank", rank)
-    else:
+    sizes = rows.groupBy(*SNAPSHOT).count()
+    large = materialize(sizes.where(F.col("count") > rows_per_task), "large-snapshots")
+
+    def listed(how: str) -> DataFrame:
+        chosen = assigned.join(large, list(SNAPSHOT), how)
+        return standalone_with_deadline(chosen).select(*owner, *urgency, "ticket_id")
+
+    rank = F.row_number().over(Window.partitionBy(*owner).orderBy(*urgency))
+    ranked = listed("left_anti").withColumn("list_rank", rank)
+    if not large.isEmpty():
         block = F.struct("deadline", F.floor(F.col("row_no") / rows_per_task))
-        ranked = rank_in_blocks(listed, owner, urgency, block, "list_rank")
+        in_blocks = rank_in_blocks(listed("left_semi"), owner, urgency, block, "list_rank")
+        ranked = ranked.unionByName(in_blocks)
     return ranked.select(
         *SNAPSHOT,
         "row_no",

@@ -27,6 +27,8 @@ _SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Workbooks are many and small; at the default cost of 4 MB a task would open only 32.
     "spark.sql.files.openCostInBytes": "256k",
+    # One run of a job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from dueboard.folders import Folder
+from dueboard.functions.times import week_start
 from dueboard.operators.shaping import conform_columns
 from dueboard.sinks.formats import read_options, write_options
 
@@ -15,7 +16,8 @@ Partition = date | int
 
 # Part of the stored layout: tables written with another number have to be rebuilt.
 _DESK_BUCKETS = 16
-_STAGING, _READY, _PUBLISHED = "_staged", "_READY", "_PUBLISHED"
+_STAGING = "_staged"
+_READY, _PUBLISHED, _EMPTIED = "_READY", "_PUBLISHED", "_EMPTIED_"
 
 
 def desk_bucket() -> Column:
@@ -26,9 +28,19 @@ def desk_bucket() -> Column:
     return F.pmod(F.xxhash64("mailbox_id"), F.lit(_DESK_BUCKETS)).cast("int").alias("bucket")
 
 
+def filing_week(time: str) -> Column:
+    """The ``week`` of a time, for tables whose updates cluster in the recent past.
+
+    Mistyped years would each open a folder, so times before 2000 share one week, as do times from
+    2100 on. A null time, which stands for an open end, is filed with the latter.
+    """
+    earliest, latest = F.lit(date(2000, 1, 3)), F.lit(date(2100, 1, 4))
+    return F.greatest(F.least(week_start(time), latest), earliest).alias("week")
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with one folder per day, bucket or batch, and one writing job at a time.
+    """A table with one folder per day, week or bucket, and one writing job at a time.
 
     Writes replace whole partitions and leave all others alone. The number of partitions grows
     with time at most, never with the data; a large one is written by many tasks.
@@ -60,25 +72,35 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any partition has been written."""
-        return bool(self._stored())
+        return bool(self.partitions())
+
+    def partitions(self, holding: int | None = None) -> list[Partition]:
+        """The written partitions in order: all, or those ``holding`` one subpartition."""
+        names = (name for name in self._folder.names() if name.startswith(f"{self.partition}="))
+        if holding is not None:
+            wanted = f"{self.subpartition}={holding}"
+            names = (name for name in names if (self._folder / name / wanted).exists())
+        return sorted(_partition_value(name.partition("=")[2]) for name in names)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` belong to."""
+        return sorted(value for (value,) in rows.select(self.partition).distinct().collect())
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the others. Absent ones are empty."""
-        stored = self._stored(partitions)
+        stored = self.partitions() if partitions is None else self._stored(partitions)
         if not stored:
             return conform_columns(self.spark.range(0).select().limit(0), self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         reader = reader.options(basePath=self.path, **read_options(self.file_format))
-        return conform_columns(reader.load([f"{self.path}/{name}" for name in stored]), self.schema)
-
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` belong to."""
-        return sorted(value for (value,) in rows.select(self.partition).distinct().collect())
+        return conform_columns(reader.load(list(map(self._path_of, stored))), self.schema)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong to, and empty the rest of ``partitions``."""
         self.finish_interrupted()
-        self._replace(rows, partitions)
+        emptied = self._left_empty(rows, partitions)
+        self._write(rows)
+        self._write_empty(emptied)
 
     def update(
         self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]
@@ -87,7 +109,8 @@ class StoredTable:
 
         Replacing a folder is not atomic, and here it may hold the only copy of its rows. The new
         content is therefore staged first, and the next write completes a replacement that was
-        interrupted. ``change`` must be safe to apply twice, as a restarted job will repeat it.
+        interrupted. ``change`` must be safe to apply twice, as a restarted job will repeat it. It
+        may put rows into new partitions, but not into existing ones outside ``partitions``.
         """
         self.finish_interrupted()
         changed = conform_columns(change(self.read(partitions)), self.schema)
@@ -96,16 +119,18 @@ class StoredTable:
             return
         with (self._folder / _STAGING).temporary(_READY) as staged:
             changed.write.parquet(staged.path)
+            for partition in self._left_empty(self._read_staged(staged), partitions):
+                staged.mark(f"{_EMPTIED}{partition}")
             staged.mark(_READY)
-            self._replace(self._read_staged(staged), partitions)
+            self._publish(staged)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
     ) -> None:
         """Replace the stored rows of some keys by ``rows``, keeping all other rows.
 
-        ``replaced`` lists those keys with their partition. It defaults to the keys of ``rows``,
-        and is needed where a key is to be left without any row.
+        A key always lies in the same partition. ``replaced`` lists the keys with their partition.
+        It defaults to those of ``rows``, and is needed where a key is to be left without any row.
         """
         self.finish_interrupted()
         if not self.exists():
@@ -123,30 +148,31 @@ class StoredTable:
         """Publish the staged content of an update that stopped half way. Every write does this."""
         staging = self._folder / _STAGING
         for staged in (staging / name for name in staging.names()):
-            markers = staged.names()
-            if _READY in markers and _PUBLISHED not in markers:
-                self._write(self._read_staged(staged))
+            if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
+                self._publish(staged)
                 staged.mark(_PUBLISHED)
 
     @property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _stored(self, partitions: Collection[Partition] | None = None) -> list[str]:
-        """The names of the partition folders that exist, of all or of the given partitions."""
-        if partitions is None:
-            return [name for name in self._folder.names() if name.startswith(f"{self.partition}=")]
-        wanted = {f"{self.partition}={value}" for value in partitions}
-        return [name for name in self._folder.names() if name in wanted] if wanted else []
-
-    def _replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        emptied = self._stored(partitions)
-        if emptied:
-            emptied = self._stored(set(partitions) - set(self.partitions_of(rows)))
-        self._write(rows)
-        for name in emptied:
-            nothing = conform_columns(rows.limit(0), self.schema).drop(self.partition)
-            self._writer(nothing).save(f"{self.path}/{name}")
+    def _path_of(self, partition: Partition) -> str:
+        return f"{self.path}/{self.partition}={partition}"
+
+    def _stored(self, partitions: Collection[Partition]) -> list[Partition]:
+        return sorted(set(partitions).intersection(self.partitions())) if partitions else []
+
+    def _left_empty(self, rows: DataFrame, partitions: Collection[Partition]) -> set[Partition]:
+        stored = set(self._stored(partitions))
+        return stored.difference(self.partitions_of(rows)) if stored else stored
+
+    def _read_staged(self, staged: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(staged.path)
+
+    def _publish(self, staged: Folder) -> None:
+        self._write(self._read_staged(staged))
+        markers = staged.names(f"{_EMPTIED}*")
+        self._write_empty([_partition_value(name.removeprefix(_EMPTIED)) for name in markers])
 
     def _write(self, rows: DataFrame) -> None:
         # Rebalancing writes one file for a small partition and splits a large one over tasks.
@@ -154,9 +180,15 @@ class StoredTable:
         levels = [name for name in (self.partition, self.subpartition) if name]
         self._writer(balanced).save(self.path, partitionBy=levels, partitionOverwriteMode="dynamic")
 
+    def _write_empty(self, partitions: Collection[Partition]) -> None:
+        """A dynamic overwrite passes over partitions without rows, so these are written singly."""
+        for partition in partitions:
+            self._writer(self.read(()).drop(self.partition)).save(self._path_of(partition))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite")
         return writer.options(**write_options(self.file_format))
 
-    def _read_staged(self, staged: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(staged.path)
+
+def _partition_value(text: str) -> Partition:
+    return int(text) if text.isdigit() else date.fromisoformat(text)

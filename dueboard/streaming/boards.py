@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dueboard.functions.times import parse_day_first
 from dueboard.layout import BACKLOG_MATRIX, BUCKETS, SNAPSHOT, TICKET
-from dueboard.operators.filters import level3_breaches, with_deadline
+from dueboard.operators.filters import level3_breaches, with_deadline, with_valid_time
 from dueboard.operators.ordered import first_rows
 from dueboard.report.counts import counts_in, counts_in_bucket
 from dueboard.rules import REPORT_RULES, ReportRules
 from dueboard.session import materialized
-from dueboard.sinks.tables import StoredTable, desk_bucket
+from dueboard.sinks.tables import StoredTable, desk_bucket, filing_week
 from dueboard.streaming.runner import for_each_batch
 
 _BOARD_LINE = (*SNAPSHOT, "region", "bucket")
@@ -24,7 +23,8 @@ class BreachAlerts:
     """One alert per Level 3 ticket and missed deadline, however long it stays overdue.
 
     The stored table is the only state. An alert shows the earliest breach, so a late, earlier
-    snapshot corrects it and a repeated batch changes nothing.
+    snapshot corrects it and a repeated batch changes nothing. Alerts are filed by the week of
+    their deadline, and only weeks with a new or corrected alert are rewritten.
     """
 
     spark: SparkSession
@@ -40,30 +40,30 @@ class BreachAlerts:
             "region",
             "technician",
             "row_no",
-            desk_bucket(),
+            filing_week("deadline"),
         )
         return for_each_batch(breaches, self._merge, f"{self.path}/alerts_checkpoint", every)
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self._table.read().drop("row_no", "bucket")
+        return self._table.read().drop("row_no", "week")
 
     def _merge(self, breaches: DataFrame, _batch_no: int) -> None:
-        def earliest(alerts: DataFrame) -> DataFrame:
-            order = [F.asc("first_as_of"), F.asc("row_no")]
-            return first_rows(alerts, ["deadline", *TICKET], order)
-
-        with materialized(breaches, self.spark) as new:
-            buckets = self._table.partitions_of(new)
-            self._table.update(buckets, lambda stored: earliest(stored.unionByName(new)))
+        alert, order = ["deadline", *TICKET], ["first_as_of", "row_no"]
+        self._table.finish_interrupted()
+        with materialized(first_rows(breaches, alert, order), self.spark) as seen:
+            stored = self._table.read(self._table.partitions_of(seen))
+            known = stored.select(*alert, F.struct(*order).alias("known"))
+            is_news = F.col("known").isNull() | (F.struct(*order) < F.col("known"))
+            self._table.upsert(seen.join(known, alert, "left").where(is_news), alert)
 
     @property
     def _table(self) -> StoredTable:
         schema = (
             "mailbox_id bigint, ticket_id string, deadline timestamp_ntz, "
-            "first_as_of timestamp_ntz, region string, technician string, row_no bigint, bucket int"
+            "first_as_of timestamp_ntz, region string, technician string, row_no bigint, week date"
         )
-        return StoredTable(self.spark, f"{self.path}/alerts", schema, "bucket")
+        return StoredTable(self.spark, f"{self.path}/alerts", schema, "week")
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,8 @@ class BacklogBoard:
 class FaultArrivals:
     """Newly reported faults per desk in sliding wall-clock windows.
 
-    Every snapshot lists a ticket again, so the stream remembers the faults it has counted.
+    Every snapshot lists a ticket again, so the stream remembers the faults it has counted. Counts
+    are filed by week, and only weeks with a new fault are rewritten.
     """
 
     spark: SparkSession
@@ -125,8 +126,7 @@ class FaultArrivals:
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of archive rows."""
         counts = (
-            rows.select(*TICKET, parse_day_first("reported_at").alias("reported_at"))
-            .dropna()
+            with_valid_time(rows.select(*TICKET, "reported_at").dropna(), "reported_at")
             .dropDuplicates()
             .groupBy("mailbox_id", F.window("reported_at", self.window, self.slide))
             .agg(F.count("*").alias("faults"))
@@ -135,14 +135,14 @@ class FaultArrivals:
                 F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"),
                 "faults",
-                desk_bucket(),
+                filing_week("window.start"),
             )
         )
         return for_each_batch(counts, self._store, f"{self.path}/faults_checkpoint", every)
 
     def read(self) -> DataFrame:
         """The windows that hold any fault so far."""
-        return self._table.read().drop("bucket")
+        return self._table.read().drop("week")
 
     def _store(self, changed: DataFrame, _batch_no: int) -> None:
         with materialized(changed, self.spark) as counts:
@@ -152,9 +152,9 @@ class FaultArrivals:
     def _table(self) -> StoredTable:
         schema = (
             "mailbox_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
-            "faults bigint, bucket int"
+            "faults bigint, week date"
         )
-        return StoredTable(self.spark, f"{self.path}/faults", schema, "bucket")
+        return StoredTable(self.spark, f"{self.path}/faults", schema, "week")
 
 
 def _add_pieces(board: DataFrame, pieces: DataFrame) -> DataFrame:

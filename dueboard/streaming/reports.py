@@ -33,7 +33,7 @@ def incremental_reports(
 
     def rebuild(batch: DataFrame, batch_no: int) -> None:
         received.overwrite(batch.withColumn("batch_no", F.lit(batch_no)))
-        if days := received.partitions_of(received.read().where(F.col("batch_no") == batch_no)):
+        if days := received.partitions(holding=batch_no):
             rebuild_days(received.read(days), store, days, rules)
 
     return for_each_batch(needed, rebuild, f"{store.path}/checkpoint", every)

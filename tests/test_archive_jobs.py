@@ -118,6 +118,24 @@ def test_assignment_history_takes_later_late_and_partial_snapshots(spark, awkwar
     assert data_files(tmp_path) == merged
 
 
+def test_a_later_week_leaves_settled_history_alone(spark, tmp_path):
+    days = [AS_OF + timedelta(days=day) for day in (0, 1, 14)]
+    earlier = archive(spark, snapshot({}, {}), snapshot({"technician": "Crew 2"}, as_of=days[1]))
+    later = archive(spark, snapshot({"ticket_id": "T2"}, as_of=days[2]))
+    history = AssignmentHistory(spark, str(tmp_path))
+    history.merge(earlier)
+    settled = data_files(tmp_path, f"week={AS_OF.date()}")
+    history.merge(later)
+
+    assert data_files(tmp_path, f"week={AS_OF.date()}") == settled
+    assert rows_of(history.read(), "ticket_id", "version_no", "valid_from", "valid_to") == [
+        ("T1", 1, days[0], days[1]),
+        ("T1", 2, days[1], days[2]),
+        ("T2", 1, days[0], days[1]),
+        ("T2", 2, days[2], None),
+    ]
+
+
 def test_row_findings_keep_raw_cells_and_go_once_a_day_is_clean(spark, tmp_path):
     flawed = snapshot({"deadline": "soon"})
     next_day = snapshot({"region": None}, as_of=AS_OF + timedelta(days=1))

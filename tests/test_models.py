@@ -5,10 +5,18 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dueboard.models import breach, classification, clearance_chain, clearance_time, forecast
+from dueboard.models import (
+    breach,
+    classification,
+    clearance_chain,
+    clearance_time,
+    forecast,
+    profiles,
+)
 from dueboard.plans import predictions
 from dueboard.sources.tables import read_archive
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
@@ -151,6 +159,33 @@ def test_models_learn_from_a_single_outcome(spark, stays):
     assert classification.suggest_classification(rows, today).first().suggested == "Fibre"
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
+def test_clusters_explain_much_of_the_spread_between_profiles(spark, request, folder):
+    sql = """
+        SELECT mailbox_id, region, technician, count(*), avg((deadline < as_of)::INT),
+               avg((deadline > as_of AND deadline <= cutoff)::INT), count(group_id) / count(*)
+        FROM ${shared/daily_rows} WHERE level3 AND assigned AND deadline IS NOT NULL
+        GROUP BY mailbox_id, region, technician HAVING count(*) >= 20
+    """
+    data_dir = request.getfixturevalue(folder)
+    found = rows_of(predictions.cluster_technician_profiles(spark, data_dir))
+    assert_same_rows((row[:-1] for row in found), sql_rows(data_dir, sql))
+
+    def spread(rows):
+        return np.var([row[4:7] for row in rows], axis=0).sum() * len(rows)
+
+    clusters = [[row for row in found if row[-1] == number] for number in range(4)]
+    assert sum(map(len, clusters)) == len(found)
+    assert sum(map(spread, clusters)) <= 0.55 * spread(found)
+
+
+@pytest.mark.parametrize(("rows_each", "expected"), [(19, []), (20, [("A", 0), ("B", 0)])])
+def test_clustering_copes_with_no_or_equal_profiles(spark, rows_each, expected):
+    rows = archive(spark, snapshot(*[{"technician": "A"}, {"technician": "B"}] * rows_each))
+    found = profiles.cluster_technician_profiles(rows)
+    assert rows_of(found, "technician", "cluster_no") == expected
+
+
 def test_expected_days_match_value_iteration(spark, awkward_dir):
     sql = """
         SELECT mailbox_id,

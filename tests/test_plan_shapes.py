@@ -48,6 +48,13 @@ def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
 
 
+@pytest.mark.parametrize(
+    "name", ["backlog_matrix", "report_digest", "due_by_today", "overdue_ageing"]
+)
+def test_each_deadline_is_parsed_once(plan_of, name):
+    assert plan_of(name).count("regexp_replace(deadline") == 1
+
+
 def test_counting_never_reads_the_remarks(plan_of):
     assert "last_remark" not in plan_of("report_digest")
 

@@ -16,7 +16,7 @@ from dueboard.sinks.files import write_files
 from dueboard.sinks.progress import Progress, fingerprint_days, in_steps
 from dueboard.sinks.tables import StoredTable
 from tests.support.compare import rows_of
-from tests.support.stops import data_files
+from tests.support.stops import data_files, stopping_after
 from tests.support.tables import table_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -66,6 +66,13 @@ def test_a_partition_lost_while_being_replaced_is_restored(spark, table, monkeyp
     assert rows_of(table.read([MONDAY]), "key", "n") == [("a", 1), ("x", 10)]
 
 
+def test_a_row_that_moves_between_partitions_is_not_doubled_by_a_stop(table):
+    with stopping_after("a table"):
+        table.update([MONDAY, TUESDAY], lambda rows: rows.withColumn("day", F.lit(TUESDAY)))
+    table.finish_interrupted()
+    assert rows_of(table.read(), "key", "day") == [("a", TUESDAY), ("b", TUESDAY), ("c", WEDNESDAY)]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_read_back_without_loss(spark, tmp_path, file_format):
     # Made-up texts that are hard to store in CSV.
@@ -105,7 +112,8 @@ def test_fingerprints_ignore_row_order_but_not_where_nulls_are(spark):
 def test_files_are_replaced_and_nothing_else_is_left(spark, tmp_path):
     folder = tmp_path / "пораки 1"
     for content in (b"first", b"second"):
-        write_files(table_of(spark, relative_path=["desk=1/a b.gz"], content=[content]), str(folder))
+        files = table_of(spark, relative_path=["desk=1/a b.gz"], content=[content])
+        write_files(files, str(folder))
     written = {path.name: path.read_bytes() for path in (folder / "desk=1").iterdir()}
     assert written == {"a b.gz": b"second"}
 

@@ -62,6 +62,16 @@ def test_boards(spark, awkward_dir, landing, out, pieces, stream, job_type, tabl
     assert_matches_statement(job.read(), awkward_dir, statement)
 
 
+def test_a_ticket_that_stays_overdue_rewrites_no_alert(spark, landing, out, stream):
+    alerts, written = BreachAlerts(spark, out), []
+    for day in range(2):
+        land(landing, "ticket_rows", snapshot({}, as_of=AS_OF + timedelta(days=day)))
+        alerts.start(stream("ticket_rows")).awaitTermination()
+        written.append(data_files(out))
+    assert written[0] == written[1]
+    assert rows_of(alerts.read(), "first_as_of") == [(AS_OF,)]
+
+
 def test_a_newer_snapshot_clears_the_board_even_if_nothing_counts(spark, landing, out, stream):
     land(landing, "ticket_rows", snapshot({}) + snapshot({}, mailbox_id=2))
     board = BacklogBoard(spark, out)
