@@ -62,6 +62,26 @@ def kpi_trend(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
     )
 
 
+def report_revisions(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
+    """The key figures that differ between a desk's first and last report of one day.
+
+    Only the last is kept, so this shows what those who read the first mail saw differently.
+    """
+    figures = ["open_count", "due_today_count", "due_soon_count", "group_due_count"]
+    return (
+        summary_kpis(rows, rules=rules)
+        .unpivot(list(SNAPSHOT), figures, "figure", "value")
+        .groupBy("mailbox_id", day_of("as_of").alias("report_date"), "figure")
+        .agg(
+            F.min("as_of").alias("first_as_of"),
+            F.max("as_of").alias("last_as_of"),
+            F.min_by("value", "as_of").alias("first_value"),
+            F.max_by("value", "as_of").alias("last_value"),
+        )
+        .where(F.col("first_value") != F.col("last_value"))
+    )
+
+
 def backlog_cube(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
     """The active rows of all desks per day, over every subset of region, queue and category.
 

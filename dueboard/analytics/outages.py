@@ -14,6 +14,7 @@ from dueboard.operators.filters import (
     with_valid_time,
 )
 from dueboard.operators.intervals import covering_intervals
+from dueboard.operators.joins import join_summary
 from dueboard.rules import REPORT_RULES, ReportRules
 from dueboard.session import materialize
 
@@ -72,15 +73,15 @@ def outage_link_candidates(rows: DataFrame, rules: ReportRules = REPORT_RULES) -
 
     # Most tickets lie outside all outages of their area, which a plain join settles.
     troubled = outages.groupBy(*area).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    nearby = placed.where(is_standalone() & is_active(rules)).join(troubled, area)
+    nearby = join_summary(placed.where(is_standalone() & is_active(rules)), troubled, area)
     suspects = (
         with_valid_time(nearby, "reported_at")
         .where(F.col("reported_at").between(F.col("start"), F.col("end")))
         .select(*area, F.col("reported_at").alias("at"), "row_no", "ticket_id")
     )
     tickets = materialize(suspects, "outage-suspects")
-    covered = covering_intervals(tickets.select(*area, "at").distinct(), outages, area)
-    return tickets.join(covered, [*area, "at"]).select(
+    covered = covering_intervals(tickets, outages, area)
+    return join_summary(tickets, covered, [*area, "at"]).select(
         *SNAPSHOT,
         "row_no",
         "ticket_id",
@@ -100,7 +101,7 @@ def outage_families(rows: DataFrame) -> DataFrame:
     hits = materialize(hits, "outage-lines")
     line = ["mailbox_id", "line_id"]
     owners = hits.dropna().groupBy(*line).agg(F.min("group_id").alias("owner"))
-    edges = hits.join(owners, line).select(
+    edges = join_summary(hits, owners, line).select(
         "mailbox_id", F.col("group_id").alias("node"), F.col("owner").alias("other")
     )
     roots = connected_components(edges, ["mailbox_id"]).withColumnRenamed("node", "group_id")
@@ -117,6 +118,6 @@ def outage_families(rows: DataFrame) -> DataFrame:
         F.count("*").alias("family_outages"),
         F.coalesce(F.sum("count"), F.lit(0)).alias("family_lines"),
     )
-    return members.join(sizes, family).select(
+    return join_summary(members, sizes, family).select(
         *OUTAGE, "family_id", "family_outages", "family_lines"
     )

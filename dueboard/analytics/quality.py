@@ -15,6 +15,7 @@ from dueboard.functions.times import day_of, parse_day_first, seconds_between
 from dueboard.layout import EXPORT_COLUMNS, SNAPSHOT
 from dueboard.operators.filters import is_level3, is_standalone, with_deadline
 from dueboard.operators.shaping import append_rows
+from dueboard.operators.snapshots import snapshot_calendar
 from dueboard.rules import REPORT_RULES, ReportRules
 
 LABEL_COLUMNS = ("region", "technician", "classification", "queue", "order_status")
@@ -147,6 +148,31 @@ def missing_report_days(rows: DataFrame, mailboxes: DataFrame) -> DataFrame:
     )
 
 
+def cut_off_exports(rows: DataFrame, min_share: float = 0.2, min_tickets: int = 3) -> DataFrame:
+    """Snapshots that look incomplete, so that their report understated the backlog.
+
+    A ticket listed in both neighbouring snapshots is ``expected`` in the one between. A real fall
+    of the backlog does not count, since cleared tickets do not come back.
+    """
+    views = {"before": "next_as_of", "here": "as_of", "after": "previous_as_of"}
+    roles = (
+        F.struct(F.col(judged).alias("judged"), F.lit(role).alias("role"))
+        for role, judged in views.items()
+    )
+    calendar = snapshot_calendar(rows).select(*SNAPSHOT, F.inline(F.array(*roles))).dropna()
+    return (
+        rows.where(F.col("ticket_id").isNotNull())
+        .join(calendar, list(SNAPSHOT))
+        .groupBy("mailbox_id", F.col("judged").alias("as_of"), "ticket_id")
+        .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in views))
+        .where(F.col("before") & F.col("after"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.count("*").alias("expected"), F.count_if(~F.col("here")).alias("missing"))
+        .withColumn("missing_share", F.col("missing") / F.col("expected"))
+        .where((F.col("missing") >= min_tickets) & (F.col("missing_share") >= min_share))
+    )
+
+
 def late_landing_audit(rows: DataFrame) -> DataFrame:
     """How late each snapshot landed, and how many of its rows came after a newer snapshot's."""
     pieces = rows.where(all_known(*SNAPSHOT)).groupBy(*SNAPSHOT, "landed_at").count()

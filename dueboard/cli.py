@@ -60,12 +60,14 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
 
 def bundle(spark: SparkSession, args: Namespace) -> None:
     """Store one report for every saved workbook."""
-    build_report_bundles(_workbooks(spark, args), args.out, _report_rules(args))
+    store = build_report_bundles(_workbooks(spark, args), args.out, _report_rules(args))
+    if args.xlsx:
+        handouts.write_workbooks(store.read(), f"{args.out}/file_workbooks")
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored daily reports up to date with the archive."""
-    rows, store = read_archive(spark, args.data), _daily_reports(spark, args)
+    rows, store = _archive(spark, args), _daily_reports(spark, args)
     built = backfill_reports(rows, store, args.first, args.last, _report_rules(args), args.force)
     print(f"Built the reports of {len(built)} dates")
 
@@ -79,7 +81,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the daily reports as XLSX workbooks, or their data sheets as CSV and JSON."""
     write = handouts.export_data_sheets if args.text else handouts.export_workbooks
-    write(read_archive(spark, args.data), args.out, _report_rules(args))
+    write(_archive(spark, args), args.out, _report_rules(args))
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -91,14 +93,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def track(spark: SparkSession, args: Namespace) -> None:
     """Update the current state and the assignment history of all tickets."""
-    rows = read_archive(spark, args.data)
+    rows = _archive(spark, args)
     TicketState(spark, args.out).catch_up(rows)
     AssignmentHistory(spark, args.out).merge(rows)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Record flawed rows, unreadable pages, deviating workbooks and unresolved aliases."""
-    findings.record_flawed_rows(read_archive(spark, args.data), args.out, _report_rules(args))
+    findings.record_flawed_rows(_archive(spark, args), args.out, _report_rules(args))
     pages = read_tables(spark, args.data, "message_pages", "attachment_pages")
     findings.quarantine_mail_pages(*pages, args.out)
     resolved = resolve_recipients(*read_tables(spark, args.data, "subscriptions", "mailboxes"))
@@ -151,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = command.__doc__
         options = commands.add_parser(command.__name__, help=summary, description=summary)
         options.set_defaults(run=command)
-        options.add_argument("--data", required=True, help="folder of the input tables")
+        options.add_argument("--data", default=".", help="folder of the input tables")
         options.add_argument("--out", required=command is not query, help="output folder")
         if command in (cycle, bundle, backfill, export, validate, stream):
             _add_rules(options, ReportRules)
@@ -159,6 +161,8 @@ def _parser() -> argparse.ArgumentParser:
             _add_rules(options, MailRules)
         if command in (bundle, merge, validate):
             options.add_argument("--files", help="folder of XLSX files, in place of the table")
+        if command in (backfill, export, track, validate):
+            options.add_argument("--archive", help="output of merge, in place of ticket_rows")
         return options
 
     add(query).add_argument("name", choices=all_queries(), metavar="NAME")
@@ -169,7 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--force", action="store_true", help="also rebuild finished dates")
     add(publish).add_argument("--day", type=date.fromisoformat, nargs="+", help="default: all")
     add(export).add_argument("--text", action="store_true", help="write CSV and JSON")
-    for command in (fetch, bundle, merge, track, validate):
+    add(bundle).add_argument("--xlsx", action="store_true", help="also write report workbooks")
+    for command in (fetch, merge, track, validate):
         add(command)
     live = add(stream)
     live.add_argument("name", choices=STREAMS)
@@ -203,6 +208,12 @@ def _daily_reports(spark: SparkSession, args: Namespace) -> ReportStore:
     return ReportStore(spark, f"{args.out}/daily_reports")
 
 
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.archive:
+        return TicketArchive(spark, args.archive).rows.read()
+    return read_archive(spark, args.data)
+
+
 def _workbooks(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.files:
         return workbook_folder(spark, args.files)

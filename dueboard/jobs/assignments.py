@@ -63,9 +63,10 @@ class AssignmentHistory:
         weeks = self._versions.partitions()
         settled = self._versions.read([week for week in weeks if week < first_week])
         numbers = settled.groupBy(*TICKET).agg(F.max("version_no").alias("settled"))
+        recent = rows.where(filing_week("as_of") >= first_week)
 
         def continued(stored: DataFrame) -> DataFrame:
-            pieces = append_rows([_cut_back(stored, due), _single_sightings(rows, due)])
+            pieces = append_rows([_cut_back(stored, due), _single_sightings(recent, due)])
             versions = _join_runs(pieces).join(numbers, list(TICKET), "left")
             numbered = versions.withColumn("version_no", row_total(["settled", "run"]))
             return numbered.select("*", filing_week("valid_to"))
@@ -103,7 +104,8 @@ class AssignmentHistory:
 def _single_sightings(rows: DataFrame, due: DataFrame) -> DataFrame:
     """Each sighting in the snapshots that are due, as a version of its own."""
     return (
-        sightings(rows.join(due, list(SNAPSHOT)), *ASSIGNMENT, "next_as_of", "snapshot_no")
+        sightings(rows, *ASSIGNMENT)
+        .join(due, list(SNAPSHOT))
         .withColumnsRenamed({"as_of": "valid_from", "next_as_of": "valid_to"})
         .withColumn("sightings", F.lit(1))
     )

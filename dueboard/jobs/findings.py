@@ -16,7 +16,8 @@ from dueboard.sources.workbooks import DRIFTED, UNUSABLE
 def record_flawed_rows(rows: DataFrame, path: str, rules: ReportRules = REPORT_RULES) -> DataFrame:
     """Store the flawed archive rows, with raw cells and reasons, in ``row_findings``."""
     day = day_of("as_of").alias("snapshot_date")
-    return _record(flawed_rows(rows, rules), rows, day, f"{path}/row_findings")
+    flawed = flawed_rows(rows.drop("snapshot_date"), rules)
+    return _record(flawed, rows, day, f"{path}/row_findings")
 
 
 def quarantine_mail_pages(

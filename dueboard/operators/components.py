@@ -1,15 +1,17 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-edges never grows, and the number of passes is logarithmic in the length of the longest chain.
+edges never grows, and a chain of n nodes takes about log n passes.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dueboard.session import materialize
+from dueboard.operators.joins import join_summary
+from dueboard.session import materialize, materialized
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -25,10 +27,12 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     downward = edges.where(F.col("node") != F.col("other")).select(
         *scope, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    links = materialize(downward.distinct(), "links")
-    while not _are_stars(links, scope):
-        links = materialize(_small_star(_large_star(links, scope), scope), "links")
-    return links.withColumnRenamed("other", "component")
+    with ExitStack() as passes:
+        links = passes.enter_context(materialized(downward.distinct()))
+        while not _are_stars(links, scope):
+            shortened = _small_star(_large_star(links, scope), scope)
+            links = passes.enter_context(materialized(shortened))
+        return materialize(links.withColumnRenamed("other", "component"), "components")
 
 
 def _both_ways(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -44,14 +48,14 @@ def _least_neighbours(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move each link on from its lower end to that end's least neighbour."""
     onward = _least_neighbours(links, scope).withColumnRenamed("node", "other")
-    return links.join(onward, [*scope, "other"], "left").select(
+    return join_summary(links, onward, [*scope, "other"], "left").select(
         *scope, "node", F.coalesce("least", "other").alias("other")
     )
 
 
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node and its lower neighbours to the least of these."""
-    joined = links.join(_least_neighbours(links, scope), [*scope, "node"])
+    joined = join_summary(links, _least_neighbours(links, scope), [*scope, "node"])
     upper = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return joined.select(*scope, upper.alias("node"), F.col("least").alias("other")).distinct()
 

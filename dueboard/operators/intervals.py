@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from dueboard.operators.shaping import append_rows
 
-_OPENS, _POINT, _CLOSES = range(3)
-
 
 def covering_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the intervals that contain each point, and pick the one of least ``preference``.
@@ -19,20 +17,21 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[s
     the few blocks it lies in, so the work is ``n log n`` however much the intervals overlap.
 
     Args:
-        points: The non-null ``keys`` and ``at``, without repeats.
+        points: The non-null ``keys`` and ``at``.
         intervals: The ``keys``, inclusive ``start`` and ``end``, and a ``preference`` that is
             unique within a group.
         keys: The columns of a group.
 
     Returns:
-        ``keys``, ``at``, ``intervals`` and ``preference`` for the points inside any interval.
+        ``keys``, ``at``, ``intervals`` and ``preference`` for each distinct point inside any.
     """
-    events = _numbered_events(points, intervals, keys)
-    is_point = F.col("kind") == _POINT
+    places = _number_places(points, intervals, keys)
+    before = F.col("passed") - F.col("is_point")
+    starts = places.select(*keys, F.col("at").alias("start"), before.alias("first"))
+    ends = places.select(*keys, F.col("at").alias("end"), F.col("passed").alias("stop"))
     spans = (
-        events.where(~is_point)
-        .groupBy(*keys, "preference")
-        .agg(F.min("passed").alias("first"), F.max("passed").alias("stop"))
+        intervals.join(starts, [*keys, "start"])
+        .join(ends, [*keys, "end"])
         .where(F.col("first") < F.col("stop"))
     )
     blocks = (
@@ -41,7 +40,7 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[s
         .agg(F.count("*").alias("intervals"), F.min("preference").alias("preference"))
     )
     lookups = (
-        events.where(is_point)
+        places.where(F.col("is_point") == 1)
         .select(*keys, "at", "passed", _levels_up_to(F.col("points")).alias("level"))
         .withColumn("block", F.expr("shiftright(passed - 1, level)"))
     )
@@ -52,23 +51,18 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[s
     )
 
 
-def _numbered_events(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Points and interval ends, with the ``points`` of their group and those ``passed`` so far."""
-    ends = F.array(
-        F.struct(F.col("start").alias("at"), F.lit(_OPENS).alias("kind")),
-        F.struct(F.col("end").alias("at"), F.lit(_CLOSES).alias("kind")),
-    )
-    events = append_rows(
-        [
-            intervals.select(*keys, "preference", F.inline(ends)),
-            points.select(*keys, "at", F.lit(_POINT).alias("kind")),
-        ]
-    )
-    ordered = Window.partitionBy(*keys).orderBy("at", "kind")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _number_places(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct points and interval ends, with the group's ``points`` and those ``passed``."""
+    ends = intervals.select(*keys, F.explode(F.array("start", "end")).alias("at"))
+    ordered = Window.partitionBy(*keys).orderBy("at")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.count_if(F.col("kind") == _POINT)
-    return events.withColumns({"passed": count.over(so_far), "points": count.over(whole)})
+    count = F.sum("is_point")
+    return (
+        append_rows([ends, points.select(*keys, "at", F.lit(1).alias("is_point"))])
+        .groupBy(*keys, "at")
+        .agg(F.coalesce(F.max("is_point"), F.lit(0)).alias("is_point"))
+        .withColumns({"passed": count.over(ordered), "points": count.over(whole)})
+    )
 
 
 def _aligned_blocks(spans: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def read_report_table(
     spark: SparkSession, data_dir: str, table: ReportTable = OVERDUE_TODAY
 ) -> DataFrame:
     """Store one report table for all days, then look up the last day's."""
-    store = _daily_reports(spark, data_dir, (table,))
+    store = _stored_reports(spark, data_dir, (table,))
     found = store.read_table(table.name, store.days()[-1:])
     order, *others = table.stored_columns
     return found.select("mailbox_id", "report_date", order, "as_of", *others)
@@ -81,7 +81,7 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily reports and queue their mail; what each envelope says."""
-    outbox = Outbox(_daily_reports(spark, data_dir))
+    outbox = Outbox(_stored_reports(spark, data_dir))
     outbox.publish_days(mailing_lists(*read_tables(spark, data_dir, "subscriptions", "mailboxes")))
     return outbox.status().drop("as_of")
 
@@ -131,7 +131,7 @@ def ticket_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
-def _daily_reports(
+def _stored_reports(
     spark: SparkSession, data_dir: str, tables: tuple[ReportTable, ...] = REPORT_TABLES
 ) -> ReportStore:
     store = ReportStore(spark, scratch_folder(spark, "reports"), tables=tables)

@@ -41,6 +41,11 @@ def missing_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_report_days(read_archive(spark, data_dir), mailboxes)
 
 
+def cut_off_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports that lack many of the tickets listed just before and just after them."""
+    return quality.cut_off_exports(read_archive(spark, data_dir))
+
+
 def late_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, and how far out of order, each snapshot was stored."""
     return quality.late_landing_audit(read_archive(spark, data_dir))

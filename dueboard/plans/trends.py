@@ -12,6 +12,11 @@ def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.kpi_trend(read_archive(spark, data_dir))
 
 
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that a second run on the same day changed."""
+    return backlog.report_revisions(read_archive(spark, data_dir))
+
+
 def backlog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily backlog of all desks, totalled every way by region, queue and category."""
     return backlog.backlog_cube(read_archive(spark, data_dir))

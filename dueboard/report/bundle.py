@@ -1,16 +1,19 @@
 """The seven tables of any number of reports, handled as one value."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dueboard.layout import ACTIVE_TICKETS, ALL_TICKETS, SNAPSHOT, SUMMARY, ReportTable
+from dueboard.operators.snapshots import keep_daily, superseded_snapshots
 from dueboard.report.counts import stacked_report_rows
 from dueboard.report.summary import summary_kpis, summary_table
 from dueboard.report.tickets import active_tickets, all_tickets
 from dueboard.rules import REPORT_RULES, ReportRules
+from dueboard.session import cached
 
 
 @dataclass(frozen=True)
@@ -69,3 +72,15 @@ def build_reports(
         summary=summary_table(summary_kpis(rows, by, rules), by),
         counts=stacked_report_rows(rows, by, rules),
     )
+
+
+@contextmanager
+def daily_reports(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> Iterator[ReportBundle]:
+    """The reports of each desk's latest snapshot of each day, for use in a ``with`` block.
+
+    Superseded snapshots are dropped from the finished tables and not from ``rows``, so that the
+    counts are aggregated before any join.
+    """
+    with cached(superseded_snapshots(rows)) as superseded:
+        reports = build_reports(rows, rules=rules)
+        yield reports.transform(lambda table: keep_daily(table, superseded))

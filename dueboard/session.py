@@ -87,6 +87,9 @@ def materialized(df: DataFrame, reader: SparkSession | None = None) -> Iterator[
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` once for the actions in a ``with`` block. Lost blocks are recomputed."""
+    if df.is_cached:
+        yield df
+        return
     df.persist()
     try:
         df.count()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dueboard.folders import Folder
 from dueboard.functions.times import week_start
+from dueboard.operators.joins import join_summary
 from dueboard.operators.shaping import conform_columns
 from dueboard.sinks.formats import read_options, write_options
 
@@ -141,7 +142,7 @@ class StoredTable:
         new = conform_columns(rows, self.schema)
         self.update(
             self.partitions_of(replaced),
-            lambda stored: stored.join(gone, list(key), "left_anti").unionByName(new),
+            lambda stored: join_summary(stored, gone, key, "left_anti").unionByName(new),
         )
 
     def finish_interrupted(self) -> None:

@@ -48,7 +48,8 @@ def stream_table(
 
     A batch takes ``files_per_batch`` files, or by default up to 64 GB of them.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that was written over a week before it was moved here.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "3650d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -30,7 +30,7 @@ _MISSING = re.compile(r"|#?N/?A|#N/A N/A|-?1\.#(IND|QNAN)|-?(NaN|nan)|<NA>|NULL|
 
 
 class Markup(str):
-    """Everything of a cell after its reference, such as ``t="e"><v>#REF!</v>``."""
+    """Everything of a cell after its address, such as ``t="e"><v>#REF!</v>``."""
 
 
 def build_workbook(

@@ -57,9 +57,7 @@ def test_list_gives_one_line_per_query(capsys):
         ("query summary_table", "", 5),
         ("cycle --message-limit 0", "run_reports/outbox", 1),
         ("fetch --spreadsheet-suffixes .XLSX", "daily_exports", 1),
-        ("merge", "archive", 3),
         ("track", "assignments", 2),
-        ("validate", "row_findings", 1),
         ("stream faults", "faults", 4),
         ("stream workbooks", "ingested_tickets", 1),
     ],
@@ -81,6 +79,17 @@ def test_backfill_under_other_rules_then_publish_and_export(spark, command):
 def test_bundle_reads_a_folder_of_files(spark, command, tmp_path):
     (tmp_path / "saved").mkdir()
     (tmp_path / "saved" / "today.xlsx").write_bytes(EXPORT)
-    out = command(f"bundle --files {tmp_path / 'saved'}")
+    out = command(f"bundle --xlsx --files {tmp_path / 'saved'}")
     tickets = spark.read.parquet(str(out / "file_reports/all_tickets"))
     assert rows_of(tickets, "ticket_id") == [("T9",)]
+    assert len(list(out.glob("file_workbooks/file_id=*/mailbox_id=0/Lista*.xlsx"))) == 1
+
+
+def test_jobs_can_read_the_merged_archive(spark, command):
+    out = command("merge")
+    command(f"validate --archive {out}")
+    command(f"backfill --archive {out} --first 2024-01-16")
+    flawed = spark.read.parquet(str(out / "row_findings"))
+    assert rows_of(flawed, "ticket_id") == [("T2",), ("T9",)]
+    reported = spark.read.parquet(str(out / "daily_reports/all_tickets"))
+    assert rows_of(reported, "ticket_id") == [("T9",)]

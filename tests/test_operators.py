@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dueboard.operators.components import connected_components
 from dueboard.operators.html import HtmlStyle, html_table
 from dueboard.operators.intervals import covering_intervals
+from dueboard.operators.joins import join_summary
 from dueboard.operators.ordered import first_rows, rank_in_blocks, sum_in_range
 from dueboard.operators.runs import label_runs
 from dueboard.operators.shaping import (
@@ -117,6 +118,18 @@ def test_first_rows_of_each_group(spark):
     assert rows_of(first_rows(values, ["key"], [F.desc("value")], 2)) == [(1, 6), (1, 7), (2, 1)]
 
 
+def test_the_hot_key_of_a_join_with_a_summary_is_split(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(200_000, numPartitions=10).withColumn("key", F.least("id", F.lit(20_000)))
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert len(tasks) == 200_000
+    assert tasks.value_counts().max() < 50_000
+
+
 def test_range_sums_match_brute_force(spark):
     random = Random(1)
     points = [(at, random.randrange(5)) for at in random.sample(range(80), 40)]
