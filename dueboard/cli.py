@@ -119,7 +119,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if args.name == "reports":
         job = incremental_reports(source("ticket_rows"), _daily_reports(spark, args), rules, every)
     elif args.name == "workbooks":
-        job = WorkbookIngest(spark, out).start(source("workbook_files"), every)
+        job = WorkbookIngest(spark, out).start(_workbooks(spark, args, streaming=True), every)
     elif args.name == "arrivals":
         pages = source("message_pages"), source("attachment_pages")
         mailboxes = read_table(spark, args.data, "mailboxes")
@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
             _add_rules(options, ReportRules)
         if command in (cycle, fetch, stream):
             _add_rules(options, MailRules)
-        if command in (bundle, merge, validate):
+        if command in (bundle, merge, validate, stream):
             options.add_argument("--files", help="folder of XLSX files, in place of the table")
         if command in (backfill, export, track, validate):
             options.add_argument("--archive", help="output of merge, in place of ticket_rows")
@@ -214,7 +214,7 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_archive(spark, args.data)
 
 
-def _workbooks(spark: SparkSession, args: Namespace) -> DataFrame:
+def _workbooks(spark: SparkSession, args: Namespace, streaming: bool = False) -> DataFrame:
     if args.files:
-        return workbook_folder(spark, args.files)
-    return read_table(spark, args.data, "workbook_files")
+        return workbook_folder(spark, args.files, streaming)
+    return (stream_table if streaming else read_table)(spark, args.data, "workbook_files")

@@ -12,6 +12,7 @@ from dueboard.functions.columns import ColumnOrName, as_column
 from dueboard.functions.times import day_of, hours
 from dueboard.rules import REPORT_RULES, ReportRules
 
+# The texts of the report's status column.
 SLA_STATUSES = ("unknown", "overdue", "will be overdue tomorrow at 4", "not overdue")
 
 

@@ -59,9 +59,12 @@ class TicketState:
         return tickets.select(*TICKET, "first_seen", "last_seen", *_CURRENT, is_open)
 
     def _merge_tickets(self, rows: DataFrame) -> None:
-        seen = rows.withColumns({"first_seen": F.col("as_of"), "last_seen": F.col("as_of")})
+        batch = with_deadline(_condense(rows.withColumn("first_seen", F.col("as_of"))))
         self._tickets.finish_interrupted()
-        with materialized(with_deadline(_condense(seen))) as landed:
+        if not self._tickets.exists():
+            self._tickets.overwrite(batch)
+            return
+        with materialized(batch) as landed:
             known = self._tickets.read().join(landed, list(TICKET), "left_semi")
             weeks = self._tickets.partitions_of(append_rows([known, landed]))
             self._tickets.update(weeks, lambda stored: _condense(append_rows([stored, landed])))
@@ -84,8 +87,11 @@ class TicketState:
 
 
 def _condense(records: DataFrame) -> DataFrame:
-    """One record per ticket: its earliest ``first_seen`` and the values of its last sighting."""
+    """From archive rows or earlier records, one record per ticket with its last sighting."""
     first_seen = F.min("first_seen").alias("first_seen")
-    last = latest_sighting("last_seen", "row_no", *_CURRENT).alias("last")
-    merged = per_ticket(records.withColumn("as_of", F.col("last_seen")), first_seen, last)
-    return merged.select(*TICKET, "first_seen", "last.*", filing_week("last.last_seen"))
+    last = latest_sighting("row_no", *_CURRENT).alias("last")
+    return (
+        per_ticket(records.withColumnRenamed("last_seen", "as_of"), first_seen, last)
+        .select(*TICKET, "first_seen", "last.*", filing_week("last.as_of"))
+        .withColumnRenamed("as_of", "last_seen")
+    )

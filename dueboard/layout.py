@@ -45,6 +45,7 @@ DETAIL, SUBTOTAL, GRAND = "detail", "subtotal", "grand"
 SUBTOTAL_SUFFIX = " - Вкупно"
 GRAND_LABEL = "ВКУПНО"
 
+# What a report's subject and file name start with; its date follows.
 REPORT_NAME_PREFIX = "Lista na precki - TT "
 
 # Column headers as recipients see them, in the workbook and in the mail.
@@ -65,10 +66,7 @@ SUMMARY_LABELS = {
     "due_today_count": "Вкупно пречки чиј рок е пробиен денес",
     "due_soon_count": "Вкупно пречки чиј рок ќе биде пробиен утре во 16 часот",
     "group_due_count": "Вкупно групни пречки чиј рок ќе биде пробиен утре во 16 часот",
-    "standalone_share": (
-        "Процент на единечни пречки кои не се поврзани со групен прекин "
-        "од вкупниот број на пречки чиј рок ќе биде пробиен утре во 16 часот"
-    ),
+    "standalone_share": "Процент на единечни пречки кои не се поврзани со групен прекин од вкупниот број на пречки чиј рок ќе биде пробиен утре во 16 часот",
 }
 
 
@@ -113,6 +111,7 @@ class ReportTable:
 
 _TICKET_SHEET = (*TICKET_COLUMNS, "sla_status")
 
+# The report's tables and the sheet names that recipients know them by.
 ALL_TICKETS = ReportTable("all_tickets", "Pomoshen", _TICKET_SHEET, "row_no", hidden=True)
 SUMMARY = ReportTable("summary_table", "Summery", ("label", "value"))
 BACKLOG_MATRIX = ReportTable(
@@ -140,3 +139,11 @@ REPORT_TABLES = (
 COUNT_TABLES = tuple(table for table in REPORT_TABLES if table.measures)
 REGION_TABLES = tuple(table for table in REPORT_TABLES if table.has_subtotals)
 MAILED_TABLES = (BACKLOG_MATRIX, GROUP_OUTAGES, QUEUE_BREAKDOWN)
+
+
+def report_table(name: str, among: tuple[ReportTable, ...] = REPORT_TABLES) -> ReportTable:
+    """The table of that name. An unknown name is an error."""
+    known = {table.name: table for table in among}
+    if name not in known:
+        raise ValueError(f"Unknown report table {name!r}; choose from {', '.join(known)}")
+    return known[name]

@@ -1,7 +1,7 @@
-"""Categorical features and the fitting step that the linear models share."""
+"""Features and fitting steps that the models share."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
@@ -23,6 +23,17 @@ def age_band(as_of: ColumnOrName) -> Column:
     return F.least(F.floor(F.log2(F.greatest(age + 1, F.lit(0.5)))), F.lit(10))
 
 
+@contextmanager
+def training_set(examples: DataFrame) -> Iterator[DataFrame]:
+    """The examples in as few partitions as their number needs, and in a fixed order.
+
+    The same examples then give the same model, however the archive's files are laid out.
+    """
+    with cached(examples):
+        tasks = examples.count() // _EXAMPLES_PER_TASK + 1
+        yield examples.repartition(tasks, *examples.columns).sortWithinPartitions(examples.columns)
+
+
 def fit_on_categories(
     examples: DataFrame, features: Sequence[str], estimator: Estimator
 ) -> PipelineModel | None:
@@ -37,6 +48,5 @@ def fit_on_categories(
         numFeatures=_HASHED_FEATURES,
         outputCol="features",
     )
-    with cached(examples) as training:
-        tasks = math.ceil(training.count() / _EXAMPLES_PER_TASK)
-        return Pipeline(stages=[hasher, estimator]).fit(training.coalesce(tasks)) if tasks else None
+    with training_set(examples) as training:
+        return None if training.isEmpty() else Pipeline(stages=[hasher, estimator]).fit(training)

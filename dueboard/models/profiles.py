@@ -9,6 +9,7 @@ from dueboard.analytics.technicians import TECHNICIAN
 from dueboard.functions.columns import all_known
 from dueboard.functions.deadlines import deadline_bucket
 from dueboard.layout import SNAPSHOT
+from dueboard.models.features import training_set
 from dueboard.operators.filters import is_level3, is_standalone, with_valid_time
 from dueboard.operators.snapshots import keep_daily, superseded_snapshots
 from dueboard.rules import REPORT_RULES, ReportRules
@@ -47,6 +48,8 @@ def cluster_technician_profiles(
     profiles = materialize(technician_profiles(rows, rules), "profiles")
     if len(profiles.select(*SHARES).distinct().take(2)) < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=clusters, predictionCol="cluster_no", tol=1e-3, seed=1).fit(points)
-    return model.transform(points).drop("features")
+    features = array_to_vector(F.array(*SHARES)).alias("features")
+    estimator = KMeans(k=clusters, predictionCol="cluster_no", tol=1e-3, seed=1)
+    with training_set(profiles.select(*SHARES)) as points:
+        model = estimator.fit(points.select(features))
+    return model.transform(profiles.select("*", features)).drop("features")

@@ -16,12 +16,12 @@ from dueboard.jobs.publish import Outbox
 from dueboard.jobs.ticket_state import TicketState
 from dueboard.layout import (
     GROUP_OUTAGES,
-    OVERDUE_TODAY,
     QUEUE_BREAKDOWN,
     REPORT_TABLES,
     SNAPSHOT,
     SUMMARY,
     ReportTable,
+    report_table,
 )
 from dueboard.operators.shaping import append_rows
 from dueboard.report import digest
@@ -60,12 +60,11 @@ def backfill_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.overview()
 
 
-def read_report_table(
-    spark: SparkSession, data_dir: str, table: ReportTable = OVERDUE_TODAY
-) -> DataFrame:
+def read_report_table(spark: SparkSession, data_dir: str, name: str = "overdue_today") -> DataFrame:
     """Store one report table for all days, then look up the last day's."""
+    table = report_table(name)
     store = _stored_reports(spark, data_dir, (table,))
-    found = store.read_table(table.name, store.days()[-1:])
+    found = store.read_table(name, store.days()[-1:])
     order, *others = table.stored_columns
     return found.select("mailbox_id", "report_date", order, "as_of", *others)
 

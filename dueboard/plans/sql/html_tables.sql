@@ -12,8 +12,7 @@ WITH headers(table_name, texts) AS (
     FROM ${stacked_report_rows}
 )
 SELECT mailbox_id, as_of, table_name, count(*) AS row_count,
-       '<table style="font-family: Aptos Narrow, Aptos, Calibri, Arial, sans-serif; '
-       || 'font-size:10pt; border-collapse:collapse;" border="1"><tr>'
+       '<table style="font-family: Aptos Narrow, Aptos, Calibri, Arial, sans-serif; font-size:10pt; border-collapse:collapse;" border="1"><tr>'
        || array_to_string(['<th style="padding:4px;">' || text || '</th>' FOR text IN texts], '')
        || '</tr>'
        || string_agg('<tr>' || array_to_string(cells, '') || '</tr>', '' ORDER BY report_row)

@@ -24,7 +24,6 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split the join partitions of a very large desk even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Workbooks are many and small; at the default cost of 4 MB a task would open only 32.
     "spark.sql.files.openCostInBytes": "256k",
     # One run of a job generates more classes than the default cache holds.
@@ -44,6 +43,22 @@ def build_session(
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which ``spark.checkpoint.dir`` names.
 
@@ -53,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dueboard-"))
     return context.getCheckpointDir()
@@ -90,7 +105,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if df.is_cached:
         yield df
         return
-    df.persist()
+    # Without this, adaptive execution could not merge the small partitions of a cached plan.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with settings_applied(df.sparkSession, adaptive):
+        df.persist()
     try:
         df.count()
         yield df
@@ -106,9 +124,13 @@ def run_together(spark: SparkSession, action: Callable[[T], R], items: Iterable[
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for work whose cost is CPU, which adaptive execution would merge by bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """Partitions for work that adaptive execution cannot size: Python tasks and stream state.
+
+    A cluster may still grow, so its shuffle setting is trusted. One machine will not.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(wanted, 2 * cores) if _is_local(spark) else wanted
 
 
 def ship_with_tasks(module: ModuleType) -> None:
@@ -119,6 +141,10 @@ def ship_with_tasks(module: ModuleType) -> None:
     cloudpickle.register_pickle_by_value(module)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def _through_files(df: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     df.write.parquet(path)
     return reader.read.schema(df.schema).parquet(path)

@@ -87,6 +87,10 @@ class StoredTable:
         """The partitions that ``rows`` belong to."""
         return sorted(value for (value,) in rows.select(self.partition).distinct().collect())
 
+    def folder_of(self, partition: Partition) -> Folder:
+        """The folder of one partition."""
+        return self._folder / f"{self.partition}={partition}"
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the others. Absent ones are empty."""
         stored = self.partitions() if partitions is None else self._stored(partitions)
@@ -94,7 +98,8 @@ class StoredTable:
             return conform_columns(self.spark.range(0).select().limit(0), self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         reader = reader.options(basePath=self.path, **read_options(self.file_format))
-        return conform_columns(reader.load(list(map(self._path_of, stored))), self.schema)
+        paths = [self.folder_of(partition).path for partition in stored]
+        return conform_columns(reader.load(paths), self.schema)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong to, and empty the rest of ``partitions``."""
@@ -157,9 +162,6 @@ class StoredTable:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _path_of(self, partition: Partition) -> str:
-        return f"{self.path}/{self.partition}={partition}"
-
     def _stored(self, partitions: Collection[Partition]) -> list[Partition]:
         return sorted(set(partitions).intersection(self.partitions())) if partitions else []
 
@@ -184,7 +186,7 @@ class StoredTable:
     def _write_empty(self, partitions: Collection[Partition]) -> None:
         """A dynamic overwrite passes over partitions without rows, so these are written singly."""
         for partition in partitions:
-            self._writer(self.read(()).drop(self.partition)).save(self._path_of(partition))
+            self._writer(self.read(()).drop(self.partition)).save(self.folder_of(partition).path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).mode("overwrite")

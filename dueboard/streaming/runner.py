@@ -1,12 +1,18 @@
 """Starting streams with the settings that all of them share."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from dueboard.session import settings_applied, task_count
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(
@@ -14,17 +20,14 @@ def start_stream(
 ) -> StreamingQuery:
     """Start a stream that ends once it has caught up, or looks for input ``every`` interval.
 
-    Without watermarks no state ever expires, so it is kept on disk and not on the heap. The
-    number of state partitions is fixed for the life of a checkpoint and adaptive execution cannot
-    merge them, so it follows the size of the cluster. The session's own settings take precedence.
+    Without watermarks no state ever expires, so it is kept on disk and not on the heap, unless the
+    session says otherwise.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(spark, defaults):
+    # A stream takes a copy of the session's settings when it starts.
+    with settings_applied(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -42,16 +45,3 @@ def for_each_batch(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return start_stream(stream.sparkSession, writer, checkpoint, every)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A stream copies the session's settings when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

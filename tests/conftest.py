@@ -13,6 +13,7 @@ from tests.support.tables import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Europe/Skopje",

@@ -59,7 +59,6 @@ def test_list_gives_one_line_per_query(capsys):
         ("fetch --spreadsheet-suffixes .XLSX", "daily_exports", 1),
         ("track", "assignments", 2),
         ("stream faults", "faults", 4),
-        ("stream workbooks", "ingested_tickets", 1),
     ],
 )
 def test_commands_write_their_tables(spark, command, line, table, row_count):
@@ -85,6 +84,14 @@ def test_bundle_reads_a_folder_of_files(spark, command, tmp_path):
     assert len(list(out.glob("file_workbooks/file_id=*/mailbox_id=0/Lista*.xlsx"))) == 1
 
 
+def test_a_folder_of_files_can_be_followed_as_a_stream(spark, command, tmp_path):
+    (tmp_path / "saved").mkdir()
+    for name in ("monday.xlsx", "tuesday.xlsx"):
+        (tmp_path / "saved" / name).write_bytes(EXPORT)
+        out = command(f"stream workbooks --files {tmp_path / 'saved'}")
+    assert spark.read.parquet(str(out / "ingested_tickets")).count() == 2
+
+
 def test_jobs_can_read_the_merged_archive(spark, command):
     out = command("merge")
     command(f"validate --archive {out}")

@@ -56,7 +56,7 @@ def test_breach_scores_take_odd_rows_and_ignore_later_snapshots(spark, awkward_d
 
     until_then = rows.where(F.col("as_of").cast("date") <= SPLIT)
     blind = breach.predict_deadline_breach(until_then, SPLIT).drop("breached")
-    expected = [(*row[:3], pytest.approx(row[4])) for row in scored if row[1] == SPLIT]
+    expected = [(*row[:3], row[4]) for row in scored if row[1] == SPLIT]
     assert rows_of(blind) == expected != []
 
 

@@ -55,6 +55,16 @@ def test_a_restart_builds_only_the_unfinished_dates(spark, store):
     assert rows_of(store.overview(), "report_date", "active_rows") == [(FIRST, 2), (SECOND, 1)]
 
 
+def test_a_half_rewritten_date_is_not_read(spark, store):
+    rebuild_days(archive(spark, TWO_DAYS), store)
+    with stopping_after("overdue_today"):
+        rebuild_days(archive(spark, SECOND_RUN), store)
+    assert store.days() == [SECOND]
+    assert store.read_table("overdue_today", [FIRST]).isEmpty()
+    rebuild_days(archive(spark, SECOND_RUN), store)
+    assert store.days() == [FIRST, SECOND]
+
+
 def test_a_range_is_built_again_when_forced_or_under_other_rules(spark, store):
     rows, other_rules = archive(spark, TWO_DAYS), ReportRules(cutoff_hour=8)
     assert backfill_reports(rows, store, last_day=FIRST) == [FIRST]
