@@ -1,6 +1,7 @@
 """The command line: list and run queries, and run jobs into an output folder."""
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -141,6 +142,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in all_queries().items():
             print(f"{name:30}{function.__doc__}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
         args.run(SparkSession.getActiveSession() or build_session(), args)
 
 

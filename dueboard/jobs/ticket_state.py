@@ -1,5 +1,6 @@
 """One current record per ticket, upserted from the rows that land each day."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +16,8 @@ from dueboard.session import materialized, run_together
 from dueboard.sinks.progress import Progress, fingerprint_days, in_steps
 from dueboard.sinks.tables import StoredTable, desk_bucket, filing_week
 
+_log = logging.getLogger(__name__)
+
 _CURRENT = ("queue", "order_status", "region", "technician", "group_id", "deadline")
 _TICKETS_SCHEMA = (
     "mailbox_id bigint, ticket_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
@@ -43,6 +46,7 @@ class TicketState:
         progress = Progress(self.spark, f"{self.path}/ticket_state_progress")
         due = progress.pending(fingerprint_days(rows, day, [*SNAPSHOT, "row_no", "landed_at"]))
         for batch in in_steps(due, days_per_batch):
+            _log.info("Applying the rows that landed from %s to %s", min(batch), max(batch))
             self.apply(rows.where(day.isin(*batch)))
             progress.record(batch)
         return sorted(due)

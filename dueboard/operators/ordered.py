@@ -49,6 +49,7 @@ def rank_in_blocks(
         .select(*piece, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
     )
     place = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    # There can be nearly as many pieces as rows, and the rows are already sorted by piece.
     return (
         blocked.withColumn("_place", place)
         .join(offsets.hint("merge"), piece)

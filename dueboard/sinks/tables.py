@@ -1,5 +1,6 @@
 """Partitioned tables on plain files, written so that any job can be repeated after a stop."""
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,6 +14,8 @@ from dueboard.operators.joins import join_summary
 from dueboard.operators.shaping import conform_columns
 from dueboard.sinks.formats import read_options, write_options
 
+_log = logging.getLogger(__name__)
+
 Partition = date | int
 
 # Part of the stored layout: tables written with another number have to be rebuilt.
@@ -155,6 +158,7 @@ class StoredTable:
         staging = self._folder / _STAGING
         for staged in (staging / name for name in staging.names()):
             if (staged / _READY).exists() and not (staged / _PUBLISHED).exists():
+                _log.warning("Completing an interrupted update from %s", staged.path)
                 self._publish(staged)
                 staged.mark(_PUBLISHED)
 

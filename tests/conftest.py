@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -8,12 +9,19 @@ from dueboard.session import SHARED_FOLDER_SETTING, build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
+# The tests run thousands of tiny jobs, and Hadoop starts a process for every local file it writes.
+QUICK_START_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START_OPTIONS),
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Europe/Skopje",
