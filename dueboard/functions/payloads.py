@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from dueboard.functions.columns import ColumnOrName, as_column
 from dueboard.functions.text import enclose
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # By default a document is unreadable if it holds a text as long as a 15 MB file in base64.
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def encode_payload(content: ColumnOrName) -> Column:
@@ -31,10 +36,10 @@ def is_json_object(text: ColumnOrName) -> Column:
     ``from_json`` stops reading after the first value and so overlooks whatever follows it.
     Parsing the text as the first of two list items makes it read to the end.
     """
-    items = F.from_json(enclose("[", as_column(text), ",null]"), "array<struct<>>", _STANDARD_JSON)
+    items = F.from_json(enclose("[", as_column(text), ",null]"), "array<struct<>>", JSON_OPTIONS)
     return F.to_json(items).eqNullSafe("[{},null]")
 
 
 def parse_json_object(text: ColumnOrName, schema: str) -> Column:
     """A JSON object read with a declared schema; null unless the whole text is well-formed."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+    return F.when(is_json_object(text), F.from_json(text, schema, JSON_OPTIONS))

@@ -94,6 +94,14 @@ def test_inline_content_alone_decides_where_there_is_any(spark):
     ]
 
 
+def test_a_very_large_inline_attachment_is_read_whole(spark):
+    content = bytes(range(256)) * 65_536
+    stored = page(1, [attachment("large.xlsx", content)], message_id="m")
+    pages = frame(spark, "attachment_pages", [stored])
+    payloads = decode_payloads(pages, frame(spark, "stored_downloads", []))
+    assert rows_of(payloads, "sha256") == [(hashlib.sha256(content).hexdigest(),)]
+
+
 def test_a_mailing_list_keeps_its_order_or_names_its_first_problem(spark, awkward_dir):
     lists = mailing_lists(*read_tables(spark, awkward_dir, "subscriptions", "mailboxes"))
     assert rows_of(lists, "mailbox_id", "problem") == [

@@ -186,6 +186,11 @@ def test_clustering_copes_with_no_or_equal_profiles(spark, rows_each, expected):
     assert rows_of(found, "technician", "cluster_no") == expected
 
 
+def test_fewer_profiles_than_clusters_get_one_each(spark):
+    rows = archive(spark, snapshot(*[{"technician": "A"}, {"group_id": "G1"}] * 20))
+    assert rows_of(profiles.cluster_technician_profiles(rows), "cluster_no") == [(0,), (1,)]
+
+
 def test_expected_days_match_value_iteration(spark, awkward_dir):
     sql = """
         SELECT mailbox_id,

@@ -13,13 +13,13 @@ from dueboard.operators.snapshots import as_snapshot
 from dueboard.plans import reports
 from dueboard.report import counts, digest, tickets
 from dueboard.report.bundle import build_reports
-from dueboard.report.outbox import build_outbox
+from dueboard.report.outbox import build_outbox, describe_envelopes
 from dueboard.report.summary import summary_kpis, summary_table
 from dueboard.report.workbook import render_workbooks
 from dueboard.sources.tables import read_archive
 from dueboard.sources.xlsx import Workbook
 from tests.support.compare import assert_matches_statement, rows_of, sql_rows
-from tests.support.tables import AS_OF, archive, snapshot
+from tests.support.tables import AS_OF, archive, snapshot, table_of
 from tests.support.workbooks import members_of, read_grids
 
 WARNED = "will be overdue tomorrow at 4"
@@ -202,3 +202,10 @@ def test_envelope(export):
         },
         "saveToSentItems": True,
     }
+
+
+def test_an_envelope_with_a_very_large_attachment_can_be_described(spark):
+    attached = {"contentBytes": "A" * 24_000_000, "name": "a"}
+    message = {"subject": "Report", "attachments": [attached]}
+    outbox = table_of(spark, envelope=[json.dumps({"message": message})])
+    assert rows_of(describe_envelopes(outbox), "subject", "attachment_name") == [("Report", "a")]
