@@ -46,10 +46,11 @@ def cluster_technician_profiles(
     The shares are on one scale already and are not rescaled.
     """
     profiles = materialize(technician_profiles(rows, rules), "profiles")
-    if len(profiles.select(*SHARES).distinct().take(2)) < 2:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
     features = array_to_vector(F.array(*SHARES)).alias("features")
-    estimator = KMeans(k=clusters, predictionCol="cluster_no", tol=1e-3, seed=1)
+    # The default solver fails if there are fewer different profiles than clusters.
+    estimator = KMeans(k=clusters, solver="row", predictionCol="cluster_no", tol=1e-3, seed=1)
     with training_set(profiles.select(*SHARES)) as points:
         model = estimator.fit(points.select(features))
     return model.transform(profiles.select("*", features)).drop("features")
