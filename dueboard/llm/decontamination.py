@@ -30,7 +30,8 @@ from dueboard.llm.frames import (
 from dueboard.operators.joins import join_summary
 from dueboard.session import materialize
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Letters and digits. ASCII is tested first, as that is far cheaper.
+_WORD = r"(?:[a-z0-9]++|[\P{ASCII}&&[\p{L}\p{M}\p{N}]])++"
 
 
 @dataclass(frozen=True)
@@ -90,27 +91,22 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", words).drop("text")
 
 
-def _shingles(width: int) -> Column:
-    """The shingles of the column ``words``, in order."""
+def _shingles(worded: DataFrame, width: int) -> DataFrame:
+    """A row for each ``shingle`` of ``words``. Its ``hash`` is had without building its text."""
     count = F.size("words")
     starts = F.when(count > 0, F.sequence(F.lit(0), F.greatest(count - width, F.lit(0))))
-    return F.transform(
-        starts, lambda at: F.concat_ws(" ", *(F.get("words", at + n) for n in range(width)))
+    words = [F.get("words", F.col("start") + n) for n in range(width)]
+    return (
+        worded.withColumn("start", F.explode(starts))
+        .withColumns({"shingle": F.concat_ws(" ", *words), "hash": F.xxhash64(*words)})
+        .drop("words", "start")
     )
 
 
 def _item_shingles(items: DataFrame, width: int) -> DataFrame:
     keyed = items.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), "text")
-    return (
-        _with_words(keyed.distinct())
-        .select("item_id", "item_key", F.array_distinct(_shingles(width)).alias("shingles"))
-        .withColumn("item_shingles", F.size("shingles").cast("bigint"))
-        # From a plain explode Spark would infer a filter that splits the text once per shingle.
-        .select("*", F.explode_outer("shingles").alias("shingle"))
-        .where(F.col("shingle").isNotNull())
-        .select("item_id", "item_key", "item_shingles", "shingle")
-        .withColumn("hash", F.xxhash64("shingle"))
-    )
+    size = F.count("*").over(Window.partitionBy("item_key"))
+    return _shingles(_with_words(keyed), width).distinct().withColumn("item_shingles", size)
 
 
 def _item_sketches(shingles: DataFrame, rules: ContainmentRules) -> DataFrame:
@@ -147,13 +143,8 @@ def _hash_ceiling(sketches: DataFrame, doc_size: Column) -> Column:
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, rules: ContainmentRules) -> DataFrame:
-    doc_sketches = (
-        _with_words(texts)
-        .withColumn("ceiling", _hash_ceiling(sketches, F.size("words")))
-        .select("row_key", "ceiling", F.explode(_shingles(rules.shingle_words)).alias("shingle"))
-        .withColumn("hash", F.xxhash64("shingle"))
-        .where(F.col("hash") <= F.col("ceiling"))
-    )
+    worded = _with_words(texts).withColumn("ceiling", _hash_ceiling(sketches, F.size("words")))
+    doc_sketches = _shingles(worded, rules.shingle_words).where(F.col("hash") <= F.col("ceiling"))
     return (
         doc_sketches.join(broadcast_if_small(sketches), "hash")
         .groupBy("row_key", "item_key", "hits_needed")
@@ -171,10 +162,8 @@ def _verified(
     store: Store,
 ) -> DataFrame:
     suspects = store(rows_with_keys(texts, F.col("row_key"), candidates.select("row_key")))
-    all_shingles = _with_words(suspects).select(
-        "doc_id", "row_key", F.explode(_shingles(rules.shingle_words)).alias("shingle")
-    )
-    held = rows_with_keys(all_shingles, F.xxhash64("shingle"), shingles.select("hash")).distinct()
+    all_shingles = _shingles(_with_words(suspects), rules.shingle_words)
+    held = rows_with_keys(all_shingles, F.col("hash"), shingles.select("hash")).distinct()
     return (
         candidates.join(shingles, "item_key")
         .join(held, ["row_key", "shingle"])
