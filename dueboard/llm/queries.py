@@ -2,18 +2,32 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dueboard.llm.decontamination import find_contamination
+from dueboard.llm.language_model import score_documents, train_language_model
 from dueboard.llm.near_duplicates import NearDuplicateRules, near_duplicate_groups
 from dueboard.llm.packing import pack_pieces
+from dueboard.llm.passages import remove_repeated_passages
+from dueboard.llm.pii import replace_pii
+from dueboard.llm.site_templates import extract_main_text
 from dueboard.llm.tables import read_table
 from dueboard.llm.tokens import token_pieces
+from dueboard.llm.toxicity import TOXIC_FROM, ToxicityModel, score_toxicity, train_toxicity_model
+from dueboard.llm.vector_search import quantise, top_inner_products
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_NAME = "byte_bpe_50k.json"
+SECRET_SETTING = "spark.dueboard.surrogateSecret"
+
+_PUBLIC_SECRET = "for trials only"
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,15 +36,65 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(docs, items)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.withColumn("vector", quantise(F.col("embedding"), scale=256))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with surrogates for its personal data, and the number of replacements."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_pii(docs, surrogate_secret(spark), count_column="n_replaced")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in a training sequence."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, NearDuplicateRules(shingle_words=4))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in a training sequence."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's probability under a model learnt from six sevenths of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.totals.tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's toxicity under a model learnt from two thirds of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    labels = read_table(spark, data_dir, "labels")
+    model = toxicity_model(docs.where(~held_out), labels.where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the passages that an earlier document has too."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the documents labelled toxic. Other labels only serve to estimate the prior."""
+    is_toxic = F.col("toxic") == 1
+    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
+    return train_toxicity_model(docs, labels.where(is_toxic), prior)
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    """The setting ``spark.dueboard.surrogateSecret``. Without it, anyone can recompute surrogates."""
+    return spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET)
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -42,3 +106,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checksummed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return pack_pieces(checksummed, SEQUENCE_TOKENS)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is in one of several folds. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
