@@ -34,7 +34,7 @@ _DENSITY_WORDS = 100
 _PASSAGE_WORDS = 500
 _LEAST_ENRICHMENT = 2
 _LEAST_EVIDENCE = 10.83  # The likelihood-ratio statistic for p = 0.001.
-_RIDGE = 1e-3
+_RIDGE = 1e-4
 
 
 @dataclass(frozen=True)
