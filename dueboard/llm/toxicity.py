@@ -31,6 +31,7 @@ _STEM_BYTES = 6
 _SEPARATORS = string.whitespace + string.punctuation
 _OTHER_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _DENSITY_WORDS = 100
+_DENSITY_CAP = 2
 _PASSAGE_WORDS = 500
 _LEAST_ENRICHMENT = 2
 _LEAST_EVIDENCE = 10.83  # The likelihood-ratio statistic for p = 0.001.
@@ -168,13 +169,13 @@ def _feature_numbers(terms: np.ndarray) -> np.ndarray:
 
 
 def _densities(words: Hashed, feature_numbers: np.ndarray) -> SparseRows:
-    """Uses per hundred words, damped in short texts and capped so that repeats count little."""
+    """Uses per hundred words, damped in short texts and capped against mindless repeats."""
     features = feature_numbers[words.values]
     at, kind = np.nonzero(features >= 0)
     owners = words.bounds.searchsorted(at, side="right") - 1
     rows, columns, uses = _count_pairs(owners, features[at, kind])
     density = uses * _DENSITY_WORDS / (words.sizes()[rows] + _DENSITY_WORDS)
-    return SparseRows(len(words.sizes()), rows, columns, np.minimum(density, 1))
+    return SparseRows(len(words.sizes()), rows, columns, np.minimum(density, _DENSITY_CAP))
 
 
 def _examples(
