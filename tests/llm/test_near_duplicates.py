@@ -85,4 +85,4 @@ def test_odd_sketches_estimate_high_similarities(similarity):
     deviation = odd_sketches.estimate_deviation(similarity, samples, bits)
     assert estimates.diagonal().mean() == pytest.approx(similarity, abs=0.005)
     assert estimates.diagonal().std() == pytest.approx(deviation, rel=0.2)
-    assert estimates[0, 1:].max() < 0.2
+    assert estimates[0, 1:].max() < 4 * odd_sketches.estimate_deviation(0, samples, bits)
