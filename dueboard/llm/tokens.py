@@ -1,27 +1,30 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
-import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dueboard.llm.batches import ranges, text_chunks
+from dueboard.llm.batches import bounds_of, list_array, ranges, run_bounds, text_chunks
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-_CACHED_WORDS = 600_000
-_CACHED_WORD_CHARS = 40
-_UNEVEN_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
-_SPACE_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+_CHUNK_BYTES = 2**23
+_BYTES_PER_CALL = 2**11
+_REMEMBERED_BYTES = 2**25
+
+# The bytes that end a white-space character in UTF-8.
+_SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -45,38 +48,79 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     return texts.mapInArrow(cut, _PIECES)
 
 
-class WordCachingEncoder(dict):
-    """Gives a tokenizer's own ids, but asks it only once for each word where that is safe.
+class DistinctWordEncoder:
+    """Gives a tokenizer's own ids, but asks it about each word only once, where that is safe.
 
-    A byte-level tokenizer always starts a new token at a lone space between two words, so a text's
-    ids are those of its words, joined. Any other tokenizer gets whole texts.
+    A byte-level tokenizer always starts afresh at a space that follows a visible character. Texts
+    are cut there into *words*, and a text's ids are those of its words. The words that come first,
+    and so the common ones, are remembered up to a bound. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_spaces(json.loads(definition))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, without added special tokens."""
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._is_visible = ~np.isin(np.arange(256), _SPACE_ENDINGS)
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._counts = np.empty(0, TOKEN_TYPE), np.empty(0, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, without added special tokens, and the bounds of each text's."""
         if not self._by_word:
-            return self._ids(text)
-        words = _SPACE_BETWEEN_WORDS.split(text) if _UNEVEN_SPACE.search(text) else text.split(" ")
-        return self._ids(words[0]) + b"".join(map(self.__getitem__, words[1:]))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_CHARS and "\n" not in word:
-            self[word] = ids
-        return ids
-
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, TOKEN_TYPE).tobytes()
+            ids, counts = self._encode_singly(texts)
+            return ids, bounds_of(counts)
+        encoded = texts.cast(pa.binary()).to_pylist()
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        text_bounds = bounds_of([len(text) for text in encoded])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == ord(" ")) & self._is_visible[data[:-1]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+
+        # The others, at the ends of texts, would run into their neighbours if they were joined.
+        is_inner = (data[cuts[:-1]] == ord(" ")) & self._is_visible[data[cuts[1:] - 1]]
+        starts, sizes = np.zeros((2, len(words)), np.int64)
+        ids, starts[is_inner], sizes[is_inner] = self._look_up(words.filter(is_inner))
+        outer_ids, sizes[~is_inner] = self._encode_singly(words.filter(~is_inner))
+        starts[~is_inner] = len(ids) + bounds_of(sizes[~is_inner])[:-1]
+        in_order = np.append(ids, outer_ids)[ranges(starts, sizes)]
+        return in_order, bounds_of(sizes)[cuts.searchsorted(text_bounds)]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and the start and the number of each word's ids in it."""
+        different = words.dictionary_encode()
+        found_at = pc.index_in(self._words, different.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(different.dictionary), -1)
+        entries[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
+        new = different.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids, counts = map(np.append, (self._ids, self._counts), self._encode_joined(new))
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids, self._counts = pa.concat_arrays([self._words, new]), ids, counts
+        entries = entries[different.indices.to_numpy()]
+        return ids, bounds_of(counts)[entries], counts[entries]
+
+    def _encode_singly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, and how many each has."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, TOKEN_TYPE) for text in texts.to_pylist()]
+        return np.concatenate([np.empty(0, TOKEN_TYPE), *ids]), np.array([*map(len, ids)], np.int64)
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words, many in one call. The sizes of the tokens tell where each ends."""
+        word_bounds = bounds_of(pc.binary_length(words).to_numpy())
+        calls = list_array(words.cast(pa.string()), run_bounds(word_bounds[:-1] // _BYTES_PER_CALL))
+        ids, _ = self._encode_singly(pc.binary_join(calls, ""))
+        token_bounds = bounds_of(self._token_bytes[ids])
+        if token_bounds[-1] != word_bounds[-1]:
+            return self._encode_singly(words)
+        return ids, np.diff(token_bounds.searchsorted(word_bounds))
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -85,8 +129,10 @@ def _splits_at_spaces(definition: dict) -> bool:
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
         and not any(
-            " " in token["content"] or token["rstrip"] for token in definition["added_tokens"]
+            " " in token["content"] or not token["content"].isascii() or token["rstrip"]
+            for token in definition["added_tokens"]
         )
     )
 
@@ -94,25 +140,23 @@ def _splits_at_spaces(definition: dict) -> bool:
 def _cut(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    # A worker keeps broadcast values between tasks, and so keeps the cache of words too.
-    if "encoder" not in shared.value:
-        shared.value["encoder"] = WordCachingEncoder(shared.value["definition"])
-    encoder, end = shared.value["encoder"], np.array([end_id], TOKEN_TYPE).tobytes()
-    width = TOKEN_TYPE.itemsize
-    for chunk in text_chunks(batches):
-        encoded = [encoder.encode(text or "") + end for text in chunk["text"].to_pylist()]
-        totals = np.array([len(ids) // width for ids in encoded])
+    for chunk in text_chunks(batches, chunk_bytes=_CHUNK_BYTES):
+        # A worker keeps broadcast values between tasks, and with them the words that it has seen.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = DistinctWordEncoder(shared.value["definition"])
+        ids, bounds = shared.value["encoder"].encode(chunk["text"].fill_null(""))
+        ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-totals // capacity)
         rows, pieces = np.repeat(np.arange(len(chunk)), counts), ranges(0, counts)
         ends = totals[rows] - (counts[rows] - 1 - pieces) * capacity
         starts = np.maximum(ends - capacity, 0)
-        spans = zip(rows, starts * width, ends * width)
+        spans = pairwise(bounds_of(ends - starts).tolist())
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(rows),
                 "piece": pieces.astype(np.int32),
                 "start": starts,
                 "length": ends - starts,
-                "token_ids": [encoded[row][low:high] for row, low, high in spans],
+                "token_ids": [ids[low:high].tobytes() for low, high in spans],
             }
         )

@@ -3,13 +3,14 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from dueboard.llm.packing import assemble_sequences, pack_pieces, plan_layouts
-from dueboard.llm.tokens import TOKEN_TYPE, WordCachingEncoder, token_pieces
+from dueboard.llm.tokens import TOKEN_TYPE, DistinctWordEncoder, token_pieces
 from tests.llm.support import as_text, documents, prose, table, with_clashing
 from tests.support.compare import rows_of
 
@@ -46,15 +47,17 @@ def test_the_plan_equals_packing_piece_by_piece(lengths):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_caching_words_changes_no_id(tokenizer_file, name):
+def test_encoding_each_word_once_changes_no_id(tokenizer_file, name):
     definition = Path(tokenizer_file).with_name(name).read_text(encoding="utf-8")
-    encoder, tokenizer = WordCachingEncoder(definition), Tokenizer.from_str(definition)
+    encoder, tokenizer = DistinctWordEncoder(definition), Tokenizer.from_str(definition)
     parts = [*"   \n\t\xa0\x1c\x85\u2028.'é7😀", "the", "'s", "<|endoftext|>"]
 
     @settings(deadline=None, max_examples=500)
-    @given(st.lists(st.sampled_from(parts), max_size=14).map("".join))
-    def check(text):
-        assert ids_of(encoder.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
+    @given(st.lists(st.lists(st.sampled_from(parts), max_size=14).map("".join), min_size=1))
+    def check(texts):
+        ids, bounds = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
     check()
 
