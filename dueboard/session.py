@@ -1,6 +1,5 @@
 """Sessions, scratch space and reuse of intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -62,16 +61,16 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which ``spark.checkpoint.dir`` names.
 
-    A local session without the setting gets a temporary folder. On a cluster that would be
-    invisible to the executors, so there the setting is required.
+    Without that setting it is a folder of the warehouse. On a cluster the setting is required if
+    the warehouse lies on a local disk, which the executors could not see.
     """
     context = spark.sparkContext
     if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured.rstrip("/")
-    if not _is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not _is_local(spark) and Folder(spark, warehouse).uri().startswith("file:"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dueboard-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/dueboard-scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -110,12 +109,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     with settings_applied(df.sparkSession, adaptive):
         df.persist()
     try:
-        df.count()
+        compute(df)
         yield df
     finally:
         df.unpersist()
 
 
+def compute(df: DataFrame) -> None:
+    """Run a plan for its side effects only."""
+    df.write.format("noop").mode("append").save()
+
+
 def run_together(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark actions at once. All of them end before any failure is raised."""
     with ThreadPoolExecutor() as pool:

@@ -1,17 +1,19 @@
 import os
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from dueboard.session import SHARED_FOLDER_SETTING, build_session
+from dueboard.session import SHARED_FOLDER_SETTING, build_session, settings_applied
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
 # The tests run thousands of tiny jobs, and Hadoop starts a process for every local file it writes.
 QUICK_START_OPTIONS = (
     "-XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
     "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
 )
@@ -22,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": " ".join(QUICK_START_OPTIONS),
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         # A zone with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Europe/Skopje",
         "spark.ui.showConsoleProgress": "false",
@@ -38,27 +41,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change settings of the session for the length of one test."""
-    before = {}
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(settings_applied(spark, {name: str(value)}))
 
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, str(value))
 
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def samples() -> str:
+    """The folder of the sample data. Tests that need it are skipped where there is none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def sample_dir(samples: str) -> str:
     """A data folder with six weeks of a dozen desks."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
+def large_dir(samples: str) -> str:
     """A data folder with enough rows to judge estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")
