@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dueboard.functions.columns import all_known
 from dueboard.functions.deadlines import sla_cutoff
-from dueboard.functions.times import day_of, hours_between
+from dueboard.functions.times import day_of, hour_number, hours_between
 from dueboard.layout import BACKLOG_MATRIX, GROUP_OUTAGES, SNAPSHOT
 from dueboard.operators.filters import (
     is_active,
@@ -18,6 +18,7 @@ from dueboard.operators.filters import (
     with_deadline,
     with_valid_time,
 )
+from dueboard.operators.ordered import running_sum_in_blocks
 from dueboard.operators.snapshots import (
     daily_calendar,
     day_timeline,
@@ -28,6 +29,7 @@ from dueboard.operators.snapshots import (
 from dueboard.report.counts import counts_in
 from dueboard.report.summary import summary_kpis
 from dueboard.rules import REPORT_RULES, ReportRules
+from dueboard.session import materialize
 
 # Bands of lateness: name, and hours from (inclusive) and to (exclusive).
 AGE_BANDS = (
@@ -147,8 +149,8 @@ def backlog_spikes(
 def overdue_ageing(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
     """How long the breached Level 3 rows have been overdue, per desk, day and region.
 
-    The median is exact. It is read off running counts per distinct deadline, so a region's
-    tickets are never gathered, however many they are.
+    The median is exact. It is read off running counts per distinct deadline, which are taken hour
+    by hour, so a region's tickets are never gathered, however many they are.
     """
     per_deadline = (
         with_valid_time(rows.where(is_level3(rules) & F.col("region").isNotNull()), "deadline")
@@ -157,15 +159,13 @@ def overdue_ageing(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFr
         .count()
     )
     group = ["mailbox_id", "report_date", "region"]
-    ordered = Window.partitionBy(*group).orderBy("hours")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    daily = materialize(keep_daily(per_deadline, superseded_snapshots(rows)), "deadlines")
+    timed = daily.withColumn("hours", hours_between("deadline", "as_of"))
     late, count = F.col("hours"), F.col("count")
-    lower_middle = F.min(F.when(F.col("so_far") * 2 >= F.col("all"), late))
-    upper_middle = F.min(F.when(F.col("so_far") * 2 > F.col("all"), late))
+    lower_middle = F.min(F.when(F.col("so_far") * 2 >= F.col("in_all"), late))
+    upper_middle = F.min(F.when(F.col("so_far") * 2 > F.col("in_all"), late))
     return (
-        keep_daily(per_deadline, superseded_snapshots(rows))
-        .withColumn("hours", hours_between("deadline", "as_of"))
-        .withColumns({"so_far": F.sum(count).over(ordered), "all": F.sum(count).over(whole)})
+        running_sum_in_blocks(timed, group, ["hours"], -hour_number("deadline"), count)
         .groupBy(*group)
         .agg(
             F.sum(count).alias("breached"),

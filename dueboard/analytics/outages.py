@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dueboard.functions.times import hour_number
 from dueboard.layout import SNAPSHOT
 from dueboard.operators.components import connected_components
 from dueboard.operators.filters import (
@@ -80,7 +81,7 @@ def outage_link_candidates(rows: DataFrame, rules: ReportRules = REPORT_RULES) -
         .select(*area, F.col("reported_at").alias("at"), "row_no", "ticket_id")
     )
     tickets = materialize(suspects, "outage-suspects")
-    covered = covering_intervals(tickets, outages, area)
+    covered = covering_intervals(tickets, outages, area, hour_number("at"))
     return join_summary(tickets, covered, [*area, "at"]).select(
         *SNAPSHOT,
         "row_no",

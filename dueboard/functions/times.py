@@ -1,6 +1,7 @@
 """Wall-clock times. Nothing here depends on the session's time zone."""
 
-from datetime import date, datetime
+from collections.abc import Collection
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,6 +81,19 @@ def day_of(column: ColumnOrName) -> Column:
     return as_column(column).cast("date")
 
 
+def hour_number(column: ColumnOrName) -> Column:
+    """The number of a wall-clock time's hour, counted from 1970."""
+    return F.unix_date(day_of(column)) * 24 + F.hour(column)
+
+
+def is_on_days(column: ColumnOrName, days: Collection[date]) -> Column:
+    """Whether a time lies on one of ``days``. Their range is tested too, as scans can use that."""
+    if not days:
+        return F.lit(False)
+    first, last = wall_clock(min(days)), wall_clock(datetime.combine(max(days), time.max))
+    return as_column(column).between(first, last) & day_of(column).isin(list(days))
+
+
 def week_start(column: ColumnOrName) -> Column:
     """The Monday of a time's week."""
     return F.trunc(day_of(column), "week")

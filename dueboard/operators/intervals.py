@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dueboard.operators.ordered import running_sum_in_blocks
 from dueboard.operators.shaping import append_rows
+from dueboard.session import materialize
 
 
-def covering_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def covering_intervals(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], stretch: Column
+) -> DataFrame:
     """Count the intervals that contain each point, and pick the one of least ``preference``.
 
     A range join would pair every point with every interval around it. Here the distinct points
@@ -21,11 +25,12 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[s
         intervals: The ``keys``, inclusive ``start`` and ``end``, and a ``preference`` that is
             unique within a group.
         keys: The columns of a group.
+        stretch: A coarse form of ``at``, such as its hour. Each stretch is numbered on its own.
 
     Returns:
         ``keys``, ``at``, ``intervals`` and ``preference`` for each distinct point inside any.
     """
-    places = _number_places(points, intervals, keys)
+    places = materialize(_number_places(points, intervals, keys, stretch), "places")
     before = F.col("passed") - F.col("is_point")
     starts = places.select(*keys, F.col("at").alias("start"), before.alias("first"))
     ends = places.select(*keys, F.col("at").alias("end"), F.col("passed").alias("stop"))
@@ -51,18 +56,18 @@ def covering_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[s
     )
 
 
-def _number_places(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _number_places(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], stretch: Column
+) -> DataFrame:
     """The distinct points and interval ends, with the group's ``points`` and those ``passed``."""
     ends = intervals.select(*keys, F.explode(F.array("start", "end")).alias("at"))
-    ordered = Window.partitionBy(*keys).orderBy("at")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.sum("is_point")
-    return (
+    places = (
         append_rows([ends, points.select(*keys, "at", F.lit(1).alias("is_point"))])
         .groupBy(*keys, "at")
         .agg(F.coalesce(F.max("is_point"), F.lit(0)).alias("is_point"))
-        .withColumns({"passed": count.over(ordered), "points": count.over(whole)})
     )
+    counted = running_sum_in_blocks(places, keys, ["at"], stretch, F.col("is_point"))
+    return counted.withColumnsRenamed({"so_far": "passed", "in_all": "points"})
 
 
 def _aligned_blocks(spans: DataFrame) -> DataFrame:

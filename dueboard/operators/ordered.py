@@ -32,26 +32,40 @@ def sum_in_range(value: str, ordered: WindowSpec, low: int, high: int) -> Column
     return through(high) - through(low - 1)
 
 
-def rank_in_blocks(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str
+def running_sum_in_blocks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column
 ) -> DataFrame:
-    """Number the rows of each group from 1 without bringing the group into one task.
+    """Add each group's sum of ``value`` up to a row, ``so_far``, and ``in_all``.
 
-    ``block`` cuts a group into pieces and must sort like ``order``. Pieces are numbered
-    separately and then shifted by the sizes of the pieces before them. Keys must not be null.
+    No group is brought into one task. ``block`` cuts it into coarse pieces, such as hours, that
+    sort before ``order``. Pieces are summed separately and then shifted by the totals of those
+    before them. Keys and blocks must not be null.
     """
-    blocked = df.withColumn("_block", block)
+    blocked = df.withColumns({"_block": block, "_value": value})
     piece = [*keys, "_block"]
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = Window.partitionBy(*keys).orderBy("_block")
+    whole = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         blocked.groupBy(*piece)
-        .count()
-        .select(*piece, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+        .agg(F.sum("_value").alias("_size"))
+        .select(
+            *piece,
+            (F.sum("_size").over(pieces) - F.col("_size")).alias("_offset"),
+            F.sum("_size").over(whole).alias("in_all"),
+        )
     )
-    place = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    # There can be nearly as many pieces as rows, and the rows are already sorted by piece.
+    rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Small groups have nearly as many pieces as rows, and the rows are already sorted by piece.
     return (
-        blocked.withColumn("_place", place)
+        blocked.withColumn("_within", F.sum("_value").over(rows))
         .join(offsets.hint("merge"), piece)
-        .select(*df.columns, (F.col("_offset") + F.col("_place")).alias(name))
+        .select(*df.columns, (F.col("_offset") + F.col("_within")).alias("so_far"), "in_all")
     )
+
+
+def rank_in_blocks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str
+) -> DataFrame:
+    """Number the rows of each group from 1, in the manner of ``running_sum_in_blocks``."""
+    counted = running_sum_in_blocks(df, keys, order, block, F.lit(1))
+    return counted.select(*df.columns, F.col("so_far").alias(name))

@@ -72,13 +72,6 @@ def _sum_into_lines(
     )
 
 
-def sort_within_group(
-    df: DataFrame, group: str, detail: str, measure: str = "total", by: Sequence[str] = ()
-) -> DataFrame:
-    """Sort a table without totals rows by group, and within each group largest first."""
-    return df.orderBy(*by, group, *_largest_first(measure, detail))
-
-
 def report_order(
     df: DataFrame,
     group: str | None,
@@ -89,17 +82,14 @@ def report_order(
     """Number the lines of each report from 1 in ``report_row``.
 
     Groups ascend by their own name, not by their subtotal label. Each lists its details,
-    largest first, and then its subtotal. The grand total comes last.
+    largest first, and then its subtotal. The grand total comes last. A table without ``row_kind``
+    has details only.
     """
-    kind = F.col("row_kind")
+    kind = F.col("row_kind") if "row_kind" in df.columns else F.lit(DETAIL)
     order = [kind == GRAND]
     if group:
         unsuffixed = F.left(group, F.length(group) - len(SUBTOTAL_SUFFIX))
         order += [F.when(kind == SUBTOTAL, unsuffixed).otherwise(F.col(group)), kind == SUBTOTAL]
-    lines = Window.partitionBy(*by).orderBy(*order, *_largest_first(measure, detail))
+    lines = Window.partitionBy(*by).orderBy(*order, F.desc(measure), detail)
     others = [name for name in df.columns if name not in by]
     return df.select(*by, F.row_number().over(lines).alias("report_row"), *others)
-
-
-def _largest_first(measure: str, detail: str) -> list[Column]:
-    return [F.desc(measure), F.asc(detail)]

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dueboard.functions.columns import all_known
 from dueboard.functions.deadlines import deadline_bucket, sla_cutoff, sla_status
-from dueboard.functions.times import hours_between
+from dueboard.functions.times import MICROS_PER_HOUR, epoch_micros, hour_number, hours_between
 from dueboard.layout import SNAPSHOT, TICKET_COLUMNS
 from dueboard.operators.filters import active_in_queue, standalone_with_deadline, with_deadline
 from dueboard.operators.ordered import rank_in_blocks
 from dueboard.rules import REPORT_RULES, ReportRules
-from dueboard.session import materialize
+
+_ROWS_PER_BLOCK = 100_000
 
 
 def all_tickets(
@@ -30,31 +31,20 @@ def active_tickets(
     return all_tickets(active_in_queue(rows, rules.level3_queue, rules), by, rules)
 
 
-def technician_worklists(
-    rows: DataFrame, rules: ReportRules = REPORT_RULES, rows_per_task: int = 100_000
-) -> DataFrame:
+def technician_worklists(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
     """The standalone Level 3 tickets of each technician, ranked most urgent first.
 
-    A plain window ranks the snapshots of up to ``rows_per_task`` rows. In a larger one a list
-    could be too long for one task, so its lists are ranked in blocks.
+    A list is ranked hour by hour, so a long one is spread over many tasks. Deadlines pile up on
+    the full hour, and those are divided further by their row numbers.
     """
     owner = [*SNAPSHOT, "region", "technician"]
     urgency = ["deadline", "row_no"]
     assigned = active_in_queue(rows, rules.level3_queue, rules).where(all_known(*owner))
-    sizes = rows.groupBy(*SNAPSHOT).count()
-    large = materialize(sizes.where(F.col("count") > rows_per_task), "large-snapshots")
-
-    def listed(how: str) -> DataFrame:
-        chosen = assigned.join(large, list(SNAPSHOT), how)
-        return standalone_with_deadline(chosen).select(*owner, *urgency, "ticket_id")
-
-    rank = F.row_number().over(Window.partitionBy(*owner).orderBy(*urgency))
-    ranked = listed("left_anti").withColumn("list_rank", rank)
-    if not large.isEmpty():
-        block = F.struct("deadline", F.floor(F.col("row_no") / rows_per_task))
-        in_blocks = rank_in_blocks(listed("left_semi"), owner, urgency, block, "list_rank")
-        ranked = ranked.unionByName(in_blocks)
-    return ranked.select(
+    listed = standalone_with_deadline(assigned).select(*owner, *urgency, "ticket_id")
+    past_the_hour = epoch_micros("deadline") % MICROS_PER_HOUR != 0
+    row_block = F.when(past_the_hour, 0).otherwise(F.floor(F.col("row_no") / _ROWS_PER_BLOCK))
+    block = F.struct(hour_number("deadline"), past_the_hour, row_block)
+    return rank_in_blocks(listed, owner, urgency, block, "list_rank").select(
         *SNAPSHOT,
         "row_no",
         "region",

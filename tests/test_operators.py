@@ -17,12 +17,7 @@ from dueboard.operators.shaping import (
     merge_counts,
     project_by_position,
 )
-from dueboard.operators.totals import (
-    report_order,
-    sort_within_group,
-    with_grand_total,
-    with_subtotals,
-)
+from dueboard.operators.totals import report_order, with_grand_total, with_subtotals
 from tests.support.compare import rows_of
 from tests.support.tables import table_of
 
@@ -75,8 +70,8 @@ def test_groups_sort_by_their_own_name_not_by_their_subtotal_label(spark):
 
 def test_sorting_puts_the_largest_of_each_group_first(spark):
     counts = [("Б", "x", 1), ("Б", "z", 4), ("Ј", "x", 1), ("Б", "y", 4)]
-    ordered = sort_within_group(from_tuples(spark, counts, "g", "d", "total"), "g", "d")
-    assert [row.g + row.d for row in ordered.collect()] == ["Јx", "Бy", "Бz", "Бx"]
+    ordered = report_order(from_tuples(spark, counts, "g", "d", "total"), "g", "d")
+    assert [g + d for _, g, d, _ in rows_of(ordered)] == ["Јx", "Бy", "Бz", "Бx"]
 
 
 def test_an_empty_table_still_has_a_grand_total(spark):
@@ -168,6 +163,7 @@ def test_covering_intervals_match_brute_force(spark):
         from_tuples(spark, points, "key", "at"),
         from_tuples(spark, intervals, "key", "start", "end", "preference"),
         ["key"],
+        F.floor(F.col("at") / 8),
     )
     assert rows_of(found) == sorted(expected)
 
