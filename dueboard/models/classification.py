@@ -1,64 +1,98 @@
-"""Suggesting a classification, since unclassified tickets drop out of the queue breakdown."""
+"""Suggesting a classification, since unclassified tickets drop out of the queue breakdown.
+
+The model is naive Bayes over the category and the words of the whole remark. Classifications are
+typed by hand and have a long tail, so it is kept as a table with one row for each term that a
+classification was seen with. It holds any number of classifications and is applied by a join.
+"""
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dueboard.functions.times import wall_clock
 from dueboard.layout import TICKET
+from dueboard.operators.joins import join_summary
 from dueboard.operators.snapshots import earliest_sighting, per_ticket
-from dueboard.session import cached, materialize
+from dueboard.session import materialize
 
-_HASHED_TERMS = 2**14
+_SMOOTHING = 0.01
+_CATEGORY = "category="
+# Decimals add up alike in any order, so ties are broken the same way in every run.
+_LOG_TYPE = "decimal(18, 9)"
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Naive Bayes over the category and the words of the whole remark."""
+    """The ``evidence`` per term and classification, and what to suggest where no term is known."""
 
-    model: PipelineModel
-    classifications: list[str]
+    evidence: DataFrame
+    commonest: str | None
+    commonest_share: float
 
     def suggest(self, tickets: DataFrame) -> DataFrame:
-        """Add the ``suggested`` classification and its ``confidence``."""
-        scored = self.model.transform(tickets.withColumn("terms", _terms()))
-        return scored.select(
+        """Add the ``suggested`` classification and its ``confidence``.
+
+        The choice is among the classifications seen with any of a ticket's terms. Tickets with
+        the same terms are scored once.
+        """
+        described = tickets.withColumn("terms", _terms()).withColumn("case", F.xxhash64("terms"))
+        case = Window.partitionBy("case")
+        known_terms = F.sum("first_of_terms").over(case)
+        best = (
+            described.select("case", "terms")
+            .distinct()
+            .select("case", F.explode("terms").alias("term"))
+            .join(self.evidence, "term")
+            .groupBy("case", "classification", "log_prior", "log_unseen")
+            .agg(F.sum("log_gain").alias("gain"), F.count_if("is_first").alias("first_of_terms"))
+            .withColumn("known_terms", known_terms.cast("int"))
+            .withColumn("score", F.expr("double(log_prior + known_terms * log_unseen + gain)"))
+            .withColumn("odds", F.exp(F.col("score") - F.max("score").over(case)))
+            .groupBy("case")
+            .agg(
+                F.min(F.when(F.col("odds") == 1, F.col("classification"))).alias("suggested"),
+                (1 / F.sum("odds")).alias("confidence"),
+            )
+        )
+        return join_summary(described.drop("terms"), best, ["case"], "left").select(
             *tickets.columns,
-            F.get(F.lit(self.classifications), F.col("prediction").cast("int")).alias("suggested"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+            F.coalesce("suggested", F.lit(self.commonest)).alias("suggested"),
+            F.coalesce("confidence", F.lit(self.commonest_share)).alias("confidence"),
         )
 
 
-def fit_classifier(tickets: DataFrame, max_classes: int = 200) -> Classifier | None:
-    """Learn from the classified tickets; None if there are none.
-
-    Classifications are typed by hand and have a long tail of misspellings. The model can suggest
-    only the ``max_classes`` commonest, which also bounds its size.
-    """
-    examples = (
+def fit_classifier(tickets: DataFrame) -> Classifier:
+    """Learn from all classified tickets. If there are none, every suggestion is null."""
+    uses = (
         tickets.where(F.col("classification").isNotNull())
-        .groupBy("last_remark", "category", "classification")
-        .agg(F.count("*").alias("weight"))
+        .select("classification", F.explode(_terms()).alias("term"))
+        .groupBy("classification", "term")
+        .agg(F.count("*").alias("uses"))
+    )
+    uses = materialize(uses, "term-uses")
+    # Every ticket has exactly one category term.
+    of_category = F.when(F.col("term").startswith(_CATEGORY), F.col("uses"))
+    sizes = uses.groupBy("classification").agg(
+        F.sum(of_category).alias("tickets"), F.sum("uses").alias("all_uses")
+    )
+    commonest, share = sizes.agg(
+        F.min_by("classification", F.struct(-F.col("tickets"), "classification")),
+        F.max("tickets") / F.sum("tickets"),
+    ).first()
+    vocabulary = uses.groupBy("term").agg(F.min("classification").alias("first"))
+    unseen = _SMOOTHING / (F.col("all_uses") + _SMOOTHING * vocabulary.count())
+    sized = join_summary(uses, sizes, ["classification"])
+    evidence = join_summary(sized, vocabulary, ["term"]).select(
+        "term",
+        "classification",
+        (F.col("classification") == F.col("first")).alias("is_first"),
+        F.log("tickets").cast(_LOG_TYPE).alias("log_prior"),
+        F.log(unseen).cast(_LOG_TYPE).alias("log_unseen"),
+        F.log1p(F.col("uses") / _SMOOTHING).cast(_LOG_TYPE).alias("log_gain"),
     )
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
-        NaiveBayes(weightCol="weight", smoothing=0.01),
-    ]
-    with cached(examples) as training:
-        sizes = training.groupBy("classification").agg(F.sum("weight").alias("tickets"))
-        commonest = sizes.orderBy(F.desc("tickets"), "classification").take(max_classes)
-        if not commonest:
-            return None
-        names = [row.classification for row in commonest]
-        label = F.array_position(F.lit(names), F.col("classification")) - 1
-        labelled = training.withColumns({"label": label, "terms": _terms()}).where("label >= 0")
-        return Classifier(Pipeline(stages=stages).fit(labelled), names)
+    return Classifier(materialize(evidence, "term-evidence"), commonest, share or 0.0)
 
 
 def suggest_classification(rows: DataFrame, predict_from: date) -> DataFrame:
@@ -66,13 +100,11 @@ def suggest_classification(rows: DataFrame, predict_from: date) -> DataFrame:
     first = earliest_sighting("last_remark", "category", "classification").alias("first")
     tickets = materialize(per_ticket(rows, first).select(*TICKET, "first.*"), "first-sightings")
     is_new = F.col("as_of") >= wall_clock(predict_from)
-    classifier, new = fit_classifier(tickets.where(~is_new)), tickets.where(is_new)
-    no_suggestion = {"suggested": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-    suggested = classifier.suggest(new) if classifier else new.withColumns(no_suggestion)
+    suggested = fit_classifier(tickets.where(~is_new)).suggest(tickets.where(is_new))
     return suggested.select(*TICKET, "classification", "suggested", "confidence")
 
 
 def _terms() -> Column:
     remark = F.upper(F.lower(F.coalesce("last_remark", F.lit(""))))
-    words = F.regexp_extract_all(remark, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_append(words, F.concat_ws("=", F.lit("category"), "category"))
+    words = F.array_distinct(F.regexp_extract_all(remark, F.lit(r"[\p{L}\p{N}]+"), 0))
+    return F.array_append(F.sort_array(words), F.concat_ws("", F.lit(_CATEGORY), "category"))

@@ -111,6 +111,15 @@ def test_suggestions_read_the_whole_remark_in_any_case(spark):
     assert [row[3] for row in suggested] == ["Fibre", "Fibre", "Copper", "Copper"]
 
 
+def test_any_number_of_classifications_can_be_suggested(spark):
+    taught = [{"last_remark": f"fault k{n}", "classification": f"cause {n}"} for n in range(260)]
+    new = [{**ticket, "ticket_id": f"N{n}"} for n, ticket in enumerate(taught)]
+    later = AS_OF + timedelta(days=1)
+    rows = archive(spark, snapshot(*taught, *taught[:200]), snapshot(*new, as_of=later))
+    suggested = classification.suggest_classification(rows, later.date())
+    assert suggested.where("suggested = classification").count() == 260
+
+
 def test_the_forecast_beats_repeating_the_last_count(spark, large_dir):
     sql = "SELECT mailbox_id, report_date, open_count FROM ${kpi_trend}"
     counts = {(desk, day): count for desk, day, count in sql_rows(large_dir, sql)}
