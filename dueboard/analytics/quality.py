@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dueboard.functions.columns import (
-    all_known,
-    any_of,
-    first_that_applies,
-    names_that_apply,
-    row_hash,
-)
+from dueboard.functions.columns import all_known, any_of, first_that_applies, names_that_apply
 from dueboard.functions.text import normalize_label
 from dueboard.functions.times import day_of, parse_day_first, seconds_between
-from dueboard.layout import EXPORT_COLUMNS, SNAPSHOT
+from dueboard.layout import EXPORT_COLUMNS, SNAPSHOT, TICKET
 from dueboard.operators.filters import is_level3, is_standalone, with_deadline
 from dueboard.operators.shaping import append_rows
-from dueboard.operators.snapshots import snapshot_calendar
+from dueboard.operators.snapshots import desk_timeline
 from dueboard.rules import REPORT_RULES, ReportRules
+from dueboard.session import materialize
 
 LABEL_COLUMNS = ("region", "technician", "classification", "queue", "order_status")
 
@@ -59,13 +54,15 @@ def flawed_rows(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame
 def repeated_tickets(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
     """Tickets that one export lists more than once, and how much they inflate the open count.
 
-    ``variants`` counts the different rows among them. Rows are compared by two 64-bit hashes of
-    all their cells, so that the cells themselves need not be shuffled.
+    ``variants`` counts the different rows among them. The repeated tickets are found first, and
+    only their rows are compared cell by cell.
     """
     listing = [*SNAPSHOT, "ticket_id"]
+    numbered = rows.where(F.col("ticket_id").isNotNull())
+    repeated = numbered.groupBy(*listing).count().where(F.col("count") > 1).drop("count")
     return (
-        rows.where(F.col("ticket_id").isNotNull())
-        .groupBy(*listing, row_hash(EXPORT_COLUMNS), row_hash(EXPORT_COLUMNS, seed=1))
+        numbered.join(materialize(repeated, "repeated-tickets"), listing, "left_semi")
+        .groupBy(*SNAPSHOT, *EXPORT_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
             F.min("row_no").alias("row_no"),
@@ -78,7 +75,6 @@ def repeated_tickets(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> Data
             F.count("*").alias("variants"),
             F.greatest(F.sum("open_rows") - 1, F.lit(0)).alias("surplus_open"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -151,24 +147,31 @@ def missing_report_days(rows: DataFrame, mailboxes: DataFrame) -> DataFrame:
 def cut_off_exports(rows: DataFrame, min_share: float = 0.2, min_tickets: int = 3) -> DataFrame:
     """Snapshots that look incomplete, so that their report understated the backlog.
 
-    A ticket listed in both neighbouring snapshots is ``expected`` in the one between. A real fall
-    of the backlog does not count, since cleared tickets do not come back.
+    A ticket is ``expected`` in every snapshot between its first and its last sighting, so several
+    cut-off exports in a row are all found. A real fall of the backlog does not count, since
+    cleared tickets do not come back.
     """
-    views = {"before": "next_as_of", "here": "as_of", "after": "previous_as_of"}
-    roles = (
-        F.struct(F.col(judged).alias("judged"), F.lit(role).alias("role"))
-        for role, judged in views.items()
-    )
-    calendar = snapshot_calendar(rows).select(*SNAPSHOT, F.inline(F.array(*roles))).dropna()
+    ticket = Window.partitionBy(*TICKET).orderBy("as_of")
+    is_ticket = F.col("ticket_id").isNotNull()
+    neighbours = {
+        "seen_before": is_ticket & F.lag("as_of").over(ticket).isNotNull(),
+        "seen_after": is_ticket & F.lead("as_of").over(ticket).isNotNull(),
+    }
+    # A sighting that has a next one opens a gap, and that next one closes it.
+    open_gaps = F.sum(F.col("opened") - F.col("closed")).over(desk_timeline())
     return (
-        rows.where(F.col("ticket_id").isNotNull())
-        .join(calendar, list(SNAPSHOT))
-        .groupBy("mailbox_id", F.col("judged").alias("as_of"), "ticket_id")
-        .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in views))
-        .where(F.col("before") & F.col("after"))
+        rows.select(*TICKET, "as_of")
+        .distinct()
+        .withColumns(neighbours)
         .groupBy(*SNAPSHOT)
-        .agg(F.count("*").alias("expected"), F.count_if(~F.col("here")).alias("missing"))
-        .withColumn("missing_share", F.col("missing") / F.col("expected"))
+        .agg(
+            F.count_if("seen_after").alias("opened"),
+            F.count_if("seen_before").alias("closed"),
+            F.count_if(F.col("seen_before") & F.col("seen_after")).alias("present"),
+        )
+        .withColumn("missing", open_gaps - F.col("opened"))
+        .select(*SNAPSHOT, (F.col("present") + F.col("missing")).alias("expected"), "missing")
+        .withColumn("missing_share", F.try_divide("missing", "expected"))
         .where((F.col("missing") >= min_tickets) & (F.col("missing_share") >= min_share))
     )
 
