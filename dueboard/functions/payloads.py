@@ -1,7 +1,10 @@
 """Base64 and JSON, read strictly and without ever failing a job."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from dueboard.functions.columns import ColumnOrName, as_column
 from dueboard.functions.text import enclose
@@ -13,6 +16,8 @@ JSON_OPTIONS = {
     "maxStringLen": str(2**31 - 1),
 }
 
+_END_MARK = uuid.uuid4().hex
+
 
 def encode_payload(content: ColumnOrName) -> Column:
     """Bytes as standard base64 on a single line."""
@@ -30,16 +35,22 @@ def decode_payload(text: ColumnOrName) -> Column:
     return F.when(in_alphabet, F.try_to_binary(packed, F.lit("base64")))
 
 
-def is_json_object(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one well-formed JSON object.
+def parse_json_object(text: ColumnOrName, schema: str) -> Column:
+    """A JSON object read as a struct or a map of texts; null unless it is the whole text.
 
-    ``from_json`` stops reading after the first value and so overlooks whatever follows it.
-    Parsing the text as the first of two list items makes it read to the end.
+    ``from_json`` stops reading after the first value and so overlooks whatever follows it. The
+    text is therefore parsed as the first of two list items. The second holds a random mark, which
+    no text can forge, and shows that the parser got to the end.
     """
-    items = F.from_json(enclose("[", as_column(text), ",null]"), "array<struct<>>", JSON_OPTIONS)
-    return F.to_json(items).eqNullSafe("[{},null]")
-
-
-def parse_json_object(text: ColumnOrName, schema: str) -> Column:
-    """A JSON object read with a declared schema; null unless the whole text is well-formed."""
-    return F.when(is_json_object(text), F.from_json(text, schema, JSON_OPTIONS))
+    declared = DataType.fromDDL(schema)
+    is_map = isinstance(declared, MapType)
+
+    def first_if_whole(items: Column) -> Column:
+        first = F.get(items, 0) if is_map else F.get(items, 0).dropFields("_end")
+        return F.when(F.get(items, 1)["_end"] == _END_MARK, first)
+
+    listed = enclose("[", as_column(text), f',{{"_end":"{_END_MARK}"}}]')
+    item = declared if is_map else declared.add("_end", "string")
+    # As the argument of a function the list is parsed once, however often it is used.
+    parsed = F.array(F.from_json(listed, ArrayType(item), JSON_OPTIONS))
+    return F.get(F.transform(parsed, first_if_whole), 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dueboard import MailRules, ReportRules
 from dueboard.functions.deadlines import deadline_bucket, sla_cutoff, sla_status
 from dueboard.functions.numbers import lenient_int, percent_text, row_total, share_percent
-from dueboard.functions.payloads import decode_payload, encode_payload, is_json_object
+from dueboard.functions.payloads import decode_payload, encode_payload, parse_json_object
 from dueboard.functions.text import escape_markup, normalize_label, report_name
 from dueboard.functions.times import (
     hours_between,
@@ -166,4 +166,6 @@ def test_only_whole_json_objects_count(spark):
     expected = dict.fromkeys(["{}", ' {"a": [1, {"b": null}], "a": 2}\n'], True)
     expected |= dict.fromkeys([None, "", "null", "[{}]", '{"a": 1', "{} {}", "{},{}"], False)
     expected |= dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": 1,}', "{}]", "{}}"], False)
-    assert evaluate(spark, is_json_object("x"), expected) == expected
+    expected |= dict.fromkeys(["{},null] <html>", '{},{"_end":"x"}]'], False)
+    is_object = parse_json_object("x", "a array<struct<b: string>>").isNotNull()
+    assert evaluate(spark, is_object, expected) == expected
