@@ -30,7 +30,7 @@ def standalone_in_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_with_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that each run could have examined, had there been no limit."""
+    """The messages that a run could have examined but for the limit, and how many runs."""
     runs = read_table(spark, data_dir, "report_runs")
     return selection.recent_with_attachments(runs, read_messages(spark, data_dir))
 

@@ -1,6 +1,6 @@
 WITH counted AS (
     SELECT mailbox_id, message_id, received_utc,
-           (SELECT count(*) FROM ${recent_with_attachments} r
+           (SELECT count(*) FROM ${shared/messages_in_reach} r
             WHERE r.mailbox_id = m.mailbox_id AND r.message_id = m.message_id) AS eligible_runs,
            (SELECT count(*) FROM ${shared/examined_matches} r
             WHERE r.mailbox_id = m.mailbox_id AND r.message_id = m.message_id) AS examined_runs,

@@ -12,11 +12,12 @@ from dueboard.intake.selection import (
     latest_match,
     newest_messages,
     recent_with_attachments,
+    search_mail,
 )
 from dueboard.report.recipients import mailing_lists
 from dueboard.sources.mail import read_attachments, read_messages
 from dueboard.sources.tables import read_tables
-from tests.support.compare import rows_of
+from tests.support.compare import rows_of, sql_rows
 from tests.support.tables import AS_OF, attachment, frame, mailbox, message, page, run
 
 
@@ -60,12 +61,33 @@ def test_an_export_in_eleventh_place_is_missed_unless_the_limit_is_lifted(spark)
 @pytest.mark.parametrize(("days_back", "limit"), [(1, 1), (3, 25)])
 def test_the_shortlist_equals_the_head_of_the_full_ranking(spark, awkward_dir, days_back, limit):
     runs, pages = read_tables(spark, awkward_dir, "report_runs", "message_pages")
+    rules = MailRules(days_back=days_back, message_limit=limit)
+    sql = f"""
+        SELECT run_id, message_id, row_number() OVER (
+            PARTITION BY run_id ORDER BY received_utc DESC, message_id DESC) AS place
+        FROM report_runs JOIN ${{read_messages}} USING (mailbox_id)
+        WHERE has_attachments
+          AND received_utc BETWEEN started_utc - INTERVAL {days_back} DAY AND started_utc
+        QUALIFY place <= {limit}
+    """
+    ranked = newest_messages(runs, read_messages(pages), rules)
+    assert rows_of(ranked, "run_id", "message_id", "recency_rank") == sql_rows(awkward_dir, sql)
+
+
+@pytest.mark.parametrize("search", [search_mail, export_mail_audit])
+def test_no_limit_equals_a_limit_that_is_never_reached(spark, awkward_dir, search):
+    *tables, pages = read_tables(spark, awkward_dir, "report_runs", "mailboxes", "message_pages")
+    unlimited, limited = (
+        rows_of(search(*tables, read_messages(pages), MailRules(message_limit=limit)))
+        for limit in (None, 1_000)
+    )
+    assert unlimited == limited
 
-    def ranked(message_limit):
-        rules = MailRules(days_back=days_back, message_limit=message_limit)
-        return newest_messages(runs, read_messages(pages), rules)
 
-    assert rows_of(ranked(limit)) == rows_of(ranked(None).where(f"recency_rank <= {limit}"))
+def test_a_message_is_listed_once_however_many_runs_see_it(spark):
+    messages = inbox(spark, *(message(str(n), AS_OF) for n in range(1_000)))
+    seen = recent_with_attachments(frame(spark, "report_runs", map(run, range(1_000))), messages)
+    assert rows_of(seen, "runs") == [(1_000,)] * 1_000
 
 
 def test_the_first_spreadsheet_must_be_a_file(spark):
