@@ -74,7 +74,7 @@ def attachment_listings(pages: DataFrame) -> DataFrame:
 
 
 def current_attachments(listings: DataFrame) -> DataFrame:
-    """The entries of each message's last readable listing, one per row.
+    """The entries of each message's last readable listing, one per row, with its ``page_id``.
 
     The base64 text stays behind before the shuffle. Whatever is needed from it has to be added
     to the entries first.
@@ -82,12 +82,12 @@ def current_attachments(listings: DataFrame) -> DataFrame:
     light = F.transform("entries", lambda entry: entry.dropFields("content_text"))
     last_readable = [F.col("entries").isNull(), F.desc("fetched_utc"), F.desc("page_id")]
     current = first_rows(listings.withColumn("entries", light), MESSAGE, last_readable)
-    return current.select(*MESSAGE, F.inline("entries"))
+    return current.select(*MESSAGE, "page_id", F.inline("entries"))
 
 
 def read_attachments(pages: DataFrame) -> DataFrame:
     """One row per attachment with its place in the list, from each message's current page."""
-    return current_attachments(attachment_listings(pages))
+    return current_attachments(attachment_listings(pages)).drop("page_id")
 
 
 def unreadable_pages(pages: DataFrame, source: str) -> DataFrame:
