@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dueboard.layout import MAILED_TABLES, SUMMARY_LABELS
+from dueboard.layout import MAILED_TABLES
 from dueboard.report import counts, digest, summary, tickets
 from dueboard.sources.tables import read_archive
 
@@ -70,9 +70,4 @@ def html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject, headline numbers and body of the mail."""
-    rows = read_archive(spark, data_dir)
-    open_line = {"open_count": SUMMARY_LABELS["open_count"]}
-    return digest.report_digest(
-        summary.summary_table(summary.summary_kpis(rows), labels=open_line),
-        counts.stacked_report_rows(rows, tables=MAILED_TABLES),
-    )
+    return digest.digest_of_lines(counts.mailed_lines(read_archive(spark, data_dir)))

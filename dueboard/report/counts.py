@@ -20,12 +20,15 @@ from dueboard.layout import (
     GRAND,
     GRAND_LABEL,
     GROUP_OUTAGES,
+    MAILED_TABLES,
     MEASURES,
     OVERDUE_TODAY,
     QUEUE_BREAKDOWN,
     REGION_TABLES,
     SNAPSHOT,
     SUBTOTAL,
+    SUMMARY,
+    SUMMARY_LABELS,
     ReportTable,
 )
 from dueboard.operators.filters import (
@@ -100,10 +103,38 @@ def stacked_report_rows(
     tables: Sequence[ReportTable] = COUNT_TABLES,
 ) -> DataFrame:
     """Several count tables in one, told apart by ``table_name``; absent columns are null."""
-    sheet = [*by, "table_name"]
     shares = F.array(*(_share_of_cell(table) for table in tables))
-    cells = _count_cells(rows, tables, by, rules).select(*by, F.inline(shares))
+    return _stack(_count_cells(rows, tables, by, rules).select(*by, F.inline(shares)), by)
+
+
+def mailed_lines(
+    rows: DataFrame, by: Sequence[str] = SNAPSHOT, rules: ReportRules = REPORT_RULES
+) -> DataFrame:
+    """All that the mail shows, from one scan: its count tables, and the summary's open count."""
+    open_share = F.struct(
+        F.lit(SUMMARY.name).alias("table_name"),
+        *(F.lit("").alias(name) for name in ("region", "detail")),
+        *(F.lit(0).alias(name) for name in BUCKETS),
+        F.col("open_count").alias("total"),
+    )
+    shares = F.array(*map(_share_of_cell, MAILED_TABLES), open_share)
+    lines = _stack(_count_cells(rows, MAILED_TABLES, by, rules).select(*by, F.inline(shares)), by)
+    label = F.when(F.col("table_name") == SUMMARY.name, SUMMARY_LABELS["open_count"])
+    return lines.withColumns({"label": label, "value": F.col("total").cast("string")})
+
+
+def region_label_runs(
+    rows: DataFrame, by: Sequence[str] = SNAPSHOT, rules: ReportRules = REPORT_RULES
+) -> DataFrame:
+    """Runs of equal region labels in the three tables by region, to show each label once."""
+    sheet = [*by, "table_name"]
+    lines = stacked_report_rows(rows, by, rules, REGION_TABLES)
+    return label_runs(lines.select(*sheet, "report_row", "region"), "region", "report_row", sheet)
 
+
+def _stack(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Total and number the shares that cells have in several tables."""
+    sheet = [*by, "table_name"]
     name, kind = F.col("table_name"), F.col("row_kind")
     has_subtotals = name.isin([table.name for table in REGION_TABLES])
     lines = with_subtotals(cells, "region", "detail", MEASURES, sheet)
@@ -115,23 +146,14 @@ def stacked_report_rows(
     values = {
         "region": F.col("region"),
         **{table.labels[-1]: detail for table in COUNT_TABLES},
-        **{measure: F.col(measure) for measure in MEASURES},
+        **{bucket: F.col(bucket) for bucket in BUCKETS},
     }
 
     def shown(column: str) -> Column:
         owners = [table.name for table in COUNT_TABLES if column in table.columns]
         return F.when(name.isin(owners), values[column]).alias(column)
 
-    return lines.select(*sheet, "report_row", "row_kind", *map(shown, values))
-
-
-def region_label_runs(
-    rows: DataFrame, by: Sequence[str] = SNAPSHOT, rules: ReportRules = REPORT_RULES
-) -> DataFrame:
-    """Runs of equal region labels in the three tables by region, to show each label once."""
-    sheet = [*by, "table_name"]
-    lines = stacked_report_rows(rows, by, rules, REGION_TABLES)
-    return label_runs(lines.select(*sheet, "report_row", "region"), "region", "report_row", sheet)
+    return lines.select(*sheet, "report_row", "row_kind", *map(shown, values), "total")
 
 
 def _count_table(
@@ -151,9 +173,11 @@ def _count_cells(
     """Count rows per report and combination of labels, in one column named after each table.
 
     Rows that no table counts are not filtered out but lose their labels. They collapse into one
-    cell of zeros, which keeps their report in the result without a second scan.
+    cell of zeros, which keeps their report in the result without a second scan. The
+    ``open_count`` of a cell counts its Level 3 rows.
     """
     flags = {table.name: counts_in(table, rules) for table in tables}
+    flags["open_count"] = is_level3(rules)
     if BACKLOG_MATRIX in tables:
         flags |= {name: counts_in_bucket(name, rules) for name in BUCKETS}
 
