@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on whatever store Spark is set up for."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,6 +25,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The path as ``pyarrow.fs`` names it, for use in tasks."""
+        return re.sub("^s3[an]:", "s3:", self.uri())
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         file_system, path = self._resolve()

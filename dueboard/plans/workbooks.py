@@ -22,7 +22,7 @@ def read_named_sheet(
 ) -> DataFrame:
     """The cells of one named sheet of every file, by default the export's info sheet."""
     decoded = workbooks.decode_sheets(_files(spark, data_dir), sheet, header_row)
-    return workbooks.sheet_cells(decoded)
+    return workbooks.sheet_cells(materialize(decoded, "sheets"))
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,16 @@ SCHEMAS = {
         "body string"
     ),
     "stored_downloads": "url string, content binary",
+    "delivery_receipts": (
+        "receipt_id bigint, mailbox_id bigint, stored_utc timestamp_ntz, "
+        "attempted_utc timestamp_ntz, report_date date, run_id bigint, http_status int, "
+        "retry_after_seconds int, body string"
+    ),
 }
 
+# By default a stream skips a file that was written over a week before it was moved into place.
+ANY_FILE_AGE = "100000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table."""
@@ -48,8 +56,7 @@ def stream_table(
 
     A batch takes ``files_per_batch`` files, or by default up to 64 GB of them.
     """
-    # By default Spark would skip a file that was written over a week before it was moved here.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -18,6 +18,7 @@ from dueboard.sources.workbooks import UNUSABLE, decode_sheets, read_workbooks,
 from dueboard.streaming.runner import for_each_batch
 
 _FILE = ("file_id", *SNAPSHOT)
+_UNLISTED_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,10 @@ class WorkbookIngest:
         checkpoint = f"{self.path}/ingest_checkpoint"
         return for_each_batch(decode_sheets(files), self._append, checkpoint, every)
 
+    def load_unlisted(self, files: DataFrame) -> None:
+        """Load all the files that a stream cannot see, as one batch that replaces the last such."""
+        self._append(decode_sheets(files), _UNLISTED_BATCH)
+
     def summary(self, rules: ReportRules = REPORT_RULES) -> DataFrame:
         """One row per file with its status and what the ticket table holds of it."""
         counts = {

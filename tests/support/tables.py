@@ -19,6 +19,8 @@ SENDER = "svc@example.com"
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
+    "date": pa.date32(),
+    "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
