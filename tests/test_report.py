@@ -2,6 +2,7 @@
 
 import json
 import re
+import zipfile
 from datetime import timedelta
 
 import pytest
@@ -16,9 +17,10 @@ from dueboard.report.bundle import build_reports
 from dueboard.report.outbox import build_outbox, describe_envelopes
 from dueboard.report.summary import summary_kpis, summary_table
 from dueboard.report.workbook import render_workbooks
+from dueboard.sinks import xlsx
 from dueboard.sources.tables import read_archive
 from dueboard.sources.xlsx import Workbook
-from tests.support.compare import assert_matches_statement, rows_of, sql_rows
+from tests.support.compare import rows_of, sql_rows
 from tests.support.tables import AS_OF, archive, snapshot, table_of
 from tests.support.workbooks import members_of, read_grids
 
@@ -103,9 +105,12 @@ def test_other_rules_and_another_time(export):
     assert rows_of(summary_kpis(later, rules=rules), "open_count", "due_today_count") == [(2, 2)]
 
 
-def test_worklists_ranked_in_blocks_equal_those_ranked_whole(spark, awkward_dir):
-    ranked = tickets.technician_worklists(read_archive(spark, awkward_dir), rows_per_task=20)
-    assert_matches_statement(ranked, awkward_dir, "technician_worklists")
+def test_a_long_worklist_is_ranked_across_its_hours(spark):
+    listed = [(AS_OF + timedelta(seconds=37 * n), -n) for n in range(3_000)]
+    listed += [(AS_OF, 40_000 * n) for n in range(1, 20)]
+    rows = archive(spark, snapshot(*({"deadline": str(due), "row_no": n} for due, n in listed)))
+    ranked = rows_of(tickets.technician_worklists(rows), "list_rank", "deadline", "row_no")
+    assert ranked == [(rank, *ticket) for rank, ticket in enumerate(sorted(listed), start=1)]
 
 
 def test_digest_holds_each_headline_before_its_table(spark, awkward_dir):
@@ -164,11 +169,19 @@ def test_a_report_too_long_for_a_sheet_continues_in_further_volumes(spark, confi
     names = [volume.file_name.split("2024")[1] for volume in volumes]
     assert names == [".xlsx", " (2).xlsx", " (3).xlsx"]
     sheets = [list(read_grids(volume.content)["Data"].values())[1:] for volume in volumes]
-    assert max(map(len, sheets)) <= 200
+    assert list(map(len, sheets)) == [200, 200, 100]
     assert [cells[0] for sheet in sheets for cells in sheet] == [row["ticket_id"] for row in long]
     assert (single.mailbox_id, len(read_grids(single.content)["Data"])) == (2, 201)
 
 
+def test_a_sheet_beyond_the_limit_of_plain_zip_is_written(monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 50_000)
+    monkeypatch.setattr(xlsx, "_ZIP64_FROM_BYTES", 10_000)
+    template = xlsx.WorkbookTemplate([xlsx.SheetLayout("Data", False, [9], ["Number"])])
+    content = template.fill((1, b"<c><v>%d</v></c>" % n, 1) for n in range(5_000))
+    assert len(read_grids(content)["Data"]) == 5_001
+
+
 def test_envelope(export):
     report = export.select(*SNAPSHOT).distinct()
 

@@ -45,6 +45,15 @@ def test_a_later_run_replaces_its_date_whole_and_no_other(spark, store):
     assert data_files(store.path, str(SECOND)) == other_day
 
 
+def test_a_date_that_lost_its_rows_loses_its_report(spark, store):
+    backfill_reports(archive(spark, TWO_DAYS), store)
+    remaining = archive(spark, TWO_DAYS[2:])
+    assert backfill_reports(remaining, store, first_day=SECOND) == []
+    assert backfill_reports(remaining, store) == [FIRST]
+    assert rows_of(store.overview(), "report_date") == [(SECOND,)]
+    assert backfill_reports(remaining, store) == []
+
+
 def test_a_restart_builds_only_the_unfinished_dates(spark, store):
     rows = archive(spark, TWO_DAYS)
     with stopping_after("overdue_today", writes=2):
@@ -145,3 +154,22 @@ def test_publishing_twice_leaves_one_envelope_with_the_digest_and_the_workbook(s
         (2, "unknown_alias: 'nobody' at position 0"),
         (3, "no subscription"),
     ]
+
+
+def test_a_shorter_report_leaves_no_rows_in_the_volumes_of_a_longer_one(spark, tmp_path):
+    for size in (500, 10):
+        reports = build_reports(archive(spark, snapshot(*[{}] * size)))
+        handouts.write_workbooks(reports, f"{tmp_path}/workbooks", rows_per_sheet=200)
+        sheets = handouts.exported_sheets(spark, str(tmp_path)).where("sheet_name = 'Data'")
+        assert rows_of(sheets, "row_count") == [(size,)]
+
+
+def test_a_report_of_several_volumes_has_one_envelope(spark, tmp_path):
+    subscription = frame(spark, "subscriptions", [{"mailbox_id": 1, "list_pos": 0, "alias": "lead"}])
+    lists = mailing_lists(subscription, frame(spark, "mailboxes", [mailbox(1)]))
+    outbox = Outbox(ReportStore(spark, str(tmp_path)), rows_per_sheet=200)
+    for size, volumes in ((500, [(1, 2), (1, 3)]), (10, [])):
+        rows = archive(spark, *(snapshot(*[{}] * size, mailbox_id=desk) for desk in (1, 2)))
+        outbox.publish_reports(build_reports(rows), lists)
+        assert rows_of(outbox.envelopes.read(), "mailbox_id") == [(1,)]
+        assert rows_of(outbox.continuations.read(), "mailbox_id", "volume") == volumes

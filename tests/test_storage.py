@@ -1,17 +1,11 @@
 from datetime import date, datetime
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from dueboard.session import (
-    SHARED_FOLDER_SETTING,
-    materialized,
-    run_together,
-    scratch_folder,
-    shared_folder,
-)
+from dueboard import session
+from dueboard.session import materialized, run_together, scratch_folder, shared_folder
 from dueboard.sinks.files import write_files
 from dueboard.sinks.progress import Progress, fingerprint_days, in_steps
 from dueboard.sinks.tables import StoredTable
@@ -112,7 +106,7 @@ def test_fingerprints_ignore_row_order_but_not_where_nulls_are(spark):
 def test_files_are_replaced_and_nothing_else_is_left(spark, tmp_path):
     folder = tmp_path / "пораки 1"
     for content in (b"first", b"second"):
-        files = table_of(spark, relative_path=["desk=1/a b.gz"], content=[content])
+        files = table_of(spark, relative_path=["desk=1/a b.gz"], volume=[1], content=[content])
         write_files(files, str(folder))
     written = {path.name: path.read_bytes() for path in (folder / "desk=1").iterdir()}
     assert written == {"a b.gz": b"second"}
@@ -126,15 +120,17 @@ def test_a_temporary_copy_lies_in_the_shared_folder_and_is_removed(spark):
     assert all(path.is_relative_to(shared) and not path.exists() for path in files)
 
 
-def test_a_cluster_needs_a_shared_folder():
-    def session(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    configured = session({SHARED_FOLDER_SETTING: "hdfs:///shared/"})
-    assert scratch_folder(configured, "x").startswith("hdfs:///shared/x-")
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        scratch_folder(session({}), "x")
+def test_without_a_shared_folder_the_warehouse_serves_if_executors_see_it(
+    spark, configure, monkeypatch
+):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "spark.made.up.dir")
+    assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="all executors share"):
+        scratch_folder(spark, "x")
+    configure(session.SHARED_FOLDER_SETTING, "hdfs:///shared/")
+    assert scratch_folder(spark, "x").startswith("hdfs:///shared/x-")
 
 
 def test_actions_run_together_all_end_before_a_failure_is_raised(spark):
