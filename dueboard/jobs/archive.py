@@ -10,7 +10,8 @@ from dueboard.functions.columns import first_that_applies
 from dueboard.functions.times import day_of, parse_day_first
 from dueboard.jobs.findings import quarantine_files
 from dueboard.layout import SNAPSHOT
-from dueboard.operators.shaping import merge_counts
+from dueboard.operators.ordered import first_rows
+from dueboard.operators.shaping import conform_columns, merge_counts
 from dueboard.session import materialized
 from dueboard.sinks.tables import StoredTable
 from dueboard.sources.tables import SCHEMAS
@@ -34,8 +35,8 @@ class TicketArchive:
     @property
     def sources(self) -> StoredTable:
         """For each merged snapshot, the file that it came from."""
-        schema = "mailbox_id bigint, as_of timestamp_ntz, file_id bigint"
-        return self._table("archive_files", schema)
+        file = "file_id bigint, file_name string, saved_at timestamp_ltz"
+        return self._table("archive_files", f"mailbox_id bigint, as_of timestamp_ntz, {file}")
 
     def seed(self, rows: DataFrame) -> None:
         """Fill a new archive with existing rows. Once that has succeeded, this does nothing."""
@@ -45,11 +46,13 @@ class TicketArchive:
             folder.mark(_SEEDED)
 
     def merge(self, files: DataFrame) -> None:
-        """Make each snapshot the rows of its usable file with the highest id, even if it has none.
+        """Make each snapshot the rows of its newest usable file, even if that has none.
 
-        Unusable files are quarantined and change nothing. Nor do files that were merged before or
-        that a correction has superseded.
+        Files from a folder are ordered by when they were saved and then by name; those of the
+        table, which count as older, by id. Unusable files are quarantined and change nothing. Nor
+        do files that were merged before or that a correction has superseded.
         """
+        self.sources.finish_interrupted()
         with materialized(decode_sheets(files)) as decoded:
             verdicts = validate_workbooks(decoded)
             quarantine_files(verdicts, self.path)
@@ -84,10 +87,13 @@ class TicketArchive:
 
     def _newer_files(self, verdicts: DataFrame) -> DataFrame:
         usable = verdicts.where(~F.col("status").isin(*UNUSABLE))
-        best = _dated(usable.groupBy(*SNAPSHOT).agg(F.max("file_id").alias("file_id")))
-        merged = self.sources.read().select(*SNAPSHOT, F.col("file_id").alias("merged_id"))
-        is_newer = F.col("merged_id").isNull() | (F.col("file_id") > F.col("merged_id"))
-        return best.join(merged, list(SNAPSHOT), "left").where(is_newer).drop("merged_id")
+        files = conform_columns(_dated(usable), self.sources.schema)
+        name = F.when(F.col("saved_at").isNotNull(), F.col("file_name"))
+        recency = F.struct("saved_at", name.alias("name"), "file_id")
+        best = first_rows(files.withColumn("recency", recency), SNAPSHOT, [F.desc("recency")])
+        merged = self.sources.read().select(*SNAPSHOT, recency.alias("merged"))
+        is_newer = F.col("merged").isNull() | (F.col("recency") > F.col("merged"))
+        return best.join(merged, list(SNAPSHOT), "left").where(is_newer).select(files.columns)
 
     def _table(self, name: str, schema: str) -> StoredTable:
         schema = f"{schema}, snapshot_date date"

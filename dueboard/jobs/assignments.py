@@ -11,7 +11,7 @@ from dueboard.functions.numbers import row_total
 from dueboard.layout import SNAPSHOT, TICKET
 from dueboard.operators.runs import run_number
 from dueboard.operators.shaping import append_rows
-from dueboard.operators.snapshots import desk_timeline, sightings
+from dueboard.operators.snapshots import desk_timeline, sightings, snapshots
 from dueboard.session import materialized
 from dueboard.sinks.tables import StoredTable, filing_week
 
@@ -37,6 +37,17 @@ class AssignmentHistory:
     spark: SparkSession
     path: str
 
+    def catch_up(self, rows: DataFrame) -> None:
+        """Merge a whole archive. A desk that has lost a merged snapshot is versioned anew."""
+        self._merged.finish_interrupted()
+        self._versions.finish_interrupted()
+        lost = self._merged.read().join(snapshots(rows), list(SNAPSHOT), "left_anti")
+        with materialized(lost.select("mailbox_id").distinct()) as desks:
+            for table in () if desks.isEmpty() else (self._versions, self._merged):
+                outdated = table.read().join(desks, "mailbox_id", "left_semi")
+                table.upsert(outdated.limit(0), ["mailbox_id"], outdated)
+        self.merge(rows)
+
     def merge(self, rows: DataFrame) -> None:
         """Merge the whole snapshots in ``rows`` that are new or have changed.
 

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueboard.functions.times import day_of
+from dueboard.functions.columns import row_hash
+from dueboard.functions.times import day_of, is_on_days
 from dueboard.layout import SNAPSHOT, TICKET
 from dueboard.operators.filters import with_deadline
 from dueboard.operators.shaping import append_rows
@@ -25,6 +26,11 @@ _TICKETS_SCHEMA = (
     "group_id string, deadline timestamp_ntz, week date"
 )
 _DESKS_SCHEMA = "mailbox_id bigint, as_of timestamp_ntz, bucket int"
+# A piece is the rows of a snapshot that landed together, with a hash of what they say.
+_PIECE = [*SNAPSHOT, "landed_at", "hash"]
+_PIECES_SCHEMA = (
+    "mailbox_id bigint, as_of timestamp_ntz, landed_at timestamp_ntz, hash bigint, week date"
+)
 
 
 @dataclass(frozen=True)
@@ -41,13 +47,20 @@ class TicketState:
     path: str
 
     def catch_up(self, rows: DataFrame, days_per_batch: int = 31) -> list[date]:
-        """Apply, in order, the landing dates that are new or have changed; return them."""
-        day = day_of("landed_at")
+        """Apply, in order, the landing dates that are new or have changed; return them.
+
+        ``rows`` is the whole archive. A desk from which applied rows have been withdrawn, as by a
+        corrected export, is first rebuilt from the rows that it has now.
+        """
         progress = Progress(self.spark, f"{self.path}/ticket_state_progress")
-        due = progress.pending(fingerprint_days(rows, day, [*SNAPSHOT, "row_no", "landed_at"]))
+        content = F.bit_xor(row_hash(["row_no", "ticket_id", *_CURRENT])).alias("hash")
+        landings = rows.groupBy(*SNAPSHOT, "landed_at").agg(content, filing_week("landed_at"))
+        with materialized(landings) as pieces:
+            self._follow_corrections(rows, pieces)
+            due = progress.pending(fingerprint_days(pieces, day_of("landed_at"), _PIECE))
         for batch in in_steps(due, days_per_batch):
             _log.info("Applying the rows that landed from %s to %s", min(batch), max(batch))
-            self.apply(rows.where(day.isin(*batch)))
+            self.apply(rows.where(is_on_days("landed_at", batch)))
             progress.record(batch)
         return sorted(due)
 
@@ -62,8 +75,29 @@ class TicketState:
         tickets = self._tickets.read().join(self._desks.read(), "mailbox_id")
         return tickets.select(*TICKET, "first_seen", "last_seen", *_CURRENT, is_open)
 
+    def _follow_corrections(self, rows: DataFrame, pieces: DataFrame) -> None:
+        """A piece is noted before it is applied, and forgotten only once its desk is rebuilt."""
+        self._pieces.finish_interrupted()
+        if not self._pieces.exists():
+            self._pieces.overwrite(pieces)
+            return
+        with materialized(pieces.join(self._pieces.read(), _PIECE, "left_anti")) as new:
+            self._pieces.upsert(new, _PIECE)
+        with materialized(self._pieces.read().join(pieces, _PIECE, "left_anti")) as withdrawn:
+            if not withdrawn.isEmpty():
+                self._rebuild(rows, withdrawn.select("mailbox_id", desk_bucket()).distinct())
+                self._pieces.upsert(withdrawn.limit(0), _PIECE, withdrawn)
+
+    def _rebuild(self, rows: DataFrame, desks: DataFrame) -> None:
+        own = rows.join(desks, "mailbox_id", "left_semi")
+        self._tickets.finish_interrupted()
+        with materialized(_records(own)) as rebuilt:
+            outdated = self._tickets.read().join(desks, "mailbox_id", "left_semi")
+            self._tickets.upsert(rebuilt, ["mailbox_id"], append_rows([outdated, rebuilt]))
+        self._desks.upsert(_newest(own), ["mailbox_id"], desks)
+
     def _merge_tickets(self, rows: DataFrame) -> None:
-        batch = with_deadline(_condense(rows.withColumn("first_seen", F.col("as_of"))))
+        batch = _records(rows)
         self._tickets.finish_interrupted()
         if not self._tickets.exists():
             self._tickets.overwrite(batch)
@@ -74,12 +108,9 @@ class TicketState:
             self._tickets.update(weeks, lambda stored: _condense(append_rows([stored, landed])))
 
     def _merge_desks(self, rows: DataFrame) -> None:
-        def newest(desks: DataFrame) -> DataFrame:
-            return desks.groupBy("mailbox_id").agg(F.max("as_of").alias("as_of"), desk_bucket())
-
-        with materialized(newest(rows)) as landed:
+        with materialized(_newest(rows)) as landed:
             buckets = self._desks.partitions_of(landed)
-            self._desks.update(buckets, lambda stored: newest(stored.unionByName(landed)))
+            self._desks.update(buckets, lambda stored: _newest(stored.unionByName(landed)))
 
     @property
     def _tickets(self) -> StoredTable:
@@ -89,6 +120,18 @@ class TicketState:
     def _desks(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/ticket_state_desks", _DESKS_SCHEMA, "bucket")
 
+    @property
+    def _pieces(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/ticket_state_pieces", _PIECES_SCHEMA, "week")
+
+
+def _newest(desks: DataFrame) -> DataFrame:
+    return desks.groupBy("mailbox_id").agg(F.max("as_of").alias("as_of"), desk_bucket())
+
+
+def _records(rows: DataFrame) -> DataFrame:
+    return with_deadline(_condense(rows.withColumn("first_seen", F.col("as_of"))))
+
 
 def _condense(records: DataFrame) -> DataFrame:
     """From archive rows or earlier records, one record per ticket with its last sighting."""

@@ -10,13 +10,14 @@ most. Calendars grow with the number of desks, so joins with them carry no broad
 broadcasts them while they are small and otherwise splits the partitions of large snapshots.
 """
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dueboard.functions.columns import all_known
-from dueboard.functions.times import day_of, wall_clock
+from dueboard.functions.times import day_of, is_on_days, wall_clock
 from dueboard.layout import SNAPSHOT, TICKET
 from dueboard.operators.ordered import first_rows
 
@@ -33,6 +34,11 @@ def snapshot_day(rows: DataFrame) -> Column:
     return F.col("snapshot_date") if "snapshot_date" in rows.columns else day_of("as_of")
 
 
+def snapshots_of_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """The rows of some snapshot dates, by filters that reach the scan and prune its partitions."""
+    return rows.where(is_on_days("as_of", days) & snapshot_day(rows).isin(list(days)))
+
+
 def desk_timeline() -> WindowSpec:
     """The snapshots of a desk in time order."""
     return Window.partitionBy("mailbox_id").orderBy("as_of")

@@ -39,10 +39,13 @@ class Progress:
         finished = {day: fingerprint for _, day, fingerprint in self._entries()}
         return {day: current for day, current in days.items() if finished.get(day) != current}
 
+    def days(self) -> set[date]:
+        """The days that were finished at any time."""
+        return {day for _, day, _ in self._entries()}
+
     def reopen(self, days: Fingerprints) -> None:
         """Forget that these days were finished, before their output is rewritten."""
-        finished = {day for _, day, _ in self._entries()}
-        self.record(dict.fromkeys(finished & set(days)))
+        self.record(dict.fromkeys(self.days() & set(days)))
 
     def record(self, days: Fingerprints) -> None:
         """Log these days as finished."""

@@ -1,11 +1,17 @@
 """Properties of the physical plans that decide how queries behave on large input."""
 
 import re
+from datetime import date
 
 import pytest
 
+from dueboard.analytics import backlog
+from dueboard.functions.times import is_on_days
+from dueboard.operators.snapshots import snapshots_of_days
 from dueboard.plans import drilldowns, histories, mail, quality, reports, trends
 from dueboard.plans.catalog import all_queries
+from dueboard.session import materialize
+from dueboard.sources.tables import read_archive
 
 TOPICS = {topic.__name__ for topic in (reports, drilldowns, mail, quality, trends, histories)}
 QUERIES = {name: query for name, query in all_queries().items() if query.__module__ in TOPICS}
@@ -41,20 +47,29 @@ def test_no_forced_broadcast_cross_join_single_task_or_python(plan_of, name):
         ("stacked_report_rows", 2),
         ("region_label_runs", 2),
         ("html_tables", 2),
+        ("report_digest", 2),
     ],
 )
 def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
     plan = plan_of(name)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
+    assert "Join" not in plan
 
 
-@pytest.mark.parametrize(
-    "name", ["backlog_matrix", "report_digest", "due_by_today", "overdue_ageing"]
-)
+@pytest.mark.parametrize("name", ["backlog_matrix", "report_digest", "due_by_today"])
 def test_each_deadline_is_parsed_once(plan_of, name):
     assert plan_of(name).count("regexp_replace(deadline") == 1
 
 
+def test_ageing_parses_each_deadline_once_for_its_stored_counts(plan_of, monkeypatch):
+    def explained(df, label):
+        df.explain()
+        return materialize(df, label)
+
+    monkeypatch.setattr(backlog, "materialize", explained)
+    assert plan_of("overdue_ageing").count("regexp_replace(deadline") == 1
+
+
 def test_counting_never_reads_the_remarks(plan_of):
     assert "last_remark" not in plan_of("report_digest")
 
@@ -66,3 +81,17 @@ def test_the_queue_filter_reaches_the_scan(plan_of):
 @pytest.mark.parametrize("name", ["deadline_changes", "read_messages", "read_attachments"])
 def test_copies_are_dropped_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(name))
+
+
+def test_a_page_is_parsed_once(plan_of):
+    assert plan_of("read_messages").count("from_json") == 1
+
+
+def test_the_dates_of_a_step_reach_the_scan_as_a_range(spark, awkward_dir, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    rows, days = read_archive(spark, awkward_dir), [date(2024, 3, 25), date(2024, 3, 27)]
+    snapshots_of_days(rows, days).where(is_on_days("landed_at", days)).explain()
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    for column in ("as_of", "landed_at"):
+        assert f"GreaterThanOrEqual({column},2024-03-25" in pushed
+        assert f"LessThanOrEqual({column},2024-03-27" in pushed
