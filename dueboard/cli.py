@@ -5,7 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +15,22 @@ from dueboard.jobs.archive import TicketArchive
 from dueboard.jobs.assignments import AssignmentHistory
 from dueboard.jobs.backfill import backfill_reports
 from dueboard.jobs.bundles import build_report_bundles
+from dueboard.jobs.corrections import CorrectedHistory
 from dueboard.jobs.cycle import DailyCycle
+from dueboard.jobs.delivery import delivery_status, record_undelivered
 from dueboard.jobs.fetch import fetch_daily_exports
 from dueboard.jobs.publish import Outbox
+from dueboard.jobs.purge import purge_delivered
 from dueboard.jobs.ticket_state import TicketState
+from dueboard.operators.shaping import append_rows
 from dueboard.plans.catalog import all_queries
 from dueboard.report.recipients import mailing_lists, resolve_recipients
 from dueboard.rules import MailRules, ReportRules
 from dueboard.session import build_session, materialized
 from dueboard.sinks.report_store import ReportStore
+from dueboard.sources.saved_files import listed_workbooks, unlisted_workbooks, workbook_folder
 from dueboard.sources.tables import read_archive, read_table, read_tables, stream_table
-from dueboard.sources.workbooks import decode_sheets, validate_workbooks, workbook_folder
+from dueboard.sources.workbooks import decode_sheets, validate_workbooks
 from dueboard.streaming.arrivals import ExportArrivals
 from dueboard.streaming.boards import BacklogBoard, BreachAlerts, FaultArrivals
 from dueboard.streaming.reports import incremental_reports
@@ -79,6 +84,19 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     Outbox(_daily_reports(spark, args)).publish_days(lists, args.day)
 
 
+def deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Check the queued mail against the sender's receipts, and record what was not accepted."""
+    job, now = DailyCycle(spark, args.out), datetime.now(UTC).replace(tzinfo=None)
+    outboxes = job.outbox, Outbox(_daily_reports(spark, args))
+    envelopes = append_rows(outbox.envelopes.read() for outbox in outboxes)
+    receipts = read_table(spark, args.data, "delivery_receipts")
+    with materialized(delivery_status(envelopes, receipts, now)) as statuses:
+        record_undelivered(statuses, args.out)
+        if args.purge:
+            purge_delivered(job, statuses)
+        statuses.groupBy("status").count().show()
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the daily reports as XLSX workbooks, or their data sheets as CSV and JSON."""
     write = handouts.export_data_sheets if args.text else handouts.export_workbooks
@@ -92,11 +110,18 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     archive.merge(_workbooks(spark, args))
 
 
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Merge saved workbooks, then update the daily reports and the ticket records."""
+    history = CorrectedHistory(spark, args.out, _report_rules(args))
+    history.archive.seed(read_archive(spark, args.data))
+    history.apply(_workbooks(spark, args))
+
+
 def track(spark: SparkSession, args: Namespace) -> None:
     """Update the current state and the assignment history of all tickets."""
     rows = _archive(spark, args)
     TicketState(spark, args.out).catch_up(rows)
-    AssignmentHistory(spark, args.out).merge(rows)
+    AssignmentHistory(spark, args.out).catch_up(rows)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -119,8 +144,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
     if args.name == "reports":
         job = incremental_reports(source("ticket_rows"), _daily_reports(spark, args), rules, every)
+    elif args.name == "workbooks" and args.files:
+        ingest = WorkbookIngest(spark, out)
+        ingest.load_unlisted(unlisted_workbooks(spark, args.files))
+        job = ingest.start(listed_workbooks(spark, args.files, streaming=True), every)
     elif args.name == "workbooks":
-        job = WorkbookIngest(spark, out).start(_workbooks(spark, args, streaming=True), every)
+        job = WorkbookIngest(spark, out).start(source("workbook_files"), every)
     elif args.name == "arrivals":
         pages = source("message_pages"), source("attachment_pages")
         mailboxes = read_table(spark, args.data, "mailboxes")
@@ -158,11 +187,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=command)
         options.add_argument("--data", default=".", help="folder of the input tables")
         options.add_argument("--out", required=command is not query, help="output folder")
-        if command in (cycle, bundle, backfill, export, validate, stream):
+        if command in (cycle, bundle, backfill, export, correct, validate, stream):
             _add_rules(options, ReportRules)
         if command in (cycle, fetch, stream):
             _add_rules(options, MailRules)
-        if command in (bundle, merge, validate, stream):
+        if command in (bundle, merge, correct, validate, stream):
             options.add_argument("--files", help="folder of XLSX files, in place of the table")
         if command in (backfill, export, track, validate):
             options.add_argument("--archive", help="output of merge, in place of ticket_rows")
@@ -177,7 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     add(publish).add_argument("--day", type=date.fromisoformat, nargs="+", help="default: all")
     add(export).add_argument("--text", action="store_true", help="write CSV and JSON")
     add(bundle).add_argument("--xlsx", action="store_true", help="also write report workbooks")
-    for command in (fetch, merge, track, validate):
+    add(deliveries).add_argument("--purge", action="store_true", help="discard delivered files")
+    for command in (fetch, merge, correct, track, validate):
         add(command)
     live = add(stream)
     live.add_argument("name", choices=STREAMS)
@@ -217,7 +247,7 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_archive(spark, args.data)
 
 
-def _workbooks(spark: SparkSession, args: Namespace, streaming: bool = False) -> DataFrame:
+def _workbooks(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.files:
-        return workbook_folder(spark, args.files, streaming)
-    return (stream_table if streaming else read_table)(spark, args.data, "workbook_files")
+        return workbook_folder(spark, args.files)
+    return read_table(spark, args.data, "workbook_files")

@@ -1,5 +1,7 @@
 """The batch jobs, each run from scratch and summed up from what it stored."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from dueboard.jobs.archive import TicketArchive
 from dueboard.jobs.assignments import AssignmentHistory
 from dueboard.jobs.backfill import backfill_reports, rebuild_days
 from dueboard.jobs.bundles import build_report_bundles
+from dueboard.jobs.corrections import CorrectedHistory
 from dueboard.jobs.cycle import DailyCycle
+from dueboard.jobs.delivery import delivery_status, record_undelivered
 from dueboard.jobs.fetch import fetch_daily_exports
 from dueboard.jobs.publish import Outbox
+from dueboard.jobs.purge import purge_delivered, stored_files
 from dueboard.jobs.ticket_state import TicketState
 from dueboard.layout import (
     GROUP_OUTAGES,
@@ -27,17 +32,16 @@ from dueboard.operators.shaping import append_rows
 from dueboard.report import digest
 from dueboard.report.bundle import build_reports
 from dueboard.report.recipients import mailing_lists
-from dueboard.session import scratch_folder
+from dueboard.session import materialize, scratch_folder
 from dueboard.sinks.report_store import ReportStore
 from dueboard.sources.tables import read_archive, read_table, read_tables
 
+CHECKED_UTC = datetime(2024, 4, 15)
+
 
 def daily_report_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch, report and publish for every scheduled run; the outcome of each."""
-    runs, subscriptions = read_tables(spark, data_dir, "report_runs", "subscriptions")
-    cycle = DailyCycle(spark, scratch_folder(spark, "cycle"))
-    cycle.run(runs, StoredMail.read(spark, data_dir), subscriptions)
-    return cycle.log.read().drop("report_date", "reason")
+    return _finished_cycle(spark, data_dir).log.read().drop("report_date", "reason")
 
 
 def fetch_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +84,27 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily reports and queue their mail; what each envelope says."""
-    outbox = Outbox(_stored_reports(spark, data_dir))
-    outbox.publish_days(mailing_lists(*read_tables(spark, data_dir, "subscriptions", "mailboxes")))
-    return outbox.status().drop("as_of")
+    return _published_outbox(spark, data_dir).status().drop("as_of")
+
+
+def outbox_delivery_status(
+    spark: SparkSession, data_dir: str, checked_utc: datetime = CHECKED_UTC
+) -> DataFrame:
+    """Queue the daily reports and the runs; which envelopes were accepted or are due a retry."""
+    outboxes = _published_outbox(spark, data_dir), _finished_cycle(spark, data_dir).outbox
+    statuses = _deliveries(spark, data_dir, checked_utc, *outboxes)
+    record_undelivered(statuses, scratch_folder(spark, "deliveries"))
+    return statuses.drop("last_answer")
+
+
+def purge_delivered_files(
+    spark: SparkSession, data_dir: str, checked_utc: datetime = CHECKED_UTC
+) -> DataFrame:
+    """Run the daily job, then discard the files of accepted runs; what is left of each run."""
+    cycle = _finished_cycle(spark, data_dir)
+    statuses = _deliveries(spark, data_dir, checked_utc, cycle.outbox)
+    purge_delivered(cycle, statuses)
+    return stored_files(cycle, statuses)
 
 
 def export_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +135,17 @@ def merge_exports_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.changes_since(rows)
 
 
+def apply_export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store reports and ticket records, then apply the saved workbooks; what each date became."""
+    rows, files = read_tables(spark, data_dir, "ticket_rows", "workbook_files")
+    history = CorrectedHistory(spark, scratch_folder(spark, "history"))
+    history.archive.seed(rows)
+    history.update()
+    before = materialize(history.reports.overview(with_kpis=True), "reports-before")
+    history.apply(files)
+    return history.restatements(before)
+
+
 def upsert_ticket_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the archive in the order it landed; the current record of each ticket."""
     state = TicketState(spark, scratch_folder(spark, "state"))
@@ -130,6 +163,27 @@ def ticket_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def _finished_cycle(spark: SparkSession, data_dir: str) -> DailyCycle:
+    runs, subscriptions = read_tables(spark, data_dir, "report_runs", "subscriptions")
+    cycle = DailyCycle(spark, scratch_folder(spark, "cycle"))
+    cycle.run(runs, StoredMail.read(spark, data_dir), subscriptions)
+    return cycle
+
+
+def _published_outbox(spark: SparkSession, data_dir: str) -> Outbox:
+    outbox = Outbox(_stored_reports(spark, data_dir))
+    outbox.publish_days(mailing_lists(*read_tables(spark, data_dir, "subscriptions", "mailboxes")))
+    return outbox
+
+
+def _deliveries(
+    spark: SparkSession, data_dir: str, checked_utc: datetime, *outboxes: Outbox
+) -> DataFrame:
+    envelopes = append_rows(outbox.envelopes.read() for outbox in outboxes)
+    receipts = read_table(spark, data_dir, "delivery_receipts")
+    return materialize(delivery_status(envelopes, receipts, checked_utc), "statuses")
+
+
 def _stored_reports(
     spark: SparkSession, data_dir: str, tables: tuple[ReportTable, ...] = REPORT_TABLES
 ) -> ReportStore:

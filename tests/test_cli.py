@@ -1,3 +1,4 @@
+import os
 from datetime import timedelta
 
 import pytest
@@ -57,6 +58,7 @@ def test_list_gives_one_line_per_query(capsys):
         ("query summary_table", "", 5),
         ("cycle --message-limit 0", "run_reports/outbox", 1),
         ("fetch --spreadsheet-suffixes .XLSX", "daily_exports", 1),
+        ("correct", "daily_reports/all_tickets", 3),
         ("track", "assignments", 2),
         ("stream faults", "faults", 4),
     ],
@@ -68,6 +70,7 @@ def test_commands_write_their_tables(spark, command, line, table, row_count):
 def test_backfill_under_other_rules_then_publish_and_export(spark, command):
     command("backfill --first 2024-01-15 --level3-queue FIELD")
     command("publish --day 2024-01-15")
+    command("deliveries --purge")
     out = command("export")
     active = spark.read.parquet(str(out / "daily_reports/active_tickets"))
     assert rows_of(active, "queue") == [("FIELD",)]
@@ -86,10 +89,13 @@ def test_bundle_reads_a_folder_of_files(spark, command, tmp_path):
 
 def test_a_folder_of_files_can_be_followed_as_a_stream(spark, command, tmp_path):
     (tmp_path / "saved").mkdir()
-    for name in ("monday.xlsx", "tuesday.xlsx"):
+    (tmp_path / "saved" / "_under.xlsx").write_bytes(EXPORT)
+    for name in ("monday.xlsx", "years old.xlsx"):
         (tmp_path / "saved" / name).write_bytes(EXPORT)
+        if name == "years old.xlsx":
+            os.utime(tmp_path / "saved" / name, (1e9, 1e9))
         out = command(f"stream workbooks --files {tmp_path / 'saved'}")
-    assert spark.read.parquet(str(out / "ingested_tickets")).count() == 2
+    assert spark.read.parquet(str(out / "ingested_tickets")).count() == 3
 
 
 def test_jobs_can_read_the_merged_archive(spark, command):
