@@ -41,7 +41,7 @@ from dueboard.session import materialize, materialized, task_count
 _WINDOWS = "doc_id bigint, row_key bigint, signature bigint, centre int, first int, last int"
 _ALIGNMENT = ("row_key", "source_id", "source_key", "shift")
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_PASSAGE = pa.struct(dict.fromkeys(("source_id", "source_key", "shift", "start", "end"), pa.int64()))
+_PASSAGE = pa.struct(dict.fromkeys([*_ALIGNMENT[1:], *_SPAN.names], pa.int64()))
 _VERIFIED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -129,7 +129,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     def mark(key: str, shift: Column, is_copy: bool) -> Column:
         span = F.struct(*((F.col(name) + shift).alias(name) for name in _SPAN.names))
-        return F.struct(F.col(key).alias("row_key"), span.alias("span"), F.lit(is_copy).alias("copy"))
+        copy = F.lit(is_copy).alias("copy")
+        return F.struct(F.col(key).alias("row_key"), span.alias("span"), copy)
 
     both_ends = F.array(mark("row_key", F.lit(0), True), mark("source_key", F.col("shift"), False))
     marks = (

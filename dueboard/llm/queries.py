@@ -65,9 +65,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.totals.tokens).cast("bigint").alias("train_tokens")
-    return score_documents(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
-    )
+    figures = ["n_tokens", "n_known", train_tokens, "base_score", "score"]
+    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    """The setting ``spark.dueboard.surrogateSecret``. Without it, anyone can recompute surrogates."""
+    """The setting ``spark.dueboard.surrogateSecret``. Unset, anyone can recompute surrogates."""
     return spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET)
 
 

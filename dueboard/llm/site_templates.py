@@ -27,7 +27,9 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#
 _SUBTREE = pa.struct(
     {"hash": pa.int64(), "kind": pa.string(), "first": pa.int32(), "end": pa.int32()}
 )
-_PARSED = "blocks array<string>, subtrees array<struct<hash bigint, kind string, first int, end int>>"
+_PARSED = (
+    "blocks array<string>, subtrees array<struct<hash bigint, kind string, first int, end int>>"
+)
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,10 @@ _LETTER_WORDS = r"regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+')"
 
 def _shingles(table: str, key: str, words: str, width: int) -> str:
     return f"""
-    SELECT DISTINCT {key}, unnest([array_to_string(words[n:n + {width - 1}], ' ')
-                                   FOR n IN range(1, greatest(len(words) - {width - 2}, 2))]) AS shingle
+    SELECT DISTINCT {key}, unnest([
+        array_to_string(words[n:n + {width - 1}], ' ')
+        FOR n IN range(1, greatest(len(words) - {width - 2}, 2))
+    ]) AS shingle
     FROM (SELECT {key}, {words} AS words FROM {table})
     WHERE len(words) > 0
     """

@@ -78,7 +78,9 @@ def test_the_better_reply_is_formatted(spark):
     rows = [(1, 1, None, None, "user", "Hi")]
     rows += [(1, 2, 1, 0.2, "assistant", "What?"), (1, 3, 1, 0.9, "assistant", "Hello")]
     best = format_reply_trees(table(spark, MESSAGES, rows)).first()
-    assert best.formatted == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
+    assert best.formatted == (
+        "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
+    )
     assert [tuple(span) for span in best.loss_mask] == [(52, 5, 52, 5)]
 
 

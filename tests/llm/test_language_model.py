@@ -52,7 +52,8 @@ def test_scores_follow_exact_counts_whether_broadcast_or_shuffled(spark, monkeyp
     model, docs = train_language_model(documents(spark, training), settings), documents(spark, rows)
     assert model.shards > 2
 
-    found, expected = rows_of(score_documents(docs, model)), [*plain_scores(training, rows, settings)]
+    found = rows_of(score_documents(docs, model))
+    expected = list(plain_scores(training, rows, settings))
     assert_same_rows((row[:4] for row in found), (row[:4] for row in expected))
     for (_, tokens, *_, score), (*_, exact) in zip(found, expected):
         assert score == pytest.approx(exact, abs=0.3 + 0.02 * tokens)

@@ -19,7 +19,7 @@ def inside(doc_id, passage):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(1, 9), max_size=30), min_size=1, max_size=3), st.integers(1, 6))
+@given(st.lists(st.lists(st.integers(1, 9), max_size=30), min_size=1), st.integers(1, 6))
 def test_windows_give_every_subsequence_the_signature_of_its_set(texts, width):
     values = mix(np.array([token for text in texts for token in text], np.uint64))
     windows = compact_windows(Hashed(values, bounds_of(list(map(len, texts)))), width, 1)
@@ -57,7 +57,8 @@ def test_exact_and_near_repeats_are_located(spark):
         inside(9, edited(long, *range(0, 160, 12))),
         (10, prose("twice", 60) * 2),
     ]
-    assert rows_of(find_repeated_passages(documents(spark, rows)).drop("source_start").distinct()) == [
+    found = find_repeated_passages(documents(spark, rows))
+    assert rows_of(found.drop("source_start").distinct()) == [
         (2, 70, 230, 1),
         (3, 70, 230, 1),
         (4, 70, 161, 1),
@@ -78,7 +79,8 @@ def test_first_occurrences_stay_and_no_verbatim_repeat_survives(spark, configure
     later = [inside(n, hot) for n in [*range(100, 400), 100]] + [inside(20, mosaic)]
     later.append(inside(21, monotonous[:200]))
     docs = documents(spark, kept + firsts + later)
-    found = rows_of(remove_repeated_passages(docs, PassageRules(filter_bytes=limit)).drop("removed"))
+    cleaned = remove_repeated_passages(docs, PassageRules(filter_bytes=limit))
+    found = rows_of(cleaned.drop("removed"))
 
     expected = [(doc_id, as_text(words), 0) for doc_id, words in kept + firsts]
     expected += [(n, as_text(inside(n, [])[1]), len(words) - 140) for n, words in later]

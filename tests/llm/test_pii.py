@@ -17,7 +17,9 @@ CASES = {
         r"Write to ([A-Z][a-z]{2}\.\d\d@[A-Z][a-z]{3}\.[a-z]{7}\.com) or (?i:\1)!"
     ),
     "пошта: иван@пример.мкд": r"пошта: ([а-я]{4}@[а-я]{6})\.мкд",
-    "Call +1 (202) 555-0143, or 202.555.0143": r"Call \+1 \((\d{3})\) (\d{3})-(\d{4}), or \1\.\2\.\3",
+    "Call +1 (202) 555-0143, or 202.555.0143": (
+        r"Call \+1 \((\d{3})\) (\d{3})-(\d{4}), or \1\.\2\.\3"
+    ),
     "4111 1111 1111 1111 = 4111111111111111": r"(4\d{3}) (\d{4}) (\d{4}) (\d{4}) = \1\2\3\4",
     "DE89 3704 0044 0532 0130 00": r"(DE\d\d(?: \d{4}){4} \d\d)",
     "id 078-05-1120 at 203.0.113.77.": r"id (\d{3}-\d\d-\d{4}) at (\d{3}\.\d\.\d{3}\.\d\d)\.",

@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_and_keeps_the_rest(spark, tmp_path):
     toxic = set(range(0, 200, 5))
     texts |= {n: [*texts[n], "zorblat", "wumpus", "zorblat"] for n in toxic}
     texts |= {201: texts[1], 202: edited(texts[1], 60), 203: prose(203, 90) + item}
-    texts |= {204: "Mail jo@example.com", 205: None, 206: "", 207: prose(207, 30_000), None: "no id"}
+    texts |= {204: "Mail jo@example.com", 205: None, 206: ""}
+    texts |= {207: prose(207, 30_000), None: "no id"}
     rows = [(n, as_text(words), None, None, None) for n, words in texts.items()]
     labels = [(n, None, int(n in toxic)) for n in range(100)] + [(None, None, None)]
     folder = data_folder(spark, tmp_path, labels=labels, benchmark=[(1, as_text(item))])

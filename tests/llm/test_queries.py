@@ -1,14 +1,25 @@
-"""The ready-made queries on the sample corpus, against SQL or held-out labels."""
+"""The ready-made queries on the sample corpus, against SQL, plain Python or held-out labels."""
 
+import html
+import re
+import zlib
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dueboard.llm import queries, statements
 from dueboard.llm.tables import read_table
-from tests.llm.support import corpus_sql
+from tests.llm.support import corpus_sql, plain_shingles, plain_words
 from tests.support.compare import assert_same_rows, rows_of
 
 
+@pytest.fixture(scope="module")
+def texts(sample_dir):
+    return dict(corpus_sql(sample_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -34,7 +45,55 @@ def test_the_language_model_counts_exactly_and_beats_its_baseline(spark, sample_
 
 def test_toxicity_on_held_out_labels(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
-    judged = rows_of(scores.join(read_table(spark, large_dir, "labels"), "doc_id"), "predicted", "toxic")
+    labels = read_table(spark, large_dir, "labels")
+    judged = rows_of(scores.join(labels, "doc_id"), "predicted", "toxic")
     hits = judged.count((1, 1))
     assert hits / (hits + judged.count((1, 0))) > 0.95
     assert hits / (hits + judged.count((0, 1))) > 0.9
+
+
+def test_the_main_text_is_the_article(spark, sample_dir):
+    def article(page):
+        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        return "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+
+    pages = corpus_sql(sample_dir, "SELECT page_id, html FROM pages ORDER BY page_id")
+    found = rows_of(queries.main_text(spark, sample_dir), "page_id", "text")
+    assert found == [(page_id, article(page)) for page_id, page in pages]
+
+
+def test_personal_data_is_replaced_and_nothing_else(spark, sample_dir, texts):
+    personal = r"\w[\w.]*@[\w.]+\w|\d{16}|(?:\d+\.){3}\d+|\(\d+\) \d+-\d+|(?<=\")\w{40}"
+    personal = re.compile(rf"(?<!\w)(?:{personal})(?!\w)")
+    real = {value for text in texts.values() for value in personal.findall(text)}
+    assert real
+    for doc_id, text, count in rows_of(queries.pseudonymised_documents(spark, sample_dir)):
+        assert personal.split(text) == personal.split(texts[doc_id])
+        assert real.isdisjoint(personal.findall(text)) and count == len(personal.findall(text))
+
+
+def test_pieces_hold_the_tokenizers_ids_and_waste_little(spark, sample_dir, tokenizer_file, texts):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file), []
+    for doc_id, text in texts.items():
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        for piece, end in enumerate(sorted(range(len(ids), 0, -1024))):
+            start = max(end - 1024, 0)
+            expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
+    found = rows_of(queries.packed_pieces(spark, sample_dir))
+    assert [row[:5] for row in found] == expected
+    assert len({row[5] for row in found}) <= 1.01 * sum(row[3] for row in found) / 1024
+
+
+def test_verbatim_repeats_go_and_only_passages_seen_before(spark, sample_dir, texts):
+    found = queries.deduplicated_passages(spark, sample_dir)
+    spans, runs, shingles = dict(found.select("doc_id", "removed").collect()), set(), set()
+    for doc_id, text in texts.items():
+        words = plain_words(text)
+        own = [hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)]
+        for at in (at for at, run in enumerate(own) if run in runs):
+            assert any(start <= at <= end - 50 for start, end in spans[doc_id])
+        for start, end in spans[doc_id]:
+            removed = plain_shingles(words[start:end], 5)
+            assert end - start >= 50 and len(removed & shingles) >= 0.8 * len(removed)
+        runs.update(own)
+        shingles.update(plain_shingles(words, 5))
