@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the side tables,
-and works on all that the stage before it kept. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the side tables, and
+works on all that the stage before it kept. All but the last return the columns of ``docs``, extra
+ones included. Texts of any length are used whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
