@@ -67,7 +67,8 @@ def test_technicians_who_tie_share_a_rank(history):
 
 def test_a_missing_day_ends_a_streak(history):
     one = [{}]
-    found = technicians.overdue_streaks(history(one, one * 2, one, None, one, one, None, *[one] * 3))
+    rows = history(one, one * 2, one, None, one, one, None, one, one, one)
+    found = technicians.overdue_streaks(rows)
     assert rows_of(found, "streak_start", "streak_days", "peak_total", "ongoing") == [
         (day(0).date(), 3, 2, False),
         (day(7).date(), 3, 1, True),
@@ -125,7 +126,8 @@ def test_open_tickets_are_censored_in_the_survival_curve(history):
 
 def test_a_deadline_between_last_sighting_and_clearance_is_unclear(history):
     deadlines = [text(), text(hours=1), text(days=1), text(days=2), text(days=3), None]
-    found = lifecycles.sla_compliance_weekly(history([{"deadline": d} for d in deadlines], named("X")))
+    rows = history([{"deadline": deadline} for deadline in deadlines], named("X"))
+    found = lifecycles.sla_compliance_weekly(rows)
     assert rows_of(found) == [(1, AS_OF.date(), "North", 6, 3, 1, 1, 1, 0.75)]
 
 

@@ -18,7 +18,6 @@ from dueboard.report.outbox import build_outbox, describe_envelopes
 from dueboard.report.summary import summary_kpis, summary_table
 from dueboard.report.workbook import render_workbooks
 from dueboard.sinks import xlsx
-from dueboard.sources.tables import read_archive
 from dueboard.sources.xlsx import Workbook
 from tests.support.compare import rows_of, sql_rows
 from tests.support.tables import AS_OF, archive, snapshot, table_of
