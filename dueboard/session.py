@@ -127,6 +127,15 @@ def run_together(spark: SparkSession, action: Callable[[T], R], items: Iterable[
     return [future.result() for future in started]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
+    """Run a Spark action beside a ``with`` block, which ends only when the action has."""
+    with ThreadPoolExecutor() as pool:
+        started = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+    started.result()
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that adaptive execution cannot size: Python tasks and stream state.
 

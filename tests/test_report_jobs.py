@@ -167,9 +167,9 @@ def test_a_shorter_report_leaves_no_rows_in_the_volumes_of_a_longer_one(spark, t
 def test_a_report_of_several_volumes_has_one_envelope(spark, tmp_path):
     readers = frame(spark, "subscriptions", [{"mailbox_id": 1, "list_pos": 0, "alias": "lead"}])
     lists = mailing_lists(readers, frame(spark, "mailboxes", [mailbox(1)]))
-    outbox = Outbox(ReportStore(spark, str(tmp_path)), rows_per_sheet=200)
+    outbox = Outbox(ReportStore(spark, str(tmp_path), tables=(SUMMARY,)), rows_per_sheet=200)
     for size, volumes in ((500, [(1, 2), (1, 3)]), (10, [])):
         rows = archive(spark, *(snapshot(*[{}] * size, mailbox_id=desk) for desk in (1, 2)))
-        outbox.publish_reports(build_reports(rows), lists)
+        outbox.store_and_publish(build_reports(rows), lists)
         assert rows_of(outbox.envelopes.read(), "mailbox_id") == [(1,)]
         assert rows_of(outbox.continuations.read(), "mailbox_id", "volume") == volumes
