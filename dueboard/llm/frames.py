@@ -1,12 +1,12 @@
 """DataFrame steps that the corpus operators share. They keep texts out of shuffles."""
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dueboard.session import materialized
+from dueboard.session import materialized, settings_applied
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -22,6 +22,14 @@ def scratch_tables() -> Iterator[Store]:
         yield lambda df: tables.enter_context(materialized(df))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Send Python a few megabytes at a time, for the jobs that run in a ``with`` block.
+
+    By default a batch of texts is tens of megabytes, and both sides hold several copies of it.
+    """
+    return settings_applied(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def row_key() -> Column:
     """A key for a document's row. It is never null, and tells apart texts that share an id."""
     return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

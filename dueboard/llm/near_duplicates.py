@@ -30,6 +30,7 @@ from dueboard.llm.frames import (
     rows_with_keys,
     rows_without_keys,
     scratch_tables,
+    small_batches,
 )
 from dueboard.llm.odd_sketches import (
     band_keys,
@@ -112,7 +113,7 @@ def near_duplicate_groups(
         its group) and ``kept`` (whether that is its own).
     """
     texts = keyed_texts(docs)
-    with scratch_tables() as store:
+    with small_batches(docs.sparkSession), scratch_tables() as store:
         signatures = store(texts.mapInArrow(partial(_sign, rules=rules), _SIGNATURES))
         sizes = signatures.select("doc_id", "n_shingles")
         labelled = _labelled(sizes, _components(texts, signatures, rules, store))
@@ -129,7 +130,7 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, one stays.
     """
     texts = keyed_texts(docs)
-    with scratch_tables() as store:
+    with small_batches(docs.sparkSession), scratch_tables() as store:
         signatures = store(texts.mapInArrow(partial(_sign, rules=rules), _SIGNATURES))
         later = _components(texts, signatures, rules, store).select("node")
         repeats = signatures.groupBy("row_key").count().where("count > 1").select("row_key")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
-from dueboard.llm.frames import broadcast_if_small
+from dueboard.llm.frames import broadcast_if_small, small_batches
 from dueboard.operators.ordered import rank_in_blocks
 from dueboard.session import materialize
 
@@ -51,9 +51,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Raises:
         ValueError: A piece is longer than ``capacity``; ``token_pieces`` makes none.
     """
-    stored = materialize(
-        pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("row")), "pieces"
-    )
+    rows = pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("row"))
+    with small_batches(pieces.sparkSession):
+        stored = materialize(rows, "pieces")
     takes_space = F.coalesce(F.col("length") > 0, F.lit(False))
     lengths = stored.where(takes_space).groupBy(F.least("length", F.lit(capacity + 1)))
     histogram = dict(lengths.count().collect())

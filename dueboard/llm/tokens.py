@@ -1,6 +1,5 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -13,15 +12,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dueboard.llm.batches import bounds_of, list_array, ranges, run_bounds, text_chunks
+from dueboard.llm.words import eight_bytes, mix
 
 TOKEN_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 2**20
 _BYTES_PER_CALL = 2**11
-_REMEMBERED_BYTES = 2**25
+_SLOT_BITS = 20
+_SLOT_WORD_BYTES = 16
+_SLOT_TOKENS = 8
 
 # The bytes that end a white-space character in UTF-8.
 _SPACE_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
@@ -49,24 +52,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
 
 class DistinctWordEncoder:
-    """Gives a tokenizer's own ids, but asks it about each word only once, where that is safe.
+    """Gives a tokenizer's own ids, but asks it about a common word only once, if that is safe.
 
-    A byte-level tokenizer always starts afresh at a space that follows a visible character. Texts
-    are cut there into *words*, and a text's ids are those of its words. The words that come first,
-    and so the common ones, are remembered up to a bound. Any other tokenizer gets whole texts.
+    A byte-level tokenizer always starts afresh at white space that follows a visible character.
+    Texts are cut there into *words*, and a text's ids are those of its words. Short words are
+    remembered in a table of fixed size, each in the slot that its hash names. Any other tokenizer
+    gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._by_word = _splits_at_spaces(self._tokenizer)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
         self._is_visible = ~np.isin(np.arange(256), _SPACE_ENDINGS)
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._counts = np.empty(0, TOKEN_TYPE), np.empty(0, np.int64)
+        id_type = np.min_scalar_type(len(self._token_bytes))
+        self._slot_words = np.zeros((2**_SLOT_BITS, _SLOT_WORD_BYTES // 8), np.uint64)
+        self._slot_ids = np.zeros((2**_SLOT_BITS, _SLOT_TOKENS), id_type)
+        self._slot_sizes = np.zeros((2**_SLOT_BITS, 2), np.uint8)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and the bounds of each text's."""
@@ -74,37 +79,46 @@ class DistinctWordEncoder:
             ids, counts = self._encode_singly(texts)
             return ids, bounds_of(counts)
         encoded = texts.cast(pa.binary()).to_pylist()
-        data = np.frombuffer(b"".join(encoded), np.uint8)
+        joined = b"".join([*encoded, bytes(_SLOT_WORD_BYTES)])
+        data = np.frombuffer(joined, np.uint8)[:-_SLOT_WORD_BYTES]
         text_bounds = bounds_of([len(text) for text in encoded])
+        is_space = (data == ord(" ")) | (data == ord("\n"))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & self._is_visible[data[:-1]]
+        is_cut[1:-1] = is_space[1:] & self._is_visible[data[:-1]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
 
         # The others, at the ends of texts, would run into their neighbours if they were joined.
-        is_inner = (data[cuts[:-1]] == ord(" ")) & self._is_visible[data[cuts[1:] - 1]]
-        starts, sizes = np.zeros((2, len(words)), np.int64)
-        ids, starts[is_inner], sizes[is_inner] = self._look_up(words.filter(is_inner))
-        outer_ids, sizes[~is_inner] = self._encode_singly(words.filter(~is_inner))
-        starts[~is_inner] = len(ids) + bounds_of(sizes[~is_inner])[:-1]
-        in_order = np.append(ids, outer_ids)[ranges(starts, sizes)]
-        return in_order, bounds_of(sizes)[cuts.searchsorted(text_bounds)]
-
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """An array of ids, and the start and the number of each word's ids in it."""
-        different = words.dictionary_encode()
-        found_at = pc.index_in(self._words, different.dictionary).fill_null(-1).to_numpy()
-        entries = np.full(len(different.dictionary), -1)
-        entries[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
-        new = different.dictionary.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids, counts = map(np.append, (self._ids, self._counts), self._encode_joined(new))
-        if self._words.nbytes < _REMEMBERED_BYTES:
-            self._words, self._ids, self._counts = pa.concat_arrays([self._words, new]), ids, counts
-        entries = entries[different.indices.to_numpy()]
-        return ids, bounds_of(counts)[entries], counts[entries]
+        is_inner = is_space[cuts[:-1]] & self._is_visible[data[cuts[1:] - 1]]
+        ids, sizes = self._encode_words(words, _leading_bytes(joined, cuts), is_inner)
+        return ids, bounds_of(sizes)[cuts.searchsorted(text_bounds)]
+
+    def _encode_words(
+        self, words: pa.Array, keys: np.ndarray, is_inner: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, from the table or else the tokenizer, and how many each has."""
+        lengths = pc.binary_length(words).to_numpy()
+        slots = (mix(mix(keys[:, 0]) + keys[:, 1]) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        stored_lengths, sizes = self._slot_sizes.take(slots, axis=0).astype(np.int64).T
+        is_known = (stored_lengths == lengths) & (self._slot_words.take(slots, 0) == keys).all(1)
+        pool = self._slot_ids.take(slots, axis=0).ravel()
+        starts = np.arange(len(words)) * _SLOT_TOKENS
+        for kind, encode in ((is_inner, self._encode_joined), (~is_inner, self._encode_singly)):
+            new = kind & ~is_known
+            different = words.filter(new).dictionary_encode()
+            (ids, counts), at = encode(different.dictionary), different.indices.to_numpy()
+            starts[new], sizes[new] = len(pool) + bounds_of(counts)[at], counts[at]
+            pool = np.append(pool, ids)
+
+        fit = np.flatnonzero(~is_known & (lengths <= _SLOT_WORD_BYTES) & (sizes <= _SLOT_TOKENS))
+        taken, first = np.unique(slots[fit], return_index=True)
+        fit = fit[first]
+        self._slot_words[taken] = keys[fit]
+        self._slot_sizes[taken] = np.stack([lengths[fit], sizes[fit]], axis=1)
+        self._slot_ids[taken] = pool.take(starts[fit, None] + np.arange(_SLOT_TOKENS), mode="clip")
+        return pool[ranges(starts, sizes)], sizes
 
     def _encode_singly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, and how many each has."""
@@ -123,17 +137,24 @@ class DistinctWordEncoder:
         return ids, np.diff(token_bounds.searchsorted(word_bounds))
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _leading_bytes(data: bytes, cuts: np.ndarray) -> np.ndarray:
+    """For each word a row with as many of its bytes as a slot holds, padded with zeros."""
+    offsets = np.arange(0, _SLOT_WORD_BYTES, 8)
+    return eight_bytes(data, cuts[:-1, None] + offsets, np.diff(cuts)[:, None] - offsets)
+
+
+def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(
-            " " in token["content"] or not token["content"].isascii() or token["rstrip"]
-            for token in definition["added_tokens"]
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(
+            token.content.isascii() and token.content.split() == [token.content]
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
+        and not any(token.rstrip for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 

@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dueboard.llm.batches import bounds_of, list_array, ranges, run_bounds, text_chunks
-from dueboard.llm.frames import broadcast_if_small, keyed_texts, row_key, rows_without_keys
+from dueboard.llm.frames import (
+    broadcast_if_small,
+    keyed_texts,
+    row_key,
+    rows_without_keys,
+    small_batches,
+)
 from dueboard.llm.pu_learning import SparseRows, fit_non_negative_pu, sigmoid
 from dueboard.llm.words import Hashed, hash_words
 from dueboard.session import materialize, materialized
@@ -73,7 +79,7 @@ def train_toxicity_model(
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must be a share, not {prior}")
     marks = confirmed.select("doc_id", F.lit(True).alias("positive")).distinct()
-    with materialized(marks) as marks:
+    with small_batches(docs.sparkSession), materialized(marks) as marks:
         texts = _valid_texts(docs).join(broadcast_if_small(marks), "doc_id", "left")
         texts = texts.fillna({"positive": False})
         n_positive, n_all = texts.agg(F.count_if("positive"), F.count("*")).first()
@@ -102,7 +108,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """Keep, with all their columns, the rows that score below ``toxic_from``."""
     toxic = _scores(docs, model).where(F.col("score") >= toxic_from).select("row_key")
-    return rows_without_keys(docs, row_key(), materialize(toxic, "toxic"))
+    with small_batches(docs.sparkSession):
+        return rows_without_keys(docs, row_key(), materialize(toxic, "toxic"))
 
 
 def _valid_texts(docs: DataFrame) -> DataFrame:

@@ -89,12 +89,16 @@ def hash_runs(values: np.ndarray, width: int) -> np.ndarray:
     return mix(hashes)
 
 
+def eight_bytes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes at each start as one number, zero beyond its size. ``data`` must hold all eight."""
+    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return at_every_byte[starts] & _LOW_BYTES[sizes.clip(0, 8)]
+
+
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash non-empty spans eight bytes at a time. ``data`` must go on for seven bytes more."""
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    """Hash non-empty spans, eight bytes at a time."""
     loads = (lengths + 7) >> 3
     offsets = ranges(0, loads) << 3
     remaining = np.repeat(lengths, loads) - offsets
-    loaded = eight_bytes_at[np.repeat(starts, loads) + offsets]
-    loaded &= _LOW_BYTES[np.minimum(remaining, 8)]
+    loaded = eight_bytes(data, np.repeat(starts, loads) + offsets, remaining)
     return np.add.reduceat(mix(mix(loaded) + remaining.view(np.uint64)), bounds_of(loads)[:-1])
