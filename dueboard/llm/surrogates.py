@@ -3,7 +3,7 @@
 An entity is a ``kind`` and a lower-case ``value``. Its surrogate is drawn from a keyed hash of
 both, so it is the same wherever the entity occurs and cannot be recomputed without the secret. A
 draw that equals a real value or another entity's surrogate is rejected and made again. Where a
-format has too few values to go round, later draws are made longer.
+format has too few values for all, later draws are made longer.
 """
 
 import hashlib
