@@ -9,8 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dueboard.llm.batches import bounds_of
-from dueboard.llm.tallies import shard_of
+from dueboard.llm.tallies import gather_column, shard_of
 from dueboard.llm.words import mix
 
 _BITS_PER_ENTRY = 10
@@ -31,7 +30,7 @@ class BloomFilter(NamedTuple):
     def probe(self, entries: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Whether each entry seems to be in its region."""
         index, mask = _places(entries, sizes.view(np.uint64))
-        return self.words[starts + index] & mask == mask
+        return (self.words[starts + index] & mask == mask) & (sizes > 0)
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key seems to be an entry of its own shard."""
@@ -47,17 +46,9 @@ def shard_bits(entries: np.ndarray) -> bytes:
 
 def gather_filter(stored: DataFrame, shards: int, max_bytes: int) -> BloomFilter | None:
     """Join the rows (``shard``, ``bits``) into one filter, unless that exceeds ``max_bytes``."""
-    size = F.octet_length("bits")
-    if (stored.agg(F.sum(size)).first()[0] or 0) + 16 * shards > max_bytes:
+    if (stored.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) + 8 * shards > max_bytes:
         return None
-    sizes = np.ones(shards, np.int64)
-    for shard, length in stored.select("shard", size).collect():
-        sizes[shard] = length // 8
-    bounds = bounds_of(sizes)
-    words = np.zeros(bounds[-1], np.uint64)
-    for shard, bits in stored.select("shard", "bits").toLocalIterator():
-        words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(bits, np.uint64)
-    return BloomFilter(words, bounds)
+    return BloomFilter(*gather_column(stored, "bits", shards))
 
 
 def _places(entries: np.ndarray, sizes: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:

@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 
 from dueboard.llm.batches import bounds_of, text_chunks
 from dueboard.llm.bloom import BloomFilter, gather_filter, shard_bits
-from dueboard.llm.frames import keyed_texts
-from dueboard.llm.tallies import shard_count, shard_of, tally
+from dueboard.llm.frames import keyed_texts, small_batches
+from dueboard.llm.tallies import gather_column, shard_count, shard_of, tally
 from dueboard.llm.words import STEP, hash_words, mix
 from dueboard.session import materialize
 
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_EXACT = ("words", "word_counts")
 
 # Keys of single tokens are odd, those of longer n-grams even; 0 stands for no n-gram.
 _END = STEP.astype(np.int64)
@@ -92,11 +93,12 @@ class _Counts(NamedTuple):
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The level of each key, and its exact count if it is a single token."""
         levels, exact = np.zeros((2, len(keys)), np.int64)
-        single = np.flatnonzero(keys & 1)
         if len(self.words):
+            single = np.flatnonzero(keys & 1)
             single = single[np.argsort(keys[single])]
-            at = np.minimum(self.words.searchsorted(keys[single]), len(self.words) - 1)
-            exact[single] = np.where(self.words[at] == keys[single], self.word_counts[at], 0)
+            wanted = keys[single].view(np.uint64)
+            at = np.minimum(self.words.searchsorted(wanted), len(self.words) - 1)
+            exact[single] = np.where(self.words[at] == wanted, self.word_counts[at], 0)
         starts, sizes = self.levels.regions(keys)
         rising, level = np.flatnonzero(keys), 0
         while len(rising):
@@ -122,10 +124,11 @@ def train_language_model(
         lambda chunk: np.concatenate([keys[keys != 0] for keys in _ngrams(chunk, settings)[0]]),
         shards,
         partial(_build_shard, settings=settings),
-        "bits binary, words array<bigint>, word_counts array<bigint>, tokens bigint",
+        "bits binary, words binary, word_counts binary, tokens bigint",
     )
-    table = materialize(table, "language-model")
-    tokens, vocabulary = table.agg(F.sum("tokens"), F.sum(F.size("words"))).first()
+    with small_batches(docs.sparkSession):
+        table = materialize(table, "language-model")
+    tokens, vocabulary = table.agg(F.sum("tokens"), F.expr("sum(length(words) DIV 8)")).first()
     return LanguageModel(table, shards, Totals(tokens or 0, vocabulary or 0), settings)
 
 
@@ -146,8 +149,7 @@ def score_documents(
     if levels is None:
         texts, lookup_for = texts.join(_probe_by_shuffle(texts, model), "row_key"), _read_answers
     else:
-        words = model.table.select(F.inline(F.arrays_zip("words", "word_counts"))).toArrow()
-        columns = [column.to_numpy() for column in words.sort_by("words").columns]
+        columns = [gather_column(model.table, name, model.shards)[0][:-1] for name in _EXACT]
         shared = docs.sparkSession.sparkContext.broadcast((tuple(levels), columns))
 
         def lookup_for(_: pa.RecordBatch) -> Lookup:
@@ -190,8 +192,8 @@ def _build_shard(keys: np.ndarray, counts: np.ndarray, settings: ModelSettings)
     single = keys & 1 == 1
     return {
         "bits": shard_bits(np.concatenate(entries)),
-        "words": keys[single],
-        "word_counts": counts[single],
+        "words": keys[single].tobytes(),
+        "word_counts": counts[single].tobytes(),
         "tokens": counts[single].sum(),
     }
 
@@ -246,8 +248,8 @@ def _probe_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
         keys = questions["key"].to_numpy()
         levels = exact = np.zeros_like(keys)
         if len(shard):
-            bits = np.frombuffer(shard["bits"][0].as_py(), np.uint64)
-            words = (shard[name][0].values.to_numpy() for name in ("words", "word_counts"))
+            packed = (shard[name][0].as_py() for name in ("bits", *_EXACT))
+            bits, *words = (np.frombuffer(values, np.uint64) for values in packed)
             levels, exact = _Counts(BloomFilter(bits, bounds_of([len(bits)])), *words).look_up(keys)
         return pa.table({"key": keys, "level": levels, "exact": exact})
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dueboard.llm.batches import list_array, run_bounds, text_chunks
+from dueboard.llm.batches import bounds_of, list_array, run_bounds, text_chunks
 from dueboard.session import task_count
 
 KeysOf = Callable[[pa.Array], np.ndarray]
@@ -42,7 +42,8 @@ def tally(
 
     Args:
         keys_of: Gives the signed keys of an array of texts.
-        summarise: Turns a shard's ascending keys and their counts into the values of its row.
+        summarise: Turns a shard's keys and their counts into the values of its row. As unsigned
+            numbers, the keys ascend within each shard and from one shard to the next.
         schema: The columns of these values, which follow the column ``shard``.
     """
 
@@ -66,8 +67,24 @@ def tally(
     )
 
 
+def gather_column(stored: DataFrame, column: str, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join the shards' packed 64-bit values, one shard at a time; also give each shard's bounds.
+
+    The caller checks their total size first.
+    """
+    sizes = np.zeros(shards, np.int64)
+    for shard, length in stored.select("shard", F.octet_length(column)).collect():
+        sizes[shard] = length // 8
+    bounds = bounds_of(sizes)
+    # One spare value at the end can be read in place of an empty shard's.
+    values = np.zeros(bounds[-1] + 1, np.uint64)
+    for shard, packed in stored.select("shard", column).toLocalIterator():
+        values[bounds[shard] : bounds[shard + 1]] = np.frombuffer(packed, np.uint64)
+    return values, bounds
+
+
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
+    order = np.argsort(keys.view(np.uint64))
     keys = keys[order]
     starts = run_bounds(keys)[:-1]
     return keys[starts], np.add.reduceat(counts[order], starts)
