@@ -32,7 +32,7 @@ from dueboard.llm.compact_windows import (
     true_runs,
     window_sums,
 )
-from dueboard.llm.frames import attach, keyed_texts, rows_with_keys, scratch_tables
+from dueboard.llm.frames import Store, attach, keyed_texts, rows_with_keys, scratch_tables
 from dueboard.llm.tallies import shard_count, tally
 from dueboard.llm.words import Hashed, hash_shingles, hash_words
 from dueboard.operators.joins import join_summary
@@ -152,11 +152,12 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 def _passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
     texts = texts.where(F.col("doc_id").isNotNull())
     with scratch_tables() as store:
-        windows = store(_repeated_windows(texts, rules).distinct())
-        stretches = store(_join_intervals(windows, rules))
+        with materialized(_repeated_windows(texts, rules)) as windows:
+            stretches = store(_join_intervals(windows, rules))
         verified = store(_verify_stretches(stretches, texts, rules))
         passages = verified.select("doc_id", "row_key", F.inline("passages"))
-        return materialize(passages.unionByName(_equal_fingerprints(verified, rules)), "passages")
+        verbatim = _equal_fingerprints(verified, rules, store)
+        return materialize(passages.unionByName(verbatim), "passages")
 
 
 def _shingles(texts: pa.Array, rules: PassageRules) -> Hashed:
@@ -211,6 +212,7 @@ def _join_intervals(windows: DataFrame, rules: PassageRules) -> DataFrame:
     shift = F.col("earliest.centre") - F.col("centre")
     matches = _with_earliest(windows, "signature", "centre", "first", "last").select(
         "row_key",
+        "signature",
         F.col("earliest.doc_id").alias("source_id"),
         F.col("earliest.row_key").alias("source_key"),
         shift.cast("bigint").alias("shift"),
@@ -223,6 +225,8 @@ def _join_intervals(windows: DataFrame, rules: PassageRules) -> DataFrame:
     schema = ", ".join(f"{name} bigint" for name in _ALIGNMENT) + ", first int, last int"
     return (
         matches.repartition(task_count(windows.sparkSession), "row_key")
+        .distinct()
+        .drop("signature")
         .sortWithinPartitions("row_key")
         .mapInArrow(partial(_count_agreement, rules=rules), schema)
     )
@@ -311,12 +315,15 @@ def _verify_document(shingles: np.ndarray, checks: list[dict], rules: PassageRul
     return {"passages": sorted(passages), "open_starts": open_starts, "fingerprints": fingerprints}
 
 
-def _equal_fingerprints(verified: DataFrame, rules: PassageRules) -> DataFrame:
+def _equal_fingerprints(verified: DataFrame, rules: PassageRules, store: Store) -> DataFrame:
     """Passages made of open subsequences that have the same shingles as an earlier one."""
     starts = F.inline(F.arrays_zip("open_starts", "fingerprints")).alias("start", "fingerprint")
+    opened = verified.select("doc_id", "row_key", starts)
+    repeats = store(opened.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    repeated = rows_with_keys(opened, F.col("fingerprint"), repeats)
     along = Window.partitionBy(*_ALIGNMENT).orderBy("start")
     return (
-        _with_earliest(verified.select("doc_id", "row_key", starts), "fingerprint", "start")
+        _with_earliest(repeated, "fingerprint", "start")
         .where(F.col("earliest.doc_id") < F.col("doc_id"))
         .withColumn("source_id", F.col("earliest.doc_id"))
         .withColumn("source_key", F.col("earliest.row_key"))
