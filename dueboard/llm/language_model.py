@@ -8,8 +8,8 @@ more frequent than its parts, which corrects most false positives.
 Smoothing needs nothing but counts: each order is interpolated with the one below, by a weight
 that grows with the count of the context (two-stage smoothing, Zhai and Lafferty, SIGIR 2002).
 
-The filter grows with the corpus. It is broadcast while it is within a bound; beyond that the probes
-are shuffled to its shards. The scores are the same either way.
+The filter grows with the corpus. It is broadcast while it is within a bound; beyond that, blocks of
+texts send their probes to its shards. The scores are the same either way.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dueboard.llm.batches import bounds_of, text_chunks
+from dueboard.llm.batches import bounds_of, distinct, list_array, run_bounds, text_chunks
 from dueboard.llm.bloom import BloomFilter, gather_filter, shard_bits
+from dueboard.llm.cogroups import cogroup_streamed
 from dueboard.llm.frames import keyed_texts, small_batches
 from dueboard.llm.tallies import gather_column, shard_count, shard_of, tally
 from dueboard.llm.words import STEP, hash_words, mix
@@ -33,6 +34,8 @@ from dueboard.session import materialize
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_QUESTIONS = "block bigint, shard bigint, keys array<bigint>"
+_ANSWERS = "block bigint, keys array<bigint>, levels array<int>, exact array<bigint>"
 _EXACT = ("words", "word_counts")
 
 # Keys of single tokens are odd, those of longer n-grams even; 0 stands for no n-gram.
@@ -147,17 +150,14 @@ def score_documents(
     texts, totals, settings = keyed_texts(docs), model.totals, model.settings
     levels = gather_filter(model.table, model.shards, broadcast_bytes - 16 * totals.vocabulary)
     if levels is None:
-        texts, lookup_for = texts.join(_probe_by_shuffle(texts, model), "row_key"), _read_answers
-    else:
-        columns = [gather_column(model.table, name, model.shards)[0][:-1] for name in _EXACT]
-        shared = docs.sparkSession.sparkContext.broadcast((tuple(levels), columns))
-
-        def lookup_for(_: pa.RecordBatch) -> Lookup:
-            return _Counts(BloomFilter(*shared.value[0]), *shared.value[1]).look_up
+        return _score_by_shuffle(texts, model)
+    columns = [gather_column(model.table, name, model.shards)[0][:-1] for name in _EXACT]
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(levels), columns))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = _Counts(BloomFilter(*shared.value[0]), *shared.value[1])
         for chunk in text_chunks(batches):
-            yield _score(chunk, lookup_for(chunk), totals, settings)
+            yield _score(chunk, counts.look_up, totals, settings)
 
     return texts.mapInArrow(score, _SCORES)
 
@@ -232,42 +232,77 @@ def _score(
     )
 
 
-def _probe_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``answers`` to each row's keys. A key travels to its shard once, however common it is."""
+def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score texts in blocks of some megabytes, each of which asks the shards for its own keys.
+
+    Keys travel as arrays, once for each block however common they are. A task holds one shard or
+    the answers to one block, while questions and texts stream past.
+    """
     settings, shards = model.settings, model.shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            orders, bounds = _ngrams(chunk["text"], settings)
-            rows = np.repeat(chunk["row_key"].to_numpy(), np.diff(bounds))
-            for keys in orders:
-                shard = shard_of(keys, shards)
-                yield pa.record_batch({"row_key": rows, "shard": shard, "key": keys})
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = questions["key"].to_numpy()
-        levels = exact = np.zeros_like(keys)
-        if len(shard):
-            packed = (shard[name][0].as_py() for name in ("bits", *_EXACT))
-            bits, *words = (np.frombuffer(values, np.uint64) for values in packed)
-            levels, exact = _Counts(BloomFilter(bits, bounds_of([len(bits)])), *words).look_up(keys)
-        return pa.table({"key": keys, "level": levels, "exact": exact})
-
-    asked = texts.mapInArrow(ask, "row_key bigint, shard bigint, key bigint").distinct()
-    questions = asked.select("shard", "key").distinct().groupBy("shard")
-    answers = questions.cogroup(model.table.groupBy("shard")).applyInArrow(
-        answer, "key bigint, level bigint, exact bigint"
+        yield _questions(batches, settings, shards)
+
+    block = F.pmod("row_key", F.lit(shard_count(texts, keys_per_word=settings.order / 2)))
+    blocked = texts.select(block.alias("block"), "doc_id", "text")
+    questions = blocked.groupBy("block").applyInArrow(ask, _QUESTIONS)
+    answers = cogroup_streamed(model.table, questions, "shard", _answer, _ANSWERS)
+    score = partial(_score_block, totals=model.totals, settings=settings)
+    with small_batches(texts.sparkSession):
+        return materialize(cogroup_streamed(answers, blocked, "block", score, _SCORES), "scores")
+
+
+def _questions(
+    block: Iterator[pa.RecordBatch], settings: ModelSettings, shards: int
+) -> pa.RecordBatch:
+    """The different keys of a block's texts, as one row for each shard."""
+    keys = np.empty(0, np.uint64)
+    for batch in block:
+        orders = (_ngrams(chunk["text"], settings)[0] for chunk in text_chunks([batch]))
+        found = (np.concatenate(ngrams).view(np.uint64) for ngrams in orders)
+        keys = distinct(np.concatenate([keys, *found]))
+    shard = shard_of(keys, shards)
+    bounds = run_bounds(shard)
+    return pa.record_batch(
+        {
+            "block": pa.repeat(batch["block"][0], len(bounds) - 1),
+            "shard": shard[bounds[:-1]],
+            "keys": list_array(keys.view(np.int64), bounds),
+        }
     )
-    listed = F.collect_list(F.struct(*answers.columns)).alias("answers")
-    return asked.join(answers, "key").groupBy("row_key").agg(listed)
 
 
-def _read_answers(chunk: pa.RecordBatch) -> Lookup:
-    known, levels, exact = (field.to_numpy() for field in chunk["answers"].flatten().flatten())
-    order = np.argsort(known)
+def _answer(
+    shard: list[pa.RecordBatch], questions: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Probe one shard. A shard that no training key fell into has no row, and knows nothing."""
+    stored = shard[0].to_pylist()[0] if shard else {"bits": bytes(8)}
+    bits, *words = (np.frombuffer(stored.get(name, b""), np.uint64) for name in ("bits", *_EXACT))
+    counts = _Counts(BloomFilter(bits, bounds_of([len(bits)])), *words)
+    for batch in questions:
+        levels, exact = counts.look_up(batch["keys"].flatten().to_numpy())
+        bounds = bounds_of(batch["keys"].value_lengths().to_numpy())
+        yield (
+            batch.select(["block", "keys"])
+            .append_column("levels", list_array(levels.astype(np.int32), bounds))
+            .append_column("exact", list_array(exact, bounds))
+        )
+
+
+def _score_block(
+    answers: list[pa.RecordBatch],
+    texts: Iterator[pa.RecordBatch],
+    totals: Totals,
+    settings: ModelSettings,
+) -> Iterator[pa.RecordBatch]:
+    def joined(column: str) -> np.ndarray:
+        return np.concatenate([batch[column].flatten().to_numpy() for batch in answers])
+
+    asked, levels, exact = pd.Index(joined("keys")), joined("levels"), joined("exact")
 
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = order[known[order].searchsorted(keys)]
+        at = asked.get_indexer(keys)
         return levels[at], exact[at]
 
-    return look_up
+    for chunk in text_chunks(texts):
+        yield _score(chunk, look_up, totals, settings)

@@ -61,7 +61,9 @@ def test_scores_follow_exact_counts_whether_broadcast_or_shuffled(spark, monkeyp
     assert_same_rows(rows_of(score_documents(docs, model, broadcast_bytes=0)), found)
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_empty_tables(spark, broadcast_bytes):
     model = train_language_model(documents(spark, []))
-    assert rows_of(score_documents(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0, 0)]
-    assert score_documents(documents(spark, []), model).isEmpty()
+    scores = score_documents(documents(spark, [(1, "a b")]), model, broadcast_bytes)
+    assert rows_of(scores) == [(1, 3, 0, 0, 0)]
+    assert score_documents(documents(spark, []), model, broadcast_bytes).isEmpty()
