@@ -42,7 +42,17 @@ SURNAME_ENDING = (
 )
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_KEY_PREFIX = r"(?:AKIA|gh[opsu]_|sk-|xox[abp]-)"
+_HEXTET = r"\p{XDigit}{1,4}+"
+
+# How the access keys of well-known services begin.
+_KEY_PREFIX = r"(?:AKIA|AIza|gh[opsu]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abp]-)"
+
+# The lines around a private key in PEM format.
+_KEY_BEGINS = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_ENDS = "-----END [A-Z ]{0,20}PRIVATE KEY-----"
+
+# Kinds of road, as they follow its name.
+_ROAD = r" (?:Avenue|Boulevard|Drive|Lane|Road|Street)"
 
 
 class Identifier(NamedTuple):
@@ -63,7 +73,11 @@ IDENTIFIERS = {
     "card": Identifier(r"(?<!\d\.)\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
     "national_id": Identifier(r"\d{3}-\d\d-\d{4}"),
     "ipv4": Identifier(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    "ipv6": Identifier(r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}"),
+    # A shortened address must begin like one in use, as program code is full of double colons.
+    "ipv6": Identifier(
+        rf"(?:{_HEXTET}:){{7}}{_HEXTET}"
+        rf"|(?=[23]|(?i:f[cde]))\p{{XDigit}}{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}"
+    ),
     "mac": Identifier(r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}"),
     "phone": Identifier(
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
@@ -71,6 +85,13 @@ IDENTIFIERS = {
         prefix=r"^\+\d{1,3}(?=\D|\d{10}$)",
     ),
     "secret": Identifier(rf"{_KEY_PREFIX}[\w-]{{16,}}+", prefix=f"^{_KEY_PREFIX}"),
+    "web_token": Identifier(r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", prefix="^eyJ"),
+    "private_key": Identifier(
+        rf"{_KEY_BEGINS}[A-Za-z\d+/=\s]++{_KEY_ENDS}",
+        prefix=f"^{_KEY_BEGINS}",
+        suffix=f"{_KEY_ENDS}$",
+    ),
+    "street_address": Identifier(rf"\d{{1,5}}+(?: {NAME}){{1,3}}?{_ROAD}", suffix=f"{_ROAD}$"),
 }
 
 # A value that only the word before it gives away, as in: password = "...".
@@ -82,7 +103,7 @@ ASSIGNED_SECRET = (
 ANY_IDENTIFIER = "|".join([*(kind.pattern for kind in IDENTIFIERS.values()), ASSIGNED_SECRET])
 
 # Every identifier has one of these in or before it, and they are far quicker to look for.
-IDENTIFIER_SIGN = rf"[\d@:]|{_KEY_PREFIX}"
+IDENTIFIER_SIGN = rf"[\d@:]|{_KEY_PREFIX}|eyJ|-----BEGIN"
 
 WORD_START, WORD_END = rf"(?<!{ALPHANUMERIC})", rf"(?!{ALPHANUMERIC})"
 

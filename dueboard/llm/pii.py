@@ -38,6 +38,9 @@ def replace_pii(
         secret: Keys the surrogates. A digest of it, which is enough to test guesses, appears in
             query plans, so keep event logs as private as the secret.
         count_column: A column to add or replace, for the number of mentions replaced.
+
+    Raises:
+        ValueError: A given name is the only one of its script and gender, and would stay as it is.
     """
     with scratch_tables() as store:
         mentions = store(_describe(_find_mentions(keyed_texts(docs), given_names), given_names))

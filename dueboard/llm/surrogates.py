@@ -7,6 +7,7 @@ format has too few values for all, later draws are made longer.
 """
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable
 from functools import reduce
 
@@ -60,6 +61,9 @@ def _keyed_hash(key: str, *columns: str) -> Column:
 def _swap_given_names(spark: SparkSession, key: str, given_names: GivenNames) -> DataFrame:
     """Each known name goes to the next of its script and gender, on a circle in keyed order."""
     pools = {name.lower(): n for n, names in enumerate(given_names.values()) for name in names}
+    sizes = Counter(pools.values())
+    if alone := [name for name, pool in pools.items() if sizes[pool] == 1]:
+        raise ValueError(f"No other name of their script and gender can stand in for {alone}")
     names = F.map_from_arrays(F.lit(list(pools)), F.lit(list(pools.values())))
     circle = Window.partitionBy("pool").orderBy(_keyed_hash(key, "value"))
     following = F.coalesce(F.lead("value").over(circle), F.first("value").over(circle))

@@ -33,8 +33,26 @@ CASES = {
     "Ольга Петрова и Иван Петров": r"(\w+) ([А-Я][а-я]+)ова и (\w+) \2ов",
     "Μαρία Παπαδοπούλου": r"(\w+) ([Α-Ω][α-ω]+)ου",
     "Ms Xiomara O'Hare-Lund and Mr Tobiah Lund": r"Ms (\w+a) (\w+) and Mr (\w+o) (\w+)",
+    "[2001:db8::8a2e:7334]:443 via fe80::1c2b": (
+        r"\[(\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{4})\]:443 via ([a-f]{2}\d\d::\d[a-f]\d[a-f])"
+    ),
+    "Bearer eyJmadeUpHead.madeUp-Claims.madeUp_Signature.": (
+        r"Bearer eyJ([a-zA-Z]{10})\.([a-zA-Z]{6}-[a-zA-Z]{6})\.([a-zA-Z]{6}_[a-zA-Z]{9})\."
+    ),
+    "-----BEGIN EC PRIVATE KEY-----\nmadeUp+Key\nmadeUp==\n-----END EC PRIVATE KEY-----\n": (
+        r"-----BEGIN EC PRIVATE KEY-----\n(\w{6}\+\w{3})\n(\w{6})==\n-----END EC PRIVATE KEY-----\n"
+    ),
+    "glpat-madeUpMadeUpMadeUp": r"glpat-([a-zA-Z]{18})",
+    "From 12 Old Quince Street to 7 Fig Lane.": (
+        r"From (\d\d [A-Z][a-z]{2} [A-Z][a-z]{5}) Street to (\d [A-Z][a-z]{2}) Lane\."
+    ),
 }
-CLEAN = [None, "", "Version 2.0. On 2024-03-01 at 10:30, 1 000 000 paid 3.14159. The Mary rose."]
+CLEAN = [
+    None,
+    "",
+    "Version 2.0. On 2024-03-01 at 10:30, 1 000 000 paid 3.14159. The Mary rose.",
+    "face::add(rows[1::2]) fell 3 points on Wall Street -----BEGIN PUBLIC KEY-----",
+]
 LONG = "filler " * 100_000
 
 
@@ -94,5 +112,11 @@ def test_a_crowded_format_still_gives_every_entity_its_own_surrogate(spark, conf
     assert phone != texts[-2]
 
 
+def test_a_name_is_never_its_own_surrogate(spark):
+    names = {("latin", FEMALE): ["Mary", "Sasha"], ("latin", MALE): ["John", "Sasha"]}
+    with pytest.raises(ValueError, match="mary"):
+        replace_pii(documents(spark, [(1, "Mary Quill")]), "secret", names)
+
+
 def test_an_empty_table(spark):
     assert replace_pii(documents(spark, []), "secret").isEmpty()
