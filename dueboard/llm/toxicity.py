@@ -102,7 +102,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     row has a result of its own, whether its id is null or repeated. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    return _scores(docs, model).drop("row_key")
+    with small_batches(docs.sparkSession):
+        return materialize(_scores(docs, model).drop("row_key"), "toxicity")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
