@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +30,14 @@ from dueboard.llm.cogroups import cogroup_streamed
 from dueboard.llm.frames import keyed_texts, small_batches
 from dueboard.llm.tallies import gather_column, shard_count, shard_of, tally
 from dueboard.llm.words import STEP, hash_words, mix
-from dueboard.session import materialize
+from dueboard.operators.joins import join_summary
+from dueboard.session import materialize, task_count
 
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_FIGURES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _QUESTIONS = "block bigint, shard bigint, keys array<bigint>"
-_ANSWERS = "block bigint, keys array<bigint>, levels array<int>, exact array<bigint>"
+_ANSWERS = "block bigint, shard bigint, levels array<smallint>, exact array<bigint>"
 _EXACT = ("words", "word_counts")
 
 # Keys of single tokens are odd, those of longer n-grams even; 0 stands for no n-gram.
@@ -48,7 +50,7 @@ class ModelSettings:
 
     Attributes:
         order: Tokens in the longest n-grams. Each order adds about a byte per training token.
-        base: Ratio between the counts of one level and the next.
+        base: Ratio between the counts of one level and the next, 1.01 at least.
         context_prior: The count at which a context has half of its greatest weight.
         context_weight: The greatest weight of an order against those below it.
     """
@@ -60,7 +62,7 @@ class ModelSettings:
 
     def __post_init__(self) -> None:
         weights_valid = self.context_prior > 0 and 0 <= self.context_weight < 1
-        if self.order < 1 or self.base <= 1 or not weights_valid:
+        if self.order < 1 or self.base < 1.01 or not weights_valid:
             raise ValueError(f"Invalid settings: {self}")
 
     def level_floors(self) -> np.ndarray:
@@ -159,7 +161,15 @@ def score_documents(
         for chunk in text_chunks(batches):
             yield _score(chunk, counts.look_up, totals, settings)
 
-    return texts.mapInArrow(score, _SCORES)
+    try:
+        return _stored(texts.drop("row_key").mapInArrow(score, f"doc_id bigint, {_FIGURES}"))
+    finally:
+        shared.unpersist()
+
+
+def _stored(scores: DataFrame) -> DataFrame:
+    with small_batches(scores.sparkSession):
+        return materialize(scores, "scores")
 
 
 def _ngrams(texts: pa.Array, settings: ModelSettings) -> tuple[list[np.ndarray], np.ndarray]:
@@ -201,6 +211,8 @@ def _build_shard(keys: np.ndarray, counts: np.ndarray, settings: ModelSettings)
 def _score(
     chunk: pa.RecordBatch, look_up: Lookup, totals: Totals, settings: ModelSettings
 ) -> pa.RecordBatch:
+    """The chunk's first column, which names its rows, and the figures of each ``text``."""
+
     def answers(keys: np.ndarray) -> list[np.ndarray]:
         codes, different = pd.factorize(keys)
         return [values[codes] for values in look_up(different)]
@@ -223,7 +235,7 @@ def _score(
     starts = bounds[:-1]
     return pa.record_batch(
         {
-            "doc_id": chunk["doc_id"],
+            chunk.column_names[0]: chunk[0],
             "n_tokens": np.diff(bounds),
             "n_known": np.add.reduceat(exact > 0, starts, dtype=np.int64),
             "base_score": np.add.reduceat(np.log10((exact + 1) / outcomes), starts),
@@ -235,39 +247,46 @@ def _score(
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Score texts in blocks of some megabytes, each of which asks the shards for its own keys.
 
-    Keys travel as arrays, once for each block however common they are. A task holds one shard or
-    the answers to one block, while questions and texts stream past.
+    One shuffle of the texts serves both for asking and for scoring. Keys travel as arrays, once for
+    each block however common they are, and answers come back in the same order without them. A task
+    holds one shard, or one block with its answers; repeated rows are in it once.
     """
-    settings, shards = model.settings, model.shards
+    settings, shards, totals = model.settings, model.shards, model.totals
+    tasks = task_count(texts.sparkSession)
+
+    def ask(block: pa.Table) -> pa.Table:
+        return _questions(block, settings, shards)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _questions(batches, settings, shards)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score_block(block, answers, totals, settings)
 
-    block = F.pmod("row_key", F.lit(shard_count(texts, keys_per_word=settings.order / 2)))
-    blocked = texts.select(block.alias("block"), "doc_id", "text")
-    questions = blocked.groupBy("block").applyInArrow(ask, _QUESTIONS)
+    number = F.pmod("row_key", F.lit(shard_count(texts, keys_per_word=settings.order / 2)))
+    numbered = texts.select(number.alias("block"), "row_key", "text").repartition(tasks, "block")
+    blocks = numbered.dropDuplicates(["block", "row_key"]).groupBy("block")
+    questions = blocks.applyInArrow(ask, _QUESTIONS)
     answers = cogroup_streamed(model.table, questions, "shard", _answer, _ANSWERS)
-    score = partial(_score_block, totals=model.totals, settings=settings)
-    with small_batches(texts.sparkSession):
-        return materialize(cogroup_streamed(answers, blocked, "block", score, _SCORES), "scores")
+    answered = blocks.cogroup(answers.repartition(tasks, "block").groupBy("block"))
+    scores = answered.applyInArrow(score, f"row_key bigint, {_FIGURES}")
+    return _stored(join_summary(texts.drop("text"), scores, ["row_key"]).drop("row_key"))
 
 
-def _questions(
-    block: Iterator[pa.RecordBatch], settings: ModelSettings, shards: int
-) -> pa.RecordBatch:
-    """The different keys of a block's texts, as one row for each shard."""
-    keys = np.empty(0, np.uint64)
-    for batch in block:
-        orders = (_ngrams(chunk["text"], settings)[0] for chunk in text_chunks([batch]))
-        found = (np.concatenate(ngrams).view(np.uint64) for ngrams in orders)
-        keys = distinct(np.concatenate([keys, *found]))
+def _block_keys(block: pa.Table, settings: ModelSettings) -> np.ndarray:
+    """The different keys of a block's texts, shard after shard."""
+    orders = (_ngrams(chunk["text"], settings)[0] for chunk in text_chunks(block.to_batches()))
+    keys = np.concatenate([np.concatenate(ngrams) for ngrams in orders])
+    return distinct(keys.view(np.uint64)).view(np.int64)
+
+
+def _questions(block: pa.Table, settings: ModelSettings, shards: int) -> pa.Table:
+    """The keys of a block, as one row for each shard."""
+    keys = _block_keys(block, settings)
     shard = shard_of(keys, shards)
     bounds = run_bounds(shard)
-    return pa.record_batch(
+    return pa.table(
         {
-            "block": pa.repeat(batch["block"][0], len(bounds) - 1),
+            "block": pa.repeat(block["block"][0], len(bounds) - 1),
             "shard": shard[bounds[:-1]],
-            "keys": list_array(keys.view(np.int64), bounds),
+            "keys": list_array(keys, bounds),
         }
     )
 
@@ -275,34 +294,35 @@ def _questions(
 def _answer(
     shard: list[pa.RecordBatch], questions: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Probe one shard. A shard that no training key fell into has no row, and knows nothing."""
+    """Probe one shard for the level of each key and the exact count of each single token.
+
+    A shard that no training key fell into has no row, and knows nothing.
+    """
     stored = shard[0].to_pylist()[0] if shard else {"bits": bytes(8)}
     bits, *words = (np.frombuffer(stored.get(name, b""), np.uint64) for name in ("bits", *_EXACT))
     counts = _Counts(BloomFilter(bits, bounds_of([len(bits)])), *words)
     for batch in questions:
-        levels, exact = counts.look_up(batch["keys"].flatten().to_numpy())
+        keys = batch["keys"].flatten().to_numpy()
+        (levels, exact), single = counts.look_up(keys), keys & 1 == 1
         bounds = bounds_of(batch["keys"].value_lengths().to_numpy())
         yield (
-            batch.select(["block", "keys"])
-            .append_column("levels", list_array(levels.astype(np.int32), bounds))
-            .append_column("exact", list_array(exact, bounds))
+            batch.select(["block", "shard"])
+            .append_column("levels", list_array(levels.astype(np.int16), bounds))
+            .append_column("exact", list_array(exact[single], bounds_of(single)[bounds]))
         )
 
 
 def _score_block(
-    answers: list[pa.RecordBatch],
-    texts: Iterator[pa.RecordBatch],
-    totals: Totals,
-    settings: ModelSettings,
-) -> Iterator[pa.RecordBatch]:
-    def joined(column: str) -> np.ndarray:
-        return np.concatenate([batch[column].flatten().to_numpy() for batch in answers])
-
-    asked, levels, exact = pd.Index(joined("keys")), joined("levels"), joined("exact")
-
-    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = asked.get_indexer(keys)
+    block: pa.Table, answers: pa.Table, totals: Totals, settings: ModelSettings
+) -> pa.Table:
+    keys, answers = _block_keys(block, settings), answers.sort_by("shard")
+    asked, exact = pd.Index(keys), np.zeros_like(keys)
+    levels = pc.list_flatten(answers["levels"]).to_numpy()
+    exact[keys & 1 == 1] = pc.list_flatten(answers["exact"]).to_numpy()
+
+    def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = asked.get_indexer(wanted)
         return levels[at], exact[at]
 
-    for chunk in text_chunks(texts):
-        yield _score(chunk, look_up, totals, settings)
+    chunks = text_chunks(block.select(["row_key", "text"]).to_batches())
+    return pa.Table.from_batches([_score(chunk, look_up, totals, settings) for chunk in chunks])

@@ -47,7 +47,7 @@ def test_scores_follow_exact_counts_whether_broadcast_or_shuffled(spark, monkeyp
     training = [(n, chain_text(n, 300)) for n in range(60)] + [(None, None), (0, "É a"), (0, "É a")]
     fluent = chain_text("new", 400)
     rows = [(1, fluent), (2, fluent[::-1]), (3, prose(3, 400)), (4, chain_text(4, 30_000))]
-    rows += [(5, None), (6, ""), (7, "é A"), (7, "é A"), (None, "É\tA")]
+    rows += [(5, None), (6, ""), (7, "é A"), (7, "é A"), *[(8, None)] * 50, (None, "É\tA")]
     settings = ModelSettings(order=order)
     model, docs = train_language_model(documents(spark, training), settings), documents(spark, rows)
     assert model.shards > 2
