@@ -14,7 +14,13 @@ from dueboard.llm.pii import replace_pii
 from dueboard.llm.site_templates import extract_main_text
 from dueboard.llm.tables import read_table
 from dueboard.llm.tokens import token_pieces
-from dueboard.llm.toxicity import TOXIC_FROM, ToxicityModel, score_toxicity, train_toxicity_model
+from dueboard.llm.toxicity import (
+    TOXIC_FROM,
+    ToxicityModel,
+    score_toxicity,
+    toxic_share,
+    train_toxicity_model,
+)
 from dueboard.llm.vector_search import quantise, top_inner_products
 
 SEQUENCE_TOKENS = 1024
@@ -86,9 +92,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the documents labelled toxic. Other labels only serve to estimate the prior."""
-    is_toxic = F.col("toxic") == 1
-    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
-    return train_toxicity_model(docs, labels.where(is_toxic), prior)
+    return train_toxicity_model(docs, labels.where(F.col("toxic") == 1), toxic_share(docs, labels))
 
 
 def surrogate_secret(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
 """Scoring toxicity with a classifier learnt from confirmed toxic texts and unlabelled ones.
 
 Moderation yields confirmed toxic examples, but no trustworthy clean ones. Spark counts, over all
-training texts, in how many each word and word stem occurs. Those that confirmed texts use
+distinct training texts, in how many each word and word stem occurs. All that confirmed texts use
 significantly more often become features, as their density in a text. ``pu_learning`` fits their
 weights on a bounded sample, and the weights are broadcast to score the corpus.
 """
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from dueboard.llm.batches import bounds_of, list_array, ranges, run_bounds, text_chunks
 from dueboard.llm.frames import (
+    Store,
     broadcast_if_small,
     keyed_texts,
     row_key,
     rows_without_keys,
+    scratch_tables,
     small_batches,
 )
 from dueboard.llm.pu_learning import SparseRows, fit_non_negative_pu, sigmoid
@@ -46,17 +48,15 @@ _RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class TrainingBounds:
-    """Bounds on the model and on the sample that its weights are fitted to.
+    """Bounds on the sample that the model's weights are fitted to.
 
     Attributes:
         positives: The most confirmed examples in the sample.
         unlabelled: The most unlabelled ones.
-        features: The most terms with a weight; those with the strongest evidence are taken.
     """
 
     positives: int = 20_000
     unlabelled: int = 60_000
-    features: int = 2_000
 
 
 class ToxicityModel(NamedTuple):
@@ -73,17 +73,17 @@ def train_toxicity_model(
     """Learn from ``docs``, of which those with a ``doc_id`` in ``confirmed`` are toxic.
 
     Nothing is assumed about the others, except that ``prior`` is the share of toxic texts among
-    all of ``docs``. Repeated documents count each time, repeated confirmations once, and null ids
-    confirm nothing. Without a confirmed text or a telling term, the model scores every text 0.
+    the distinct texts of ``docs``. A text counts once however many copies it has, and is confirmed
+    if any of them is. Null ids confirm nothing. Without a confirmed text or a telling term, the
+    model scores every text 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must be a share, not {prior}")
     marks = confirmed.select("doc_id", F.lit(True).alias("positive")).distinct()
-    with small_batches(docs.sparkSession), materialized(marks) as marks:
-        texts = _valid_texts(docs).join(broadcast_if_small(marks), "doc_id", "left")
-        texts = texts.fillna({"positive": False})
-        n_positive, n_all = texts.agg(F.count_if("positive"), F.count("*")).first()
-        terms, evidence = _telling_terms(texts, n_positive, n_all, bounds.features)
+    with small_batches(docs.sparkSession), scratch_tables() as store:
+        rows = _with_text_key(docs).join(broadcast_if_small(store(marks)), "doc_id", "left")
+        texts, n_positive, n_all = _distinct_texts(rows.fillna({"positive": False}), store)
+        terms, evidence = _telling_terms(texts, n_positive, n_all)
         if not len(terms):
             return ToxicityModel(terms, np.zeros(0), -np.inf)
         shares = bounds.positives / n_positive, bounds.unlabelled / n_all
@@ -94,6 +94,15 @@ def train_toxicity_model(
     return ToxicityModel(terms, weights, bias)
 
 
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of the distinct labelled texts that have a label with ``toxic`` = 1, or else 0."""
+    verdicts = labels.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"))
+    with materialized(verdicts.distinct()) as verdicts:
+        labelled = _with_text_key(docs).join(broadcast_if_small(verdicts), "doc_id")
+        by_text = labelled.groupBy("text_key").agg(F.max("toxic").alias("toxic"))
+        return by_text.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give each row's ``doc_id`` and a ``score`` from 0 to 1, which depends on its text alone.
 
@@ -117,6 +126,28 @@ def _valid_texts(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
 
 
+def _with_text_key(docs: DataFrame) -> DataFrame:
+    return keyed_texts(docs).withColumn("text_key", F.xxhash64("text"))
+
+
+def _distinct_texts(rows: DataFrame, store: Store) -> tuple[DataFrame, int, int]:
+    """One row for each text, the number of confirmed texts, and the number of all."""
+    groups = store(
+        rows.groupBy("text_key").agg(
+            F.min("row_key").alias("row_key"),
+            F.max("positive").alias("positive"),
+            F.count("*").alias("copies"),
+        )
+    )
+    copied = groups.where("copies > 1")
+    single = rows_without_keys(rows, F.col("text_key"), copied.select("text_key"))
+    chosen = rows.select("row_key", "text").join(broadcast_if_small(copied), "row_key")
+    columns = ["text_key", "positive", F.make_valid_utf8("text").alias("text")]
+    # Rows that are equal in id too share their key, so the chosen ones can still repeat.
+    texts = single.select(columns).union(store(chosen.select(columns).distinct()))
+    return texts, *groups.agg(F.count_if("positive"), F.count("*")).first()
+
+
 def _terms(texts: pa.Array) -> Hashed:
     """For each word a row of two terms: the word and its stem."""
     folded = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
@@ -144,9 +175,7 @@ def _count_texts_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.record_batch({"term": seen, "in_all": in_all[seen], "in_positive": in_positive[seen]})
 
 
-def _telling_terms(
-    texts: DataFrame, n_positive: int, n_all: int, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(texts: DataFrame, n_positive: int, n_all: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms that confirmed texts use significantly more often, and the evidence for each."""
 
     def surprise(seen: Column, expected: Column) -> Column:
@@ -162,9 +191,8 @@ def _telling_terms(
         .groupBy("term")
         .agg(F.when(enriched, evidence).alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
         .toArrow()
+        .sort_by("term")
     )
     return telling["term"].to_numpy(), telling["evidence"].to_numpy()
 
@@ -202,21 +230,21 @@ def _examples(
                 .append_column("values", list_array(found.values, bounds))
             )
 
-    lot = F.col("row_key") / 2.0**64 + 0.5
+    lot = F.col("text_key") / 2.0**64 + 0.5
     drawn = texts.select(
         "text",
-        "row_key",
+        "text_key",
         (F.col("positive") & (lot <= positive_share)).alias("positive"),
         (lot <= unlabelled_share).alias("unlabelled"),
     )
-    schema = "row_key bigint, positive boolean, unlabelled boolean"
+    schema = "text_key bigint, positive boolean, unlabelled boolean"
     return drawn.where("positive OR unlabelled").mapInArrow(
         describe, f"{schema}, columns array<bigint>, values array<double>"
     )
 
 
 def _gather(examples: DataFrame, limit: int) -> SparseRows:
-    table = examples.orderBy("row_key").limit(limit).toArrow()
+    table = examples.orderBy("text_key").limit(limit).toArrow()
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     entries = (columns.value_parent_indices(), columns.flatten(), values.flatten())
     return SparseRows(len(table), *(part.to_numpy() for part in entries))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from dueboard.llm.pu_learning import SparseRows, fit_non_negative_pu, sigmoid
+from dueboard.llm.queries import toxicity_model
 from dueboard.llm.toxicity import TrainingBounds, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.support import assert_keeps_columns, documents, prose, table
 from tests.support.compare import rows_of
@@ -47,6 +48,28 @@ def test_odd_rows_stay_and_abuse_at_the_end_of_a_long_text_goes(spark, model):
     assert_keeps_columns(kept, docs)
 
 
+def test_copies_of_a_long_toxic_text_do_not_change_the_model(spark):
+    def learnt(rows):
+        labels = table(spark, "doc_id bigint, toxic int", [(n, int(n % 5 == 0)) for n, _ in rows])
+        return toxicity_model(documents(spark, rows), labels)
+
+    rant = prose("rant", 1_500) + INSULTS[:1] * 20
+    rows = [(n, harmless(n) if n % 5 else abusive(n)) for n in range(500)] + [(500, rant)]
+    plain, flooded = learnt(rows), learnt(rows + [(500 + n // 2 * 5, rant) for n in range(300)])
+    unseen = documents(spark, [(n, harmless(n) if n % 2 else abusive(n)) for n in range(600, 640)])
+    assert rows_of(drop_toxic(unseen, flooded), "doc_id") == [(n,) for n in range(601, 640, 2)]
+    assert flooded.terms.tolist() == plain.terms.tolist()
+    assert [*flooded.weights, flooded.bias] == pytest.approx([*plain.weights, plain.bias])
+
+
+def test_every_telling_term_gets_a_weight(spark):
+    slang = prose("slang", 1_500)
+    docs = documents(spark, [(n, harmless(n) + slang * (n < 20)) for n in range(100)])
+    learnt = train_toxicity_model(docs, docs.where("doc_id < 20"), prior=0.2)
+    # Each word gives two terms, of which a few share a hash.
+    assert np.count_nonzero(learnt.weights) > 2_950
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "zorblat"), (2, None)]])
 def test_without_confirmed_examples_every_score_is_zero(spark, rows):
     docs = documents(spark, rows)
