@@ -89,6 +89,12 @@ def window_sums(values: np.ndarray, width: int) -> np.ndarray:
     return np.append(running[width - 1 : width], running[width:] - running[:-width])
 
 
+def covered_by(starts: np.ndarray, width: int) -> np.ndarray:
+    """Whether each token is in a run of ``width`` whose start is flagged."""
+    margin = np.zeros(width - 1, bool)
+    return window_sums(np.concatenate([margin, starts, margin]), width) > 0
+
+
 def true_runs(flags: np.ndarray) -> np.ndarray:
     """A row with the start and the end of each run of true values."""
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)

@@ -8,7 +8,8 @@ compared exactly.
 
 A common phrase can lead a passage's windows to an unrelated document. Subsequences that share all
 their signatures but were not verified are therefore compared with each other by fingerprint. So no
-verbatim repeat survives in two documents; near repeats are found with high probability.
+verbatim repeat survives in two documents. Those that share enough signatures with any documents
+then go to ``near_repeats``, which tries the further holders for the words that are still left.
 """
 
 import re
@@ -27,12 +28,21 @@ from dueboard.llm.bloom import BloomFilter, gather_filter, shard_bits
 from dueboard.llm.compact_windows import (
     Windows,
     compact_windows,
+    covered_by,
     deep_stretches,
     similar_spans,
     true_runs,
     window_sums,
 )
-from dueboard.llm.frames import Store, attach, keyed_texts, rows_with_keys, scratch_tables
+from dueboard.llm.frames import (
+    Store,
+    attach,
+    keyed_texts,
+    rows_with_keys,
+    scratch_tables,
+    small_batches,
+)
+from dueboard.llm.near_repeats import Likeness, add_near_repeats
 from dueboard.llm.tallies import shard_count, tally
 from dueboard.llm.words import Hashed, hash_shingles, hash_words
 from dueboard.operators.joins import join_summary
@@ -49,6 +59,7 @@ _VERIFIED = pa.schema(
         "passages": pa.list_(_PASSAGE),
         "open_starts": pa.list_(pa.int64()),
         "fingerprints": pa.list_(pa.int64()),
+        "excerpts": pa.list_(pa.struct({"start": pa.int64(), "text": pa.binary()})),
     }
 )
 _CLEANED = pa.schema(
@@ -75,8 +86,8 @@ class PassageRules:
         hash_functions: Min-hashes of each subsequence.
         min_agreeing: How many of them must agree for a comparison. With the defaults, a pair of
             the least length and similarity has that many with a probability of 0.998.
-        filter_bytes: The largest filter of repeated signatures to broadcast. Beyond it all windows
-            are shuffled, with the same result.
+        filter_bytes: The largest filter of repeated signatures or shingles to broadcast. Beyond it
+            all of them are shuffled; a passage with many sources may then name other ones.
     """
 
     min_words: int = 50
@@ -157,7 +168,12 @@ def _passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
         verified = store(_verify_stretches(stretches, texts, rules))
         passages = verified.select("doc_id", "row_key", F.inline("passages"))
         verbatim = _equal_fingerprints(verified, rules, store)
-        return materialize(passages.unionByName(verbatim), "passages")
+        passages = store(passages.unionByName(verbatim))
+        excerpts = verified.select("doc_id", "row_key", F.inline("excerpts"))
+        likeness = Likeness(rules.width, rules.shingle_words, rules.min_percent)
+        with small_batches(texts.sparkSession):
+            passages = add_near_repeats(passages, excerpts, likeness, rules.filter_bytes, store)
+        return materialize(passages.distinct(), "passages")
 
 
 def _shingles(texts: pa.Array, rules: PassageRules) -> Hashed:
@@ -208,7 +224,7 @@ def _with_earliest(rows: DataFrame, key: str, *details: str) -> DataFrame:
 
 
 def _join_intervals(windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Stretches of starts to compare with a source or, where that is null, by fingerprint."""
+    """Stretches of starts that share ``depth`` signatures with a source or, if null, with any."""
     shift = F.col("earliest.centre") - F.col("centre")
     matches = _with_earliest(windows, "signature", "centre", "first", "last").select(
         "row_key",
@@ -223,6 +239,7 @@ def _join_intervals(windows: DataFrame, rules: PassageRules) -> DataFrame:
         F.least("last", F.col("earliest.last") - shift).alias("joint_last"),
     )
     schema = ", ".join(f"{name} bigint" for name in _ALIGNMENT) + ", first int, last int"
+    schema += ", depth int"
     return (
         matches.repartition(task_count(windows.sparkSession), "row_key")
         .distinct()
@@ -238,7 +255,7 @@ def _count_agreement(
     def arrays(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
         return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
-    names = [*_ALIGNMENT, "first", "last"]
+    names = [*_ALIGNMENT, "first", "last", "depth"]
     for batch, _ in whole_groups(batches, ["row_key"]):
         is_later, first, last = arrays(batch, "is_later", "joint_first", "joint_last")
         counts = is_later & (first <= last)
@@ -246,11 +263,14 @@ def _count_agreement(
         at, *stretch = deep_stretches(
             arrays(votes, *_ALIGNMENT), first[counts], last[counts], rules.min_agreeing, rules.width
         )
-        yield pa.record_batch([*votes.take(at).columns, *stretch], names)
+        depths = np.full(len(at), rules.min_agreeing, np.int32)
+        yield pa.record_batch([*votes.take(at).columns, *stretch, depths], names)
 
         keys, first, last = arrays(batch, "row_key", "first", "last")
-        at, *stretch = deep_stretches([keys], first, last, rules.hash_functions)
-        yield pa.record_batch([keys[at], *[pa.nulls(len(at), pa.int64())] * 3, *stretch], names)
+        for depth, gap in ((rules.min_agreeing, rules.width), (rules.hash_functions, 0)):
+            at, *stretch = deep_stretches([keys], first, last, depth, gap)
+            no_source, depths = pa.nulls(len(at), pa.int64()), np.full(len(at), depth, np.int32)
+            yield pa.record_batch([keys[at], *[no_source] * 3, *stretch, depths], names)
 
 
 def _verify_stretches(stretches: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -299,20 +319,30 @@ def _verify(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
 
 def _verify_document(shingles: np.ndarray, checks: list[dict], rules: PassageRules) -> dict:
     passages = set()
-    suspect, settled = np.zeros((2, len(shingles)), bool)
+    shared, suspect, settled, copied = np.zeros((4, len(shingles) - rules.width + 1), bool)
     for check in checks:
         if check["source_key"] is None:
-            suspect[check["first"] : check["last"] + 1] = True
+            shared[check["first"] : check["last"] + 1] = True
+            suspect[check["first"] : check["last"] + 1] |= check["depth"] == rules.hash_functions
             continue
         offset, other = check["start"], np.frombuffer(check["excerpt"], np.uint32)
         own = shingles[offset : offset + len(other)].astype(np.uint32)
         for start, end in similar_spans(own, other[: len(own)], rules.width, rules.min_percent):
-            settled[offset + start : offset + end - rules.width + 1] = True
+            starts = slice(offset + start, offset + end - rules.width + 1)
+            settled[starts] = True
+            copied[starts] |= window_sums(own[start:end] != other[start:end], rules.width) == 0
             words = offset + start, offset + end + rules.shingle_words - 1
             passages.add((check["source_id"], check["source_key"], check["shift"], *words))
     open_starts = np.flatnonzero(suspect & ~settled)
     fingerprints = window_sums(shingles, rules.width)[open_starts].view(np.int64)
-    return {"passages": sorted(passages), "open_starts": open_starts, "fingerprints": fingerprints}
+    # A verbatim copy need not serve as a source, since its own source does.
+    excerpts = true_runs(covered_by(shared & ~copied, rules.width))
+    return {
+        "passages": sorted(passages),
+        "open_starts": open_starts,
+        "fingerprints": fingerprints,
+        "excerpts": [(start, shingles[start:end].tobytes()) for start, end in excerpts],
+    }
 
 
 def _equal_fingerprints(verified: DataFrame, rules: PassageRules, store: Store) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -91,5 +92,39 @@ def test_first_occurrences_stay_and_no_verbatim_repeat_survives(spark, configure
     assert max(runs.values()) == 1
 
 
+@pytest.mark.parametrize("limit", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_near_repeats_made_of_frequent_lines_are_removed(spark, configure, limit):
+    configure(BROADCAST_ROWS_SETTING, limit)
+    rows, expected = [], {}
+    for n in range(100):
+        passage = prose(("lines", n), 90)
+        # Each line comes earlier on its own; in every other passage, each meeting of lines too.
+        size = 15 + 4 * (n % 2)
+        rows += [inside(-1 - 100 * n - at, passage[at : at + size]) for at in range(0, 90, 15)]
+        middle = [["changed"], [], ["inserted", passage[45]]][n % 3]
+        copy = passage[:45] + middle + passage[46:]
+        rows += [inside(n, passage), inside(1_000 + n, copy)]
+        expected[1_000 + n] = len(copy)
+    cleaned = remove_repeated_passages(documents(spark, rows), PassageRules(filter_bytes=limit))
+    assert dict(rows_of(cleaned.where("removed_words > 0"), "doc_id", "removed_words")) == expected
+
+
+def test_a_source_is_found_among_hundreds_of_holders_of_its_phrases(spark):
+    passage, random = prose("stock", 90), Random(0)
+    starts = (random.randrange(-25, 85) for _ in range(1_500))
+    rows = [inside(n, passage[max(at, 0) : at + 30]) for n, at in enumerate(starts)]
+    rows += [inside(2_000, passage), inside(2_001, edited(passage, 45))]
+    found = find_repeated_passages(documents(spark, rows))
+    assert rows_of(found) == [(2_001, 70, 160, 2_000, 70)]
+
+
+def test_near_repeats_of_monotonous_passages(spark):
+    first, second = ["la"] * 40, ["di"] * 40
+    rows = [inside(n, words[:n]) for n, words in enumerate([first, second] * 5, 25)]
+    rows += [inside(100, first + second), inside(101, [*first, "inserted", *second])]
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    assert rows_of(cleaned.where("removed_words > 0"), "doc_id", "removed_words") == [(101, 81)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
