@@ -5,8 +5,8 @@ subtree that recurs on many of them is part of the site's template, whatever its
 is deleted. Furniture that declares itself, such as navigation, adverts and reader comments, differs
 from page to page and is left out when a page is read; see ``html_blocks``.
 
-Pages are parsed once and only hashes are shuffled. A template subtree is on a fixed share of its
-host's pages, so a host has no more of them than a few of its pages have subtrees.
+Pages are parsed once, and the counting shuffles only hashes. Subtrees are joined with the template
+one by one, so a host with many sections or languages can have a template of any size.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dueboard.llm.batches import text_chunks
-from dueboard.llm.frames import broadcast_if_small
+from dueboard.llm.frames import attach, broadcast_if_small
 from dueboard.llm.html_blocks import ARTICLE_PROSE, LAYOUT, PROSE, read_page
 from dueboard.operators.joins import join_summary
 from dueboard.session import materialize, settings_applied
@@ -34,10 +34,14 @@ _PARSED = (
 
 @dataclass(frozen=True)
 class Recurrence:
-    """The least number of a host's different pages, and their least share."""
+    """The least number of a host's different pages, and their least share.
+
+    From ``ample_pages`` on any share will do, as a section of a large host has its own template.
+    """
 
     pages: int
     share: float
+    ample_pages: int = 1_000
 
 
 @dataclass(frozen=True)
@@ -52,9 +56,9 @@ class TemplateRules:
         article_prose: For those inside a declared article or main region.
     """
 
-    layout: Recurrence = Recurrence(pages=3, share=0.3)
-    prose: Recurrence = Recurrence(pages=3, share=0.7)
-    article_prose: Recurrence = Recurrence(pages=5, share=0.8)
+    layout: Recurrence = Recurrence(pages=3, share=0.3, ample_pages=100)
+    prose: Recurrence = Recurrence(pages=3, share=0.7, ample_pages=1_000)
+    article_prose: Recurrence = Recurrence(pages=5, share=0.8, ample_pages=10_000)
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -70,17 +74,16 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     Returns:
         ``page_id``, ``url``, ``text``, ``n_chars`` and ``template_blocks``, the number removed.
     """
-    parsed = _parse(pages)
+    parsed = _parse(pages).withColumn("page_key", F.xxhash64("host", "subtrees"))
     templates = materialize(_templates(parsed, rules), "templates")
+    removals = materialize(_removals(parsed, templates), "template-blocks")
 
     def is_removed(at: Column) -> Column:
-        return F.exists("removed", lambda tree: (tree["first"] <= at) & (at < tree["end"]))
+        inside = F.exists("removed", lambda tree: (tree["first"] <= at) & (at < tree["end"]))
+        return F.coalesce(inside, F.lit(False))
 
-    removed = F.filter("subtrees", lambda tree: F.array_contains("template", _identity(tree)))
     return (
-        parsed.join(broadcast_if_small(templates, F.sum(F.size("template"))), "host", "left")
-        # Through a generator the list is made once; inlined, it would be made for every block.
-        .withColumn("removed", F.explode(F.array(removed)))
+        attach(parsed, removals, "page_key")
         .withColumn("kept", F.filter("blocks", lambda _, at: ~is_removed(at)))
         .withColumn("text", F.array_join("kept", "\n"))
         .select(
@@ -118,10 +121,11 @@ def _identity(subtree: Column) -> Column:
 
 
 def _templates(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each ``host`` that has a ``template``, which lists the identities of its subtrees."""
+    """The ``host`` and ``identity`` of each subtree that is template."""
 
     def recurs(kind: str, needed: Recurrence) -> Column:
-        enough = F.greatest(F.lit(needed.pages), needed.share * F.col("host_pages"))
+        widely = F.least(F.lit(needed.ample_pages), needed.share * F.col("host_pages"))
+        enough = F.greatest(F.lit(needed.pages), widely)
         return (F.col("kind") == kind) & (F.col("pages") >= enough)
 
     hosted = parsed.where(F.col("host").isNotNull() & (F.size("subtrees") > 0))
@@ -140,6 +144,16 @@ def _templates(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
             | recurs(PROSE, rules.prose)
             | recurs(ARTICLE_PROSE, rules.article_prose)
         )
-        .groupBy("host")
-        .agg(F.collect_list("identity").alias("template"))
+        .select("host", "identity")
+    )
+
+
+def _removals(parsed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each ``page_key`` that has template subtrees, with the ranges of blocks to be ``removed``."""
+    return (
+        parsed.select("page_key", "host", F.explode("subtrees").alias("tree"))
+        .withColumn("identity", _identity(F.col("tree")))
+        .join(broadcast_if_small(templates), ["host", "identity"], "left_semi")
+        .groupBy("page_key")
+        .agg(F.collect_set(F.struct("tree.first", "tree.end")).alias("removed"))
     )
