@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from dueboard.llm.batches import ranges, run_bounds
 from dueboard.llm.words import Hashed, mix, seeds
@@ -85,8 +84,10 @@ def deep_stretches(
 
 def window_sums(values: np.ndarray, width: int) -> np.ndarray:
     """The sum of each run of ``width`` values."""
-    running = np.cumsum(values)
-    return np.append(running[width - 1 : width], running[width:] - running[:-width])
+    running = values.cumsum()
+    sums = running[width - 1 :].copy()
+    sums[1:] -= running[:-width]
+    return sums
 
 
 def covered_by(starts: np.ndarray, width: int) -> np.ndarray:
@@ -97,7 +98,9 @@ def covered_by(starts: np.ndarray, width: int) -> np.ndarray:
 
 def true_runs(flags: np.ndarray) -> np.ndarray:
     """A row with the start and the end of each run of true values."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2)
 
 
 def similar_spans(
@@ -109,31 +112,33 @@ def similar_spans(
     similarity as multisets. Similar ones are joined, and trimmed to begin and end with a shared
     token; what is still ``width`` long is a span.
     """
-    same = own == other
-    shared = same if same.all() else np.isin(own, other)
-    possible = 100 * window_sums(shared, width) >= min_percent * width
-    if not possible.any():
+    if len(own) < width:
         return
-    similar = window_sums(same, width) == width
-    unsure = np.flatnonzero(possible & ~similar)
-    if len(unsure):
-        common = _common(*(sliding_window_view(side, width)[unsure] for side in (own, other)))
-        similar[unsure] = 100 * common >= min_percent * (2 * width - common)
-    covered = np.zeros(len(own), bool)
-    for start, end in true_runs(similar):
-        covered[start : end + width - 1] = True
-    for start, end in true_runs(covered):
-        inside = start + np.flatnonzero(shared[start:end])
-        if inside[-1] - inside[0] + 1 >= width:
-            yield int(inside[0]), int(inside[-1]) + 1
-
-
-def _common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The size of the multiset intersection of each pair of rows."""
-
-    def numbered(rows: np.ndarray) -> np.ndarray:
-        ordered, place = np.sort(rows).astype(np.int64), np.arange(rows.shape[1])
-        run_start = np.maximum.accumulate(place * (np.diff(ordered, prepend=-1) != 0), axis=1)
-        return ordered * len(place) + place - run_start
-
-    return (np.diff(np.sort(np.hstack([numbered(left), numbered(right)]))) == 0).sum(axis=1)
+    differing = (own != other).nonzero()[0]
+    if not len(differing):
+        yield 0, len(own)
+        return
+    ordered = np.sort(other)
+    shared = ordered.take(ordered.searchsorted(own), mode="clip") == own
+    if 100 * window_sums(shared, width).max() < min_percent * width:
+        return
+    common = _common(own, other, differing, width)
+    similar = 100 * common >= min_percent * (2 * width - common)
+    for start, end in true_runs(covered_by(similar, width)).tolist():
+        first, last = shared[start:end].nonzero()[0][[0, -1]].tolist()
+        if last - first + 1 >= width:
+            yield start + first, start + last + 1
+
+
+def _common(own: np.ndarray, other: np.ndarray, differing: np.ndarray, width: int) -> np.ndarray:
+    """The size of the multiset intersection of each pair of runs of ``width`` tokens.
+
+    One side's surplus of a token changes only when a ``differing`` place enters or leaves the run.
+    """
+    tokens = np.concatenate([own[differing], other[differing]] * 2).astype(np.int64)
+    times = np.concatenate([differing] * 2 + [differing + width] * 2)
+    order = (tokens << 31 | times).argsort()
+    steps = np.array([1, -1, -1, 1]).repeat(len(differing))[order]
+    surplus = steps.cumsum()
+    unmatched = np.bincount(times[order], abs(surplus) - abs(surplus - steps), len(own)).cumsum()
+    return width - unmatched[width - 1 : len(own)] / 2

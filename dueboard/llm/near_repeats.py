@@ -4,8 +4,10 @@ Two similar subsequences differ in a few tokens at most. So of any few tokens mo
 share one, and it is enough to look up the rarest (prefix filtering). Stock phrases then cost
 little, as the rarest tokens are those where phrases meet.
 
-Holders of a token are tried in growing portions, until the words around it are in a passage or no
-holder is left. In a large group of near copies the first portion settles nearly everything.
+Of all places of a token that have the same context, only the earliest serves as a source. Probes
+and contexts meet in tiles of a bounded size, so no pair is ever listed. There a probe tries holders
+until the words around it are in a passage or no holder is left. Only the probes that the first tile
+of their token leaves unsettled go on to its other tiles.
 
 A streak of one token would align with another at every offset. Streaks are slid along each other
 only where they can be alike: if they are long, or next to streaks of the same second token.
@@ -13,39 +15,47 @@ only where they can be alike: if they are long, or next to streaks of the same s
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from dueboard.llm.batches import bounds_of, run_bounds, text_chunks
+from dueboard.llm.batches import run_bounds, text_chunks
 from dueboard.llm.bloom import BloomFilter, gather_filter, shard_bits
-from dueboard.llm.compact_windows import covered_by, similar_spans, true_runs, window_sums
-from dueboard.llm.frames import Store
+from dueboard.llm.cogroups import cogroup_streamed
+from dueboard.llm.compact_windows import covered_by, true_runs, window_sums
+from dueboard.llm.contexts import Holders, Likeness, Probe, short_gaps
+from dueboard.llm.frames import Store, broadcast_if_small, rows_with_keys
+from dueboard.llm.holders import unpack, with_holders
 from dueboard.llm.tallies import shard_count, tally
 from dueboard.llm.words import Hashed, mix
-from dueboard.operators.joins import join_summary
-from dueboard.session import materialized, task_count
+from dueboard.session import materialized
 
 _EXCERPT = ["doc_id", "row_key", "start"]
 _MATCH = ["doc_id", "row_key", "source_id", "source_key", "shift"]
-_GROWTH = 16
-
-
-class Likeness(NamedTuple):
-    """Runs of ``width`` shingles are alike from a Jaccard similarity of ``min_percent`` on."""
-
-    width: int
-    shingle_words: int
-    min_percent: int
-
-    @property
-    def slack(self) -> int:
-        """The most tokens of a run that a similar run can lack."""
-        return self.width * (100 - self.min_percent) // (100 + self.min_percent)
+_COUNTED = pa.schema(
+    {
+        **dict.fromkeys(_EXCERPT, pa.int64()),
+        **dict.fromkeys(["masked", "text", "holders"], pa.binary()),
+        "keys": pa.list_(pa.int64()),
+    }
+)
+_PROBE = pa.schema(
+    {
+        **dict.fromkeys(["key", "doc_id", "row_key", "at", "centre", "play"], pa.int64()),
+        **dict.fromkeys(["context", "wanted", "kept"], pa.binary()),
+    }
+)
+_QUESTION = ("centre", "play", "context", "wanted", "kept")
+_OUTCOME = pa.schema(
+    {**dict.fromkeys([*_MATCH, "start", "end"], pa.int64()), "unsettled": pa.struct(_PROBE)}
+)
+_TOKEN_BYTES = 4
+_TOKENS_PER_BLOCK = 250_000
+_TILE_ROWS = 4_096
 
 
 def add_near_repeats(
@@ -55,39 +65,30 @@ def add_near_repeats(
 
     An excerpt has ``doc_id``, ``row_key``, its ``start`` and, as ``text``, packed 64-bit tokens.
     """
-    excerpts = store(_narrowed(excerpts, likeness, filter_bytes))
-    places = store(_shared_places(excerpts))
-    pending = (
-        places.where("is_later")
-        .groupBy(_EXCERPT)
-        .agg(F.collect_list(F.struct("at", "holders")).alias("known"))
-        .where(F.size("known") >= likeness.width - likeness.slack)
-        .join(excerpts, _EXCERPT)
-    )
-    turn = (F.col("row_key") / 2.0**64 + 0.5) * F.col("holders")
-    reach = _GROWTH
-    while True:
-        pending = store(_with_probes(pending, passages, likeness))
-        most = pending.agg(F.max("most_holders")).first()[0]
-        if most is None:
-            return passages
-        pairs = _pairs(pending, places.where(turn <= reach), excerpts, likeness.width)
-        passages = passages.unionByName(store(_similar_parts(pairs, likeness)))
-        if most <= reach:
-            return passages
-        pending, reach = pending.where(F.col("most_holders") > reach), reach * _GROWTH
-
-
-def _unpack(packed: pa.Array) -> Hashed:
-    parts = packed.to_pylist()
-    tokens = np.frombuffer(b"".join(parts), np.int64)
-    return Hashed(tokens, bounds_of([len(part) // tokens.itemsize for part in parts]))
+    with materialized(_narrowed(excerpts, likeness, filter_bytes)) as narrowed:
+        describe = partial(_describe, likeness=likeness)
+        excerpts = store(with_holders(narrowed, describe, from_arrow_schema(_COUNTED)))
+    probes = store(_list_probes(excerpts, passages, likeness))
+    keys = store(probes.select("key").distinct())
+    contexts = store(_distinct_contexts(excerpts, keys, likeness.reach))
+    found = store(_search(probes, contexts, likeness, store, first_tile=True))
+    unsettled = found.where("unsettled IS NOT NULL").select("unsettled.*")
+    if not unsettled.isEmpty():
+        found = found.union(store(_search(unsettled, contexts, likeness, store, first_tile=False)))
+    return passages.unionByName(_joined(found.where("unsettled IS NULL")))
 
 
 def _possible_starts(shared: np.ndarray, likeness: Likeness) -> np.ndarray:
     return window_sums(~shared, likeness.width) <= likeness.slack
 
 
+def _possible_rows(shared: np.ndarray, tokens: Hashed, likeness: Likeness) -> np.ndarray:
+    """The excerpts that have a run of nearly all ``shared`` tokens."""
+    possible, owners = _possible_starts(shared, likeness), tokens.owners()
+    possible &= owners[: len(possible)] == owners[likeness.width - 1 :]
+    return np.unique(owners[np.flatnonzero(possible)])
+
+
 def _streaks(tokens: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
     """For each token the length of its streak, or 0, and the key that finds its place, or 0.
 
@@ -112,11 +113,11 @@ def _meeting_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def _narrowed(excerpts: DataFrame, likeness: Likeness, filter_bytes: int) -> DataFrame:
-    """The ``tokens`` of all parts in which nearly every token occurs twice, and perhaps others."""
+    """All parts in which nearly every token occurs twice, and perhaps others, in blocks."""
     shards = shard_count(excerpts, keys_per_word=1)
     repeats = tally(
         excerpts,
-        lambda chunk: _unpack(chunk).values,
+        lambda chunk: unpack(chunk).values,
         shards,
         lambda tokens, counts: {"bits": shard_bits(tokens[counts > 1])},
         "bits binary",
@@ -126,102 +127,115 @@ def _narrowed(excerpts: DataFrame, likeness: Likeness, filter_bytes: int) -> Dat
     shared = excerpts.sparkSession.sparkContext.broadcast(tuple(repeated or ()))
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, room = 0, 0
         for chunk in text_chunks(batches):
-            tokens, parts = _unpack(chunk["text"]), []
+            tokens, parts = unpack(chunk["text"]), []
             twice = np.ones(len(tokens.values), bool)
             if shared.value:
                 twice = BloomFilter(*shared.value).contains(tokens.values)
-            possible, owners = _possible_starts(twice, likeness), tokens.owners()
-            possible &= owners[: len(possible)] == owners[likeness.width - 1 :]
-            for row in np.unique(owners[np.flatnonzero(possible)]):
+            possible = _possible_starts(twice, likeness)
+            for row in _possible_rows(twice, tokens, likeness):
                 starts = possible[tokens.bounds[row] : tokens.bounds[row + 1] - likeness.width + 1]
                 for first, end in true_runs(covered_by(starts, likeness.width)):
                     parts.append((row, first, tokens.of(row)[first:end]))
             if parts:
                 rows, firsts, values = map(list, zip(*parts))
-                *ids, start = chunk.select(_EXCERPT).take(rows).columns
-                keys = [_streaks(part, likeness)[1] for part in values]
-                columns = [*ids, start.to_numpy() + firsts, pa.array(values), pa.array(keys)]
-                yield pa.record_batch(columns, [*_EXCERPT, "tokens", "keys"])
-
-    schema = "doc_id bigint, row_key bigint, start bigint, tokens array<bigint>, keys array<bigint>"
+                doc_ids, row_keys, start = chunk.select(_EXCERPT).take(rows).columns
+                if room <= 0:
+                    block, room = row_keys[0].as_py(), _TOKENS_PER_BLOCK
+                room -= sum(map(len, values))
+                texts, blocks = [part.tobytes() for part in values], np.full(len(rows), block)
+                columns = [doc_ids, row_keys, start.to_numpy() + firsts, texts, blocks]
+                yield pa.record_batch(columns, [*_EXCERPT, "text", "block"])
+
+    schema = "doc_id bigint, row_key bigint, start bigint, text binary, block bigint"
     return excerpts.mapInArrow(narrow, schema)
 
 
-def _shared_places(excerpts: DataFrame) -> DataFrame:
-    """Each place of a token that is in several documents, with the number of its ``holders``."""
-    numbered = F.posexplode(F.arrays_zip("tokens", "keys")).alias("at", "place")
-    places = excerpts.select(*_EXCERPT, numbered).select(*_EXCERPT, "at", "place.*")
-    places = places.toDF(*_EXCERPT, "at", "token", "key")
-    counts = places.groupBy("token").agg(
-        F.count("*").alias("holders"),
-        F.min("doc_id").alias("earliest_id"),
-        F.max("doc_id").alias("latest_id"),
-    )
-    is_later = (F.col("earliest_id") < F.col("doc_id")).alias("is_later")
-    shared = join_summary(places, counts.where("earliest_id < latest_id"), ["token"])
-    return shared.select(*_EXCERPT, "at", "key", "holders", is_later)
+def _describe(
+    chunk: pa.RecordBatch,
+    tokens: Hashed,
+    holders: np.ndarray,
+    earliest: np.ndarray,
+    likeness: Likeness,
+) -> Iterator[pa.RecordBatch]:
+    """The excerpts that can be in a passage, with their shared tokens and the keys of those.
 
-
-def _with_probes(pending: DataFrame, passages: DataFrame, likeness: Likeness) -> DataFrame:
-    """The excerpts with places to look up: the ``probes``, and the ``most_holders`` of any."""
+    One that can be a copy also keeps its ``text``, and the ``holders`` of the tokens that an
+    earlier document has.
+    """
+    shared = holders > 0
+    known = shared & (earliest < np.repeat(chunk["doc_id"].to_numpy(), tokens.sizes()))
+    masked = tokens.values.astype(np.uint32) * shared
+    copies = set(_possible_rows(known, tokens, likeness).tolist())
+    rows = _possible_rows(shared, tokens, likeness)
+    described = chunk.select(_EXCERPT).take(rows).to_pylist()
+    for row, excerpt in zip(rows.tolist(), described):
+        own = slice(*tokens.bounds[row : row + 2])
+        excerpt["masked"] = masked[own].tobytes()
+        excerpt["keys"] = _streaks(tokens.of(row), likeness)[1] * shared[own]
+        if row in copies:
+            excerpt["text"] = tokens.of(row).tobytes()
+            excerpt["holders"] = (holders[own] * known[own]).tobytes()
+    yield pa.RecordBatch.from_pylist(described, _COUNTED)
+
+
+def _list_probes(excerpts: DataFrame, passages: DataFrame, likeness: Likeness) -> DataFrame:
+    """The places to look up, each with its context and what is ``wanted`` and ``kept`` of that."""
+
+    def probes_of(excerpt: dict) -> Iterator[dict]:
+        start = excerpt["start"]
+        tokens, holders = (np.frombuffer(excerpt[name], np.int64) for name in ("text", "holders"))
+        kept = np.ones(len(tokens) + likeness.shingle_words - 1, bool)
+        for span in excerpt["spans"] or ():
+            kept[max(span["start"] - start, 0) : max(span["end"] - start, 0)] = False
+        is_open = window_sums(kept, likeness.shingle_words) > 0
+        wanted = _within_passages(holders > 0, likeness) & is_open
+        for at, key, play in _probes(tokens, holders, is_open, wanted, likeness):
+            first, end = max(at - likeness.reach - play, 0), at + likeness.reach + play
+            place = key, excerpt["doc_id"], excerpt["row_key"], start + at, at - first, play
+            context = excerpt["masked"][first * _TOKEN_BYTES : end * _TOKEN_BYTES]
+            flags = wanted[first:end], kept[first : end + likeness.shingle_words - 1]
+            yield dict(zip(_PROBE.names, (*place, context, *(own.tobytes() for own in flags))))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            probes, probe_keys, most = [], [], []
-            for start, tokens, known, spans in zip(
-                batch["start"].to_pylist(), batch["tokens"], batch["known"], batch["spans"]
-            ):
-                holders = np.zeros(len(tokens), np.int64)
-                at, counts = (field.to_numpy() for field in known.values.flatten())
-                holders[at] = counts
-                kept = np.ones(len(tokens) + likeness.shingle_words - 1, bool)
-                for span in spans.as_py() or ():
-                    kept[max(span["start"] - start, 0) : max(span["end"] - start, 0)] = False
-                is_open = window_sums(kept, likeness.shingle_words) > 0
-                at, keys = _probes(tokens.values.to_numpy(), holders, is_open, likeness)
-                probes.append(at)
-                probe_keys.append(keys)
-                most.append(holders.take(at, mode="clip").max(initial=0))
-            yield (
-                batch.drop_columns("spans")
-                .append_column("probes", pa.array(probes, pa.list_(pa.int64())))
-                .append_column("keys", pa.array(probe_keys, pa.list_(pa.int64())))
-                .append_column("most_holders", pa.array(most, pa.int64()))
-            )
-
-    pending = pending.select("row_key", "doc_id", "start", "tokens", "known")
+        for chunk in text_chunks(batches):
+            probes = [probe for excerpt in chunk.to_pylist() for probe in probes_of(excerpt)]
+            yield pa.RecordBatch.from_pylist(probes, _PROBE)
+
     spans = passages.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    schema = (
-        "row_key bigint, doc_id bigint, start bigint, tokens array<bigint>, "
-        "known array<struct<at int, holders bigint>>, probes array<bigint>, keys array<bigint>, "
-        "most_holders bigint"
-    )
-    chosen = pending.join(spans, "row_key", "left").mapInArrow(choose, schema)
-    return chosen.where("most_holders > 0")
+    copies = excerpts.where("holders IS NOT NULL").drop("keys").join(spans, "row_key", "left")
+    return copies.mapInArrow(choose, from_arrow_schema(_PROBE))
 
 
-def _probes(
-    tokens: np.ndarray, holders: np.ndarray, is_open: np.ndarray, likeness: Likeness
-) -> tuple[np.ndarray, np.ndarray]:
-    """Places and their keys, of which a passage with an open token shares one with its source.
+def _within_passages(known: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """The tokens that passages would cover if one source had all the ``known`` ones."""
+    within = np.zeros(len(known), bool)
+    for start, end in true_runs(covered_by(_possible_starts(known, likeness), likeness.width)):
+        first, last = start + np.flatnonzero(known[start:end])[[0, -1]]
+        within[first : last + 1] = last - first + 1 >= likeness.width
+    return within
+
 
-    ``holders`` is 0 for a token that no earlier document has.
+def _probes(
+    tokens: np.ndarray,
+    holders: np.ndarray,
+    is_open: np.ndarray,
+    wanted: np.ndarray,
+    likeness: Likeness,
+) -> Iterator[tuple[int, int, int]]:
+    """Places and their keys, of which a passage with a wanted token shares one with its source.
+
+    Each comes with how far it has to be slid. ``holders`` is 0 for a token that no earlier document
+    has.
     """
+    if not wanted.any():
+        return
     width, slack, known = likeness.width, likeness.slack, holders > 0
     possible = _possible_starts(known, likeness)
-    wanted = np.zeros(len(known), bool)
-    for start, end in true_runs(covered_by(possible, width)):
-        first, last = start + np.flatnonzero(known[start:end])[[0, -1]]
-        wanted[first : last + 1] = last - first + 1 >= width
-    wanted &= is_open
-    if not wanted.any():
-        return np.flatnonzero(wanted), tokens[wanted]
 
     # A passage grows only by sharing an open token, unless it bridges a short gap to the next one.
-    bridge = np.zeros_like(wanted)
-    for start, end in true_runs(is_open):
-        bridge[start:end] = 0 < start and end < len(known) and end - start <= 2 * slack
+    bridge = short_gaps(is_open, likeness)
     needs_rarest = (window_sums(wanted, width) > slack) | (window_sums(bridge & wanted, width) > 0)
     chosen = wanted & covered_by(possible & ~needs_rarest, width)
     streaks, keys = _streaks(tokens, likeness)
@@ -231,7 +245,7 @@ def _probes(
     in_streak = chosen & known & (streaks > 0)
     around = covered_by(in_streak, 2 * width - 1)[width - 1 :][: len(tokens)]
     alone = np.where(streaks > 0, in_streak & (streaks >= width), (chosen | around) & known)
-    probes = [(np.flatnonzero(alone), tokens[alone])]
+    yield from ((at, tokens[at], 0) for at in np.flatnonzero(alone))
 
     # Similarity ignores order, so two streaks also match the same two the other way round.
     ends = np.flatnonzero(around & known & (keys != 0) & (keys != tokens))
@@ -240,49 +254,100 @@ def _probes(
     ends, following = ends[known[following]], following[known[following]]
     turned = _meeting_keys(tokens[following], tokens[ends])
     for meetings, play in ((keys[ends], slack), (turned, width)):
-        steps = np.arange(-play, play + 1)
-        probes.append(((ends[:, None] + steps).ravel(), np.repeat(meetings, len(steps))))
-    return tuple(map(np.concatenate, zip(*probes)))
-
-
-def _pairs(pending: DataFrame, places: DataFrame, excerpts: DataFrame, width: int) -> DataFrame:
-    """The ``own`` tokens around the probes, and the ``other`` ones around each earlier holder."""
-    source = ["source_id", "source_key", "source_start"]
-    lookups = F.inline(F.arrays_zip("probes", "keys")).alias("at", "key")
-    holders = places.select(*_EXCERPT, "at", "key").toDF(*source, "source_at", "key")
-    matches = (
-        pending.select(*_EXCERPT, lookups)
-        .join(holders.where("key != 0"), "key")
-        .where("source_id < doc_id")
-        .groupBy(*_EXCERPT, *source, (F.col("source_at") - F.col("at")).alias("offset"))
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
-        .withColumn("first", F.greatest(F.col("first") - 2 * width, -F.col("offset"), F.lit(0)))
+        yield from ((at, key, play) for at, key in zip(ends, meetings))
+
+
+def _distinct_contexts(excerpts: DataFrame, keys: DataFrame, reach: int) -> DataFrame:
+    """Each context that any of the stored ``keys`` has, at its earliest place."""
+    places = excerpts.select(*_EXCERPT, F.posexplode("keys").alias("at", "key")).where("key != 0")
+    probed = rows_with_keys(places, F.col("key"), keys)
+    listed = probed.groupBy(_EXCERPT).agg(F.collect_list(F.struct("at", "key")).alias("places"))
+    centre = F.least("at", F.lit(reach))
+    context = F.col("masked").substr(
+        (F.col("at") - centre) * _TOKEN_BYTES + 1, (centre + reach) * _TOKEN_BYTES
     )
-    first, size = F.col("first"), F.col("last") + 2 * width - F.col("first")
+    place = F.struct("doc_id", "row_key", (F.col("start") + F.col("at")).alias("at"))
     return (
-        matches.join(pending.select(*_EXCERPT, "tokens"), _EXCERPT)
-        .select(*matches.columns, F.slice("tokens", first + 1, size).alias("own"))
-        .join(excerpts.drop("keys").toDF(*source, "tokens"), source)
-        .withColumn("other", F.slice("tokens", first + F.col("offset") + 1, size))
-        .withColumn("shift", F.col("source_start") + F.col("offset") - F.col("start"))
-        .select(*_MATCH, (F.col("start") + first).alias("start"), "own", "other")
+        excerpts.join(listed, _EXCERPT)
+        .select(*_EXCERPT, "masked", F.inline("places"))
+        .groupBy("key", centre.cast("bigint").alias("centre"), context.alias("context"))
+        .agg(F.min(place).alias("earliest"))
+        .select("key", "centre", "context", "earliest.*")
     )
 
 
-def _similar_parts(pairs: DataFrame, likeness: Likeness) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, starts = [], batch["start"].to_numpy()
-            for row, sides in enumerate(zip(batch["own"], batch["other"])):
-                size = min(map(len, sides))
-                own, other = (side.values.to_numpy()[:size].astype(np.uint32) for side in sides)
-                for first, end in similar_spans(own, other, likeness.width, likeness.min_percent):
-                    found.append((row, first, end + likeness.shingle_words - 1))
-            rows, firsts, ends = np.array(found, np.int64).reshape(-1, 3).T
-            columns = batch.select(_MATCH).take(rows).columns
-            spans = starts[rows] + firsts, starts[rows] + ends
-            yield pa.record_batch([*columns, *spans], names)
-
-    names = [*_MATCH, "start", "end"]
-    schema = ", ".join(f"{name} bigint" for name in names)
-    return pairs.repartition(task_count(pairs.sparkSession)).mapInArrow(compare, schema)
+def _search(
+    probes: DataFrame, contexts: DataFrame, likeness: Likeness, store: Store, first_tile: bool
+) -> DataFrame:
+    """The passages that probes find in the first tile of their key's contexts, or in the others.
+
+    Many probes of one key are divided into slices. A probe that has to go on to further tiles is
+    returned as ``unsettled``.
+    """
+    sides = probes.selectExpr("key", "true AS is_probe").union(contexts.selectExpr("key", "false"))
+    divisions = (
+        F.greatest(F.ceil(F.count_if(side) / _TILE_ROWS), F.lit(1)).alias(name)
+        for name, side in (("slices", F.col("is_probe")), ("tiles", ~F.col("is_probe")))
+    )
+    large = broadcast_if_small(
+        store(sides.groupBy("key").agg(*divisions).where("slices > 1 OR tiles > 1"))
+    )
+    probes, contexts = (
+        side.join(large, "key", "left" if first_tile else "inner").fillna(1, ["slices", "tiles"])
+        for side in (probes, contexts)
+    )
+    tiles = F.array(F.lit(0).cast("bigint")) if first_tile else F.expr("sequence(1, tiles - 1)")
+    probes = probes.withColumn("slice", F.pmod(F.xxhash64("row_key"), F.col("slices")))
+    contexts = contexts.withColumn("tile", F.pmod(F.xxhash64("context"), F.col("tiles")))
+    contexts = contexts.where("tile = 0" if first_tile else "tile > 0")
+    held = contexts.withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)")))
+    streamed = probes.withColumn("tile", F.explode(tiles))
+    group = F.xxhash64("key", "tile", "slice").alias("group")
+    goes_on = (F.lit(first_tile) & (F.col("tiles") > 1)).alias("goes_on")
+    return cogroup_streamed(
+        held.select(group, "doc_id", "row_key", "at", "centre", "context"),
+        streamed.select(group, goes_on, *_PROBE.names),
+        "group",
+        partial(_search_tile, likeness=likeness),
+        from_arrow_schema(_OUTCOME),
+    )
+
+
+def _search_tile(
+    held: list[pa.RecordBatch], batches: Iterator[pa.RecordBatch], likeness: Likeness
+) -> Iterator[pa.RecordBatch]:
+    holders = Holders(pa.concat_batches(held), likeness.reach) if held else None
+    for batch in batches:
+        searched, passages, unsettled = {}, set(), []
+        for row in batch.to_pylist():
+            earlier = holders.ids.searchsorted(row["doc_id"]) if holders else 0
+            found, is_settled = [], False
+            if earlier:
+                # A monotonous text asks the same at many places.
+                asked = earlier, *(row[name] for name in _QUESTION)
+                if asked not in searched:
+                    probe = Probe(row, likeness)
+                    searched[asked] = list(probe.search(holders, earlier)), probe.is_settled()
+                found, is_settled = searched[asked]
+            for holder, *places in found:
+                aligned, start, end = (row["at"] + place for place in places)
+                source = holders.ids[holder], holders.row_keys[holder]
+                shift = holders.places[holder] - aligned
+                passages.add((row["doc_id"], row["row_key"], *source, shift, start, end))
+            if row["goes_on"] and not is_settled:
+                unsettled.append({"unsettled": row})
+        if outcomes := [dict(zip(_OUTCOME.names, passage)) for passage in passages] + unsettled:
+            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+
+
+def _joined(passages: DataFrame) -> DataFrame:
+    """Join the overlapping passages that several probes found with one source and alignment."""
+    along = Window.partitionBy(_MATCH).orderBy("start", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("is_apart", F.col("start") >= reached)
+        .withColumn("run", F.count_if("is_apart").over(along))
+        .groupBy(*_MATCH, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )

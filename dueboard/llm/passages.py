@@ -34,6 +34,7 @@ from dueboard.llm.compact_windows import (
     true_runs,
     window_sums,
 )
+from dueboard.llm.contexts import Likeness
 from dueboard.llm.frames import (
     Store,
     attach,
@@ -42,7 +43,7 @@ from dueboard.llm.frames import (
     scratch_tables,
     small_batches,
 )
-from dueboard.llm.near_repeats import Likeness, add_near_repeats
+from dueboard.llm.near_repeats import add_near_repeats
 from dueboard.llm.tallies import shard_count, tally
 from dueboard.llm.words import Hashed, hash_shingles, hash_words
 from dueboard.operators.joins import join_summary

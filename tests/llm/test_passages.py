@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dueboard.llm import near_repeats
 from dueboard.llm.batches import bounds_of
-from dueboard.llm.compact_windows import compact_windows, deep_stretches
-from dueboard.llm.frames import BROADCAST_ROWS_SETTING
+from dueboard.llm.compact_windows import compact_windows, deep_stretches, similar_spans
+from dueboard.llm.frames import BROADCAST_ROWS_SETTING, scratch_tables
 from dueboard.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
 from dueboard.llm.words import Hashed, mix
-from tests.llm.support import as_text, documents, edited, plain_shingles, plain_words, prose
+from tests.llm.support import as_text, documents, edited, plain_shingles, plain_words, prose, table
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -45,6 +46,23 @@ def test_deep_stretches_match_counting(intervals, depth):
     assert found == sorted(place for place, count in counts.items() if count >= depth)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3)), max_size=40), st.integers(1, 9))
+def test_similar_spans_match_counting(pairs, width):
+    own, other = np.array(pairs, np.uint32).reshape(-1, 2).T
+    covered = set()
+    for at in range(len(pairs) - width + 1):
+        left, right = (Counter(side[at : at + width]) for side in (own, other))
+        if 100 * (left & right).total() >= 60 * (left | right).total():
+            covered.update(range(at, at + width))
+    runs = defaultdict(list)
+    for number, at in enumerate(sorted(covered)):
+        if own[at] in other:
+            runs[at - number].append(at)
+    expected = [(run[0], run[-1] + 1) for run in runs.values() if run[-1] - run[0] + 1 >= width]
+    assert list(similar_spans(own, other, width, 60)) == expected
+
+
 def test_exact_and_near_repeats_are_located(spark):
     long, least, short = prose("long", 160), prose("least", 50), prose("short", 49)
     rows = [
@@ -126,5 +144,28 @@ def test_near_repeats_of_monotonous_passages(spark):
     assert rows_of(cleaned.where("removed_words > 0"), "doc_id", "removed_words") == [(101, 81)]
 
 
+def test_equal_holders_are_tried_once_and_name_the_earliest(spark):
+    passage = mix(np.arange(1, 87, dtype=np.uint64))
+    copy = np.concatenate([passage[:40], mix(passage[40:45]), passage[45:]])
+    rows = [(n, n, 0, passage.tobytes()) for n in range(10)] + [(99, 99, 0, copy.tobytes())]
+    excerpts = table(spark, "doc_id bigint, row_key bigint, start bigint, text binary", rows)
+    names = ["doc_id", "row_key", "source_id", "source_key", "shift", "start", "end"]
+    known = [(n, n, 0, 0, 0, 0, 90) for n in range(1, 10)]
+    passages = table(spark, ", ".join(f"{name} bigint" for name in names), known)
+    with scratch_tables() as store:
+        likeness = near_repeats.Likeness(46, 5, 80)
+        found = near_repeats.add_near_repeats(passages, excerpts, likeness, 2**20, store)
+        assert rows_of(found.where("doc_id = 99"), "source_id", "start", "end") == [(0, 0, 90)]
+
+
+def test_a_source_is_found_in_any_tile_of_its_holders(spark, monkeypatch):
+    monkeypatch.setattr(near_repeats, "_TILE_ROWS", 1)
+    passage = prose("tiled", 90)
+    rows = [inside(n, passage[max(at, 0) : at + 48]) for n, at in enumerate(range(-3, 46))]
+    rows += [inside(2_000, passage), inside(2_001, edited(passage, 45))]
+    found = find_repeated_passages(documents(spark, rows))
+    assert rows_of(found) == [(2_001, 70, 160, 2_000, 70)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
