@@ -4,7 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dueboard.sinks.tables import StoredTable
 
@@ -29,3 +31,18 @@ def stopping_after(table_name: str, writes: int = 1) -> Iterator[None]:
 def data_files(folder: Path | str, containing: str = "") -> set[str]:
     """The data files below a folder. Spark names them anew with every write."""
     return {str(path) for path in Path(folder).rglob("part-*") if containing in str(path)}
+
+
+@contextmanager
+def scratch_columns() -> Iterator[set[str]]:
+    """Collect the columns of all intermediate tables that the block writes."""
+    write, columns = DataFrameWriter.parquet, set()
+
+    def write_and_note(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        for file in data_files(path.removeprefix("file:")):
+            columns.update(pq.read_schema(file).names)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_note)
+        yield columns

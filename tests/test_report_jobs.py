@@ -17,7 +17,7 @@ from dueboard.report.digest import report_digest
 from dueboard.report.recipients import mailing_lists
 from dueboard.sinks.report_store import ReportStore
 from tests.support.compare import rows_of
-from tests.support.stops import data_files, stopping_after
+from tests.support.stops import data_files, scratch_columns, stopping_after
 from tests.support.tables import AS_OF, archive, frame, mailbox, saved_file, snapshot
 from tests.support.workbooks import export_workbook
 
@@ -173,3 +173,13 @@ def test_a_report_of_several_volumes_has_one_envelope(spark, tmp_path):
         outbox.store_and_publish(build_reports(rows), lists)
         assert rows_of(outbox.envelopes.read(), "mailbox_id") == [(1,)]
         assert rows_of(outbox.continuations.read(), "mailbox_id", "volume") == volumes
+
+
+def test_a_workbook_is_stored_only_in_its_envelope(spark, tmp_path):
+    readers = frame(spark, "subscriptions", [{"mailbox_id": 1, "list_pos": 0, "alias": "lead"}])
+    lists = mailing_lists(readers, frame(spark, "mailboxes", [mailbox(1)]))
+    outbox = Outbox(ReportStore(spark, str(tmp_path), tables=(SUMMARY,)))
+    with scratch_columns() as columns:
+        outbox.store_and_publish(build_reports(archive(spark, TWO_DAYS)), lists)
+    assert "recipients" in columns and "content" not in columns
+    assert rows_of(outbox.status(), "report_date", "open_headline") == [(FIRST, 2), (SECOND, 1)]
