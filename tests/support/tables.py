@@ -76,6 +76,14 @@ def archive(spark: SparkSession, *snapshots: list[dict]) -> DataFrame:
     return frame(spark, "ticket_rows", (row for rows in snapshots for row in rows))
 
 
+def in_two_files(spark: SparkSession, folder: Path) -> DataFrame:
+    """An archive of one snapshot whose four rows are read by two tasks."""
+    rows = snapshot(*[{}] * 4)
+    land(folder, "ticket_rows", rows[:2])
+    land(folder, "ticket_rows", rows[2:])
+    return spark.read.schema(SCHEMAS["ticket_rows"]).parquet(str(folder / "ticket_rows.parquet"))
+
+
 def message(message_id: str, received: datetime, **fields: object) -> dict:
     """An inbox entry that looks like an export unless ``fields`` say otherwise."""
     return {

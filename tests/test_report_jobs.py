@@ -5,6 +5,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from dueboard import ReportRules
 from dueboard.jobs import handouts
@@ -12,13 +13,14 @@ from dueboard.jobs.backfill import backfill_reports, rebuild_days
 from dueboard.jobs.bundles import build_report_bundles
 from dueboard.jobs.publish import Outbox
 from dueboard.layout import ACTIVE_TICKETS, OVERDUE_TODAY, SUMMARY
+from dueboard.operators.packed import repartition_packed
 from dueboard.report.bundle import build_reports
 from dueboard.report.digest import report_digest
 from dueboard.report.recipients import mailing_lists
 from dueboard.sinks.report_store import ReportStore
 from tests.support.compare import rows_of
 from tests.support.stops import data_files, scratch_columns, stopping_after
-from tests.support.tables import AS_OF, archive, frame, mailbox, saved_file, snapshot
+from tests.support.tables import AS_OF, archive, frame, in_two_files, mailbox, saved_file, snapshot
 from tests.support.workbooks import export_workbook
 
 NEXT_DAY = AS_OF + timedelta(days=1)
@@ -183,3 +185,17 @@ def test_a_workbook_is_stored_only_in_its_envelope(spark, tmp_path):
         outbox.store_and_publish(build_reports(archive(spark, TWO_DAYS)), lists)
     assert "recipients" in columns and "content" not in columns
     assert rows_of(outbox.status(), "report_date", "open_headline") == [(FIRST, 2), (SECOND, 1)]
+
+
+def test_ticket_tables_are_written_by_the_tasks_that_read_them(spark, store, tmp_path):
+    rebuild_days(in_two_files(spark, tmp_path), store)
+    assert len(data_files(tmp_path / "active_tickets")) == 2
+    assert rows_of(store.overview(), "active_rows") == [(4,)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_packed_rows_arrive_unchanged_and_each_lot_together(spark):
+    rows = spark.range(100).selectExpr("id", "id % 7 AS lot", "if(id > 9, repeat('ж', id), null) t")
+    moved = repartition_packed(rows, 3, F.col("lot"))
+    assert rows_of(moved) == rows_of(rows)
+    assert moved.select("lot", F.spark_partition_id()).distinct().count() == 7
