@@ -1,6 +1,6 @@
 """Merging saved export workbooks into the ticket archive."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ class TicketArchive:
     @property
     def rows(self) -> StoredTable:
         """The columns of ``ticket_rows``, and ``snapshot_date``."""
-        return self._table("archive", SCHEMAS["ticket_rows"])
+        return replace(self._table("archive", SCHEMAS["ticket_rows"]), rebalanced=False)
 
     @property
     def sources(self) -> StoredTable:

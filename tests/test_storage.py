@@ -5,13 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dueboard import session
+from dueboard.jobs.archive import TicketArchive
 from dueboard.session import materialized, run_together, scratch_folder, shared_folder
 from dueboard.sinks.files import write_files
 from dueboard.sinks.progress import Progress, fingerprint_days, in_steps
 from dueboard.sinks.tables import StoredTable
 from tests.support.compare import rows_of
 from tests.support.stops import data_files, stopping_after
-from tests.support.tables import table_of
+from tests.support.tables import in_two_files, table_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -138,3 +139,10 @@ def test_actions_run_together_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda size: ended.append(1 / spark.range(size).count()), [0, 1, 2])
     assert sorted(ended) == [0.5, 1]
+
+
+def test_the_archive_is_written_by_the_tasks_that_read_its_rows(spark, tmp_path):
+    rows, archive = in_two_files(spark, tmp_path), TicketArchive(spark, str(tmp_path))
+    archive.seed(rows)
+    assert len(data_files(archive.rows.path)) == 2
+    assert rows_of(archive.rows.read().drop("snapshot_date")) == rows_of(rows)
