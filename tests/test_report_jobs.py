@@ -199,3 +199,10 @@ def test_packed_rows_arrive_unchanged_and_each_lot_together(spark):
     moved = repartition_packed(rows, 3, F.col("lot"))
     assert rows_of(moved) == rows_of(rows)
     assert moved.select("lot", F.spark_partition_id()).distinct().count() == 7
+
+
+def test_data_sheets_are_written_by_the_tasks_that_read_them(spark, tmp_path):
+    handouts.export_data_sheets(in_two_files(spark, tmp_path), str(tmp_path))
+    for file_format in handouts.TEXT_FORMATS:
+        folder = handouts.data_sheet_folder(spark, str(tmp_path), file_format)
+        assert (len(data_files(folder.path)), folder.read().count()) == (2, 4)
