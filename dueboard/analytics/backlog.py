@@ -29,7 +29,7 @@ from dueboard.operators.snapshots import (
 from dueboard.report.counts import counts_in
 from dueboard.report.summary import summary_kpis
 from dueboard.rules import REPORT_RULES, ReportRules
-from dueboard.session import materialize
+from dueboard.session import materialize, tasks_for
 
 # Bands of lateness: name, and hours from (inclusive) and to (exclusive).
 AGE_BANDS = (
@@ -89,7 +89,7 @@ def backlog_cube(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFram
 
     ``rolled_up`` adds 4, 2 and 1 for the dimensions totalled over, which tells their nulls from
     nulls in the data. Counting desks needs a cube per desk first. ``cube`` would shuffle all of
-    those; here they are built where a snapshot's counts already lie.
+    those; here they are built where a snapshot's counts lie, in tasks of a bounded size.
     """
     bits = {"region": 4, "queue": 2, "category": 1}
     cells = (
@@ -103,7 +103,8 @@ def backlog_cube(rows: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFram
     }
     sums = [F.sum(name).alias(name) for name in ("open_rows", "overdue_rows")]
     return (
-        keep_daily(cells.repartition(*SNAPSHOT), superseded_snapshots(rows))
+        keep_daily(cells, superseded_snapshots(rows))
+        .repartition(tasks_for(rows.sparkSession, rows.count()), *SNAPSHOT)
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
         .withColumns(kept)
         .groupBy(*SNAPSHOT, "rolled_up", *bits)

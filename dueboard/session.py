@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from types import ModuleType
 from typing import TypeVar
 
@@ -16,7 +17,9 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK_SETTING = "spark.dueboard.rowsPerTask"
 
+_ROWS_PER_TASK = 250_000
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -146,6 +149,15 @@ def task_count(spark: SparkSession) -> int:
     return min(wanted, 2 * cores) if _is_local(spark) else wanted
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Partitions of about ``spark.dueboard.rowsPerTask`` rows, and at least ``task_count``.
+
+    For steps that need far more memory than the shuffled bytes that adaptive execution goes by.
+    """
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    return max(task_count(spark), ceil(rows / per_task))
+
+
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a self-contained module along with the tasks that use it.
 

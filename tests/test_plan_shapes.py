@@ -10,7 +10,7 @@ from dueboard.functions.times import is_on_days
 from dueboard.operators.snapshots import snapshots_of_days
 from dueboard.plans import drilldowns, histories, mail, quality, reports, trends
 from dueboard.plans.catalog import all_queries
-from dueboard.session import materialize
+from dueboard.session import ROWS_PER_TASK_SETTING, materialize
 from dueboard.sources.tables import read_archive
 
 TOPICS = {topic.__name__ for topic in (reports, drilldowns, mail, quality, trends, histories)}
@@ -95,3 +95,9 @@ def test_the_dates_of_a_step_reach_the_scan_as_a_range(spark, awkward_dir, confi
     for column in ("as_of", "landed_at"):
         assert f"GreaterThanOrEqual({column},2024-03-25" in pushed
         assert f"LessThanOrEqual({column},2024-03-27" in pushed
+
+
+def test_the_cubes_of_desks_take_more_tasks_for_more_rows(spark, awkward_dir, plan_of, configure):
+    configure(ROWS_PER_TASK_SETTING, 1)
+    rows = read_archive(spark, awkward_dir).count()
+    assert f", {rows}), REPARTITION_BY_NUM" in plan_of("backlog_cube")
