@@ -17,7 +17,10 @@ from dueboard.operators.packed import repartition_packed
 from dueboard.report.bundle import build_reports
 from dueboard.report.digest import report_digest
 from dueboard.report.recipients import mailing_lists
+from dueboard.report.workbook import render_workbooks
+from dueboard.session import ROWS_PER_TASK_SETTING
 from dueboard.sinks.report_store import ReportStore
+from dueboard.sources.saved_files import listed_workbooks
 from tests.support.compare import rows_of
 from tests.support.stops import data_files, scratch_columns, stopping_after
 from tests.support.tables import AS_OF, archive, frame, in_two_files, mailbox, saved_file, snapshot
@@ -206,3 +209,14 @@ def test_data_sheets_are_written_by_the_tasks_that_read_them(spark, tmp_path):
     for file_format in handouts.TEXT_FORMATS:
         folder = handouts.data_sheet_folder(spark, str(tmp_path), file_format)
         assert (len(data_files(folder.path)), folder.read().count()) == (2, 4)
+
+
+def test_more_rows_are_packed_and_more_bytes_opened_by_more_tasks(spark, tmp_path, configure):
+    configure(ROWS_PER_TASK_SETTING, 4)
+    workbooks = render_workbooks(build_reports(archive(spark, snapshot(*[{}] * 20))))
+    assert workbooks.rdd.getNumPartitions() == 10
+
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    for number in range(12):
+        (tmp_path / f"{number}.xlsx").write_bytes(bytes(100))
+    assert listed_workbooks(spark, str(tmp_path), task_bytes=200).rdd.getNumPartitions() == 6
