@@ -20,6 +20,9 @@ from dueboard.functions.columns import all_known
 from dueboard.functions.times import day_of, is_on_days, wall_clock
 from dueboard.layout import SNAPSHOT, TICKET
 from dueboard.operators.ordered import first_rows
+from dueboard.session import tasks_for
+
+_ROWS_PER_BLOCK = 100_000
 
 
 def as_snapshot(export: DataFrame, as_of: datetime | str, mailbox_id: int = 0) -> DataFrame:
@@ -134,7 +137,10 @@ def ticket_steps(rows: DataFrame, calendar: DataFrame, state: Column) -> DataFra
     Returns one row per step (``previous_as_of`` to ``as_of``) and ticket sighted at either end,
     with ``state`` as it was ``before`` and ``after``. Null means that the ticket is not listed
     there, so ``state`` itself must never be null. Each row is sent to the two steps it borders,
-    which takes one aggregation in place of finding the sightings and joining them to themselves.
+    so that aggregating takes the place of finding the sightings and joining them to themselves.
+
+    Nearly every row is a group of its own, so the number of tasks follows that of the rows. Very
+    many copies of one ticket are first condensed block by block.
     """
     ends = calendar.where(F.col("next_as_of").isNotNull()).select(
         "mailbox_id",
@@ -143,14 +149,22 @@ def ticket_steps(rows: DataFrame, calendar: DataFrame, state: Column) -> DataFra
         F.explode(F.array("as_of", "next_as_of")).alias("as_of"),
     )
 
-    def state_at(end: str) -> Column:
-        return F.min_by("_state", F.when(F.col("as_of") == F.col(end), F.col("row_no")))
+    def sighting_at(end: str, name: str) -> list[Column]:
+        row_no = F.when(F.col("as_of") == F.col(end), F.col("row_no"))
+        return [F.min_by("_state", row_no).alias(name), F.min(row_no).alias(f"_{name}_row")]
 
+    step = ["ticket_id", "mailbox_id", "_from", "_to"]
+    tasks = tasks_for(rows.sparkSession, rows.count())
     return (
         rows.where(F.col("ticket_id").isNotNull())
         .select(*SNAPSHOT, "ticket_id", "row_no", state.alias("_state"))
         .join(ends, list(SNAPSHOT))
-        .groupBy("ticket_id", "mailbox_id", "_from", "_to")
-        .agg(state_at("_from").alias("before"), state_at("_to").alias("after"))
+        .withColumn("_block", F.floor(F.col("row_no") / _ROWS_PER_BLOCK))
+        .repartition(tasks, *step, "_block")
+        .groupBy(*step, "_block")
+        .agg(*sighting_at("_from", "before"), *sighting_at("_to", "after"))
+        .repartition(tasks, *step)
+        .groupBy(*step)
+        .agg(*(F.min_by(name, f"_{name}_row").alias(name) for name in ("before", "after")))
         .withColumnsRenamed({"_from": "previous_as_of", "_to": "as_of"})
     )

@@ -8,7 +8,7 @@ import pytest
 from dueboard.analytics import backlog
 from dueboard.functions.times import is_on_days
 from dueboard.operators.snapshots import snapshots_of_days
-from dueboard.plans import drilldowns, histories, mail, quality, reports, trends
+from dueboard.plans import drilldowns, histories, mail, predictions, quality, reports, trends
 from dueboard.plans.catalog import all_queries
 from dueboard.session import ROWS_PER_TASK_SETTING, materialize
 from dueboard.sources.tables import read_archive
@@ -101,3 +101,10 @@ def test_the_cubes_of_desks_take_more_tasks_for_more_rows(spark, awkward_dir, pl
     configure(ROWS_PER_TASK_SETTING, 1)
     rows = read_archive(spark, awkward_dir).count()
     assert f", {rows}), REPARTITION_BY_NUM" in plan_of("backlog_cube")
+
+
+def test_the_moves_of_a_chain_take_more_tasks_for_more_rows(spark, awkward_dir, configure, capsys):
+    configure(ROWS_PER_TASK_SETTING, 1)
+    rows = read_archive(spark, awkward_dir).count()
+    predictions.expected_days_to_clear(spark, awkward_dir).explain()
+    assert capsys.readouterr().out.count(f", {rows}), REPARTITION_BY_NUM") == 2
