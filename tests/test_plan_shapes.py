@@ -1,17 +1,19 @@
 """Properties of the physical plans that decide how queries behave on large input."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from dueboard.analytics import backlog
+from dueboard.analytics import backlog, changes
 from dueboard.functions.times import is_on_days
 from dueboard.operators.snapshots import snapshots_of_days
 from dueboard.plans import drilldowns, histories, mail, predictions, quality, reports, trends
 from dueboard.plans.catalog import all_queries
 from dueboard.session import ROWS_PER_TASK_SETTING, materialize
 from dueboard.sources.tables import read_archive
+from tests.support.compare import rows_of
+from tests.support.tables import AS_OF, archive, snapshot
 
 TOPICS = {topic.__name__ for topic in (reports, drilldowns, mail, quality, trends, histories)}
 QUERIES = {name: query for name, query in all_queries().items() if query.__module__ in TOPICS}
@@ -108,3 +110,17 @@ def test_the_moves_of_a_chain_take_more_tasks_for_more_rows(spark, awkward_dir,
     rows = read_archive(spark, awkward_dir).count()
     predictions.expected_days_to_clear(spark, awkward_dir).explain()
     assert capsys.readouterr().out.count(f", {rows}), REPARTITION_BY_NUM") == 2
+
+
+def test_transitions_spread_the_copies_of_a_ticket_and_keep_its_first(spark, configure, capsys):
+    def transitions(*tickets):
+        days = (snapshot(*tickets, as_of=AS_OF + timedelta(days=n)) for n in (0, 1))
+        return changes.status_transitions(archive(spark, *days))
+
+    configure(ROWS_PER_TASK_SETTING, 1)
+    first = {"ticket_id": "a", "row_no": 2}
+    copies = ({"ticket_id": "a", "row_no": n * 10**6, "deadline": None} for n in range(1, 5))
+    spread = transitions(*copies, first)
+    spread.explain()
+    assert capsys.readouterr().out.count(", 10), REPARTITION_BY_NUM") == 2
+    assert rows_of(spread) == rows_of(transitions(first))
