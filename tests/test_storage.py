@@ -146,3 +146,15 @@ def test_the_archive_is_written_by_the_tasks_that_read_its_rows(spark, tmp_path)
     archive.seed(rows)
     assert len(data_files(archive.rows.path)) == 2
     assert rows_of(archive.rows.read().drop("snapshot_date")) == rows_of(rows)
+
+
+def test_a_rebalanced_write_also_holds_the_writer_setting(spark, table, monkeypatch):
+    writer, seen = StoredTable._writer, []
+
+    def noting_writer(stored, rows):
+        seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return writer(stored, rows)
+
+    monkeypatch.setattr(StoredTable, "_writer", noting_writer)
+    table.overwrite(table_of(spark, key="x", n=[9], day=[MONDAY]))
+    assert seen == ["64"]
