@@ -139,8 +139,9 @@ def ticket_steps(rows: DataFrame, calendar: DataFrame, state: Column) -> DataFra
     there, so ``state`` itself must never be null. Each row is sent to the two steps it borders,
     so that aggregating takes the place of finding the sightings and joining them to themselves.
 
-    Nearly every row is a group of its own, so the number of tasks follows that of the rows. Very
-    many copies of one ticket are first condensed block by block.
+    Nearly every row is a group of its own, so the number of tasks follows that of the rows. They
+    meet the calendar in blocks of row numbers, which spreads a large snapshot over many tasks.
+    The copies of a ticket are condensed within each block first.
     """
     ends = calendar.where(F.col("next_as_of").isNotNull()).select(
         "mailbox_id",
@@ -149,22 +150,29 @@ def ticket_steps(rows: DataFrame, calendar: DataFrame, state: Column) -> DataFra
         F.explode(F.array("as_of", "next_as_of")).alias("as_of"),
     )
 
-    def sighting_at(end: str, name: str) -> list[Column]:
-        row_no = F.when(F.col("as_of") == F.col(end), F.col("row_no"))
-        return [F.min_by("_state", row_no).alias(name), F.min(row_no).alias(f"_{name}_row")]
+    def state_at(end: str) -> Column:
+        return F.min_by("_state", F.when(F.col("as_of") == F.col(end), F.col("row_no")))
 
+    block = [*SNAPSHOT, "_block"]
     step = ["ticket_id", "mailbox_id", "_from", "_to"]
     tasks = tasks_for(rows.sparkSession, rows.count())
+    listed = rows.where(F.col("ticket_id").isNotNull()).select(
+        *SNAPSHOT,
+        F.floor(F.coalesce("row_no", F.lit(0)) / _ROWS_PER_BLOCK).alias("_block"),
+        "ticket_id",
+        "row_no",
+        state.alias("_state"),
+    )
+    block_ends = listed.select(*block).distinct().join(ends, list(SNAPSHOT))
     return (
-        rows.where(F.col("ticket_id").isNotNull())
-        .select(*SNAPSHOT, "ticket_id", "row_no", state.alias("_state"))
-        .join(ends, list(SNAPSHOT))
-        .withColumn("_block", F.floor(F.col("row_no") / _ROWS_PER_BLOCK))
-        .repartition(tasks, *step, "_block")
-        .groupBy(*step, "_block")
-        .agg(*sighting_at("_from", "before"), *sighting_at("_to", "after"))
+        listed.repartition(tasks, *block)
+        .groupBy(*block, "ticket_id")
+        .agg(F.min_by("_state", "row_no").alias("_state"), F.min("row_no").alias("row_no"))
+        # A task holds the steps of its own blocks only, and need not sort its rows to find them.
+        .join(block_ends.hint("shuffle_hash"), block)
+        .drop("_block")
         .repartition(tasks, *step)
         .groupBy(*step)
-        .agg(*(F.min_by(name, f"_{name}_row").alias(name) for name in ("before", "after")))
+        .agg(state_at("_from").alias("before"), state_at("_to").alias("after"))
         .withColumnsRenamed({"_from": "previous_as_of", "_to": "as_of"})
     )

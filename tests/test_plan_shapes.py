@@ -4,10 +4,11 @@ import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from dueboard.analytics import backlog, changes
 from dueboard.functions.times import is_on_days
-from dueboard.operators.snapshots import snapshots_of_days
+from dueboard.operators.snapshots import snapshot_calendar, snapshots_of_days, ticket_steps
 from dueboard.plans import drilldowns, histories, mail, predictions, quality, reports, trends
 from dueboard.plans.catalog import all_queries
 from dueboard.session import ROWS_PER_TASK_SETTING, materialize
@@ -124,3 +125,40 @@ def test_transitions_spread_the_copies_of_a_ticket_and_keep_its_first(spark, con
     spread.explain()
     assert capsys.readouterr().out.count(", 10), REPARTITION_BY_NUM") == 2
     assert rows_of(spread) == rows_of(transitions(first))
+
+
+@pytest.mark.parametrize("name", ["status_transitions", "snapshot_changes", "backlog_flow"])
+def test_tickets_meet_a_large_calendar_in_bounded_tasks(
+    spark, awkward_dir, configure, capsys, name
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(ROWS_PER_TASK_SETTING, 1)
+    rows = read_archive(spark, awkward_dir).count()
+    QUERIES[name](spark, awkward_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"Exchange\nInput .*ticket_id.*\nArguments: (.*)", plan)
+    for shuffle in shuffles:
+        assert f", {rows}), REPARTITION_BY_NUM" in shuffle
+        assert re.search("_block|ticket_id", shuffle)
+    assert len(shuffles) == 2
+
+
+def test_tickets_are_followed_from_any_block_to_any_other(spark, configure):
+    def listed(day, *tickets):
+        rows = (dict(zip(("ticket_id", "row_no", "queue"), ticket)) for ticket in tickets)
+        return snapshot(*rows, as_of=AS_OF + timedelta(days=day))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(ROWS_PER_TASK_SETTING, 1)
+    rows = archive(
+        spark,
+        listed(0, ("a", 10**6, "copy"), ("a", 3, "copy"), ("a", 2, "old"), ("b", 10**7, "left")),
+        listed(1, ("a", 10**12, "copy"), ("a", 10**9, "new"), ("c", -1, "came"), ("d", None, "x")),
+    )
+    steps = ticket_steps(rows, snapshot_calendar(rows), F.col("queue"))
+    assert sorted(map(tuple, steps.select("ticket_id", "before", "after").collect())) == [
+        ("a", "old", "new"),
+        ("b", "left", None),
+        ("c", None, "came"),
+        ("d", None, None),
+    ]
